@@ -24,6 +24,14 @@ def name_at(names: Sequence[str], position: str) -> Column:
     return literal_array(names, "string")[F.col(position)]
 
 
+def elements(array: Column | str, position: str, value: str) -> Column:
+    """One row per element of a non-empty array that is costly to compute.
+
+    Ahead of a plain ``posexplode`` Catalyst filters out empty arrays, computing each twice.
+    """
+    return F.posexplode_outer(array).alias(position, value)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A ratio that counts as 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -32,7 +32,7 @@ from paxlens.models.cells import (
 from paxlens.models.ensemble import TreeEnsemble
 from paxlens.models.growth import BoostingParams, GrowingModel
 from paxlens.models.leaves import LeafIndex, PackedTree, sigmoid
-from paxlens.session import checkpoint
+from paxlens.session import Shared, checkpoint
 from paxlens.versions import ModelInput
 
 # Passes between two checkpoints of the margins. In between, tasks re-apply the newest trees.
@@ -104,7 +104,9 @@ def _boost(blocks: DataFrame, n_tasks: int, models: Mapping[ModelKey, GrowingMod
         try:
             for _ in range(CHECKPOINT_INTERVAL):
                 probes = {key: _probe(model) for key, model in models.items()}
-                histograms = _add_up(_partial_histograms(blocks, first_slots, probes), n_tasks)
+                shared = Shared(probes)
+                histograms = _add_up(_partial_histograms(blocks, first_slots, shared), n_tasks)
+                shared.release()
                 for key, model in models.items():
                     shape = (3, sum(map(sum, probes[key].bundles)), model.layout.size)
                     model.advance(histograms.get(key, np.zeros(shape)).reshape(shape))
@@ -164,7 +166,7 @@ def _block_histograms(
 
 
 def _partial_histograms(
-    blocks: DataFrame, first_slots: Mapping[int, np.ndarray], probes: Mapping[ModelKey, Probe]
+    blocks: DataFrame, first_slots: Mapping[int, np.ndarray], probes: Shared[dict[ModelKey, Probe]]
 ) -> DataFrame:
     """One histogram per task and model."""
 
@@ -172,7 +174,7 @@ def _partial_histograms(
         histograms = (
             entry
             for block in read_blocks(batches)
-            for entry in _block_histograms(block, first_slots[block.part], probes)
+            for entry in _block_histograms(block, first_slots[block.part], probes.value)
         )
         return _write_histograms(_sum_by_model(histograms))
 

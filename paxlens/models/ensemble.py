@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paxlens.models.leaves import LeafIndex, PackedTree, SlotLayout, to_vectors
+from paxlens.session import Shared
 from paxlens.versions import ModelInput
 
 # A model is sent to every task that scores with it, so its size is checked.
@@ -152,10 +153,11 @@ class TreeEnsemble:
 
     def margin(self, vector: Column | None = None) -> Column:
         """The margin of an input vector, by default that of the row's own feature columns."""
-        layout, index = self.layout, self.index
+        model = Shared((self.layout, self.index))
 
         @F.arrow_udf("double")
         def tree_margin(vectors: pa.Array) -> pa.Array:
+            layout, index = model.value
             return pa.array(index.sums(layout.slots(vectors))[:, 0])
 
         return tree_margin(self.vector() if vector is None else vector)
@@ -163,11 +165,12 @@ class TreeEnsemble:
     def staged_margins(self) -> Column:
         """A row's margins after each of ``tree_numbers``, as an array."""
         stages = itertools.groupby(zip(self.trees, self.leaves), lambda pair: pair[0].tree_no)
-        index = LeafIndex([[PackedTree.of(*leaves) for _, leaves in stage] for _, stage in stages])
-        layout = self.layout
+        groups = [[PackedTree.of(*leaves) for _, leaves in stage] for _, stage in stages]
+        model = Shared((self.layout, LeafIndex(groups)))
 
         @F.arrow_udf("array<double>")
         def staged_tree_margins(vectors: pa.Array) -> pa.Array:
+            layout, index = model.value
             return to_vectors(index.sums(layout.slots(vectors)).cumsum(axis=1))
 
         return staged_tree_margins(self.vector())

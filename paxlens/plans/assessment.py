@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlens.functions.columns import literal_array, name_at, probability
-from paxlens.functions.frames import for_each, with_empty_cells
+from paxlens.functions.columns import elements, literal_array, name_at, probability
+from paxlens.functions.frames import for_each
 from paxlens.operators import evaluation
 from paxlens.operators.scoring import label_counts, labelled_cells, scored_outcomes, with_scores
 from paxlens.operators.views import FEATURE_VIEWS
@@ -89,9 +89,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved versions on both splits: what fewer features cost, and the train-test gap."""
     rows = spread(for_both_splits(lambda split: read_cleaned(spark, data_dir, split)))
     margins = _margins_of_cleaned(spark, data_dir, list(VERSIONS.values()))
-    outcomes = rows.withColumn("margins", margins).select(
-        F.posexplode("margins").alias("model", "margin"), "split", *label_counts()
-    )
+    outcomes = rows.select(elements(margins, "model", "margin"), "split", *label_counts())
     report = evaluation.score_report(outcomes, ["model", "split"])
     return report.select(name_at(list(VERSIONS), "model").alias("model_version"), "*").drop("model")
 
@@ -119,7 +117,7 @@ def scores_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rows.withColumn("margins", _margins_of_cleaned(spark, data_dir, [V1_1, V3_0]))
     outcomes = scored.select(
         route,
-        F.posexplode("margins").alias("model", "margin"),
+        elements("margins", "model", "margin"),
         F.expr("bigint((margins[0] > 0) != (margins[1] > 0)) AS n_disagree"),
         *label_counts(),
     )
@@ -138,9 +136,8 @@ def boosting_round_curve(
     """Accuracy and AUC on both splits after each tree, to judge how many trees are needed."""
     model = read_saved_model(spark, data_dir, version)
     cells = labelled_cells(labelled_features(spark, data_dir, version.view), model, ["split"])
-    outcomes = cells.withColumn("margins", model.staged_margins()).select(
-        "split", F.posexplode("margins").alias("stage", "margin"), "positives", "negatives"
-    )
+    by_stage = elements(model.staged_margins(), "stage", "margin")
+    outcomes = cells.select("split", by_stage, "positives", "negatives")
     return evaluation.ranking_summary(outcomes, ["split", "stage"]).select(
         "split",
         literal_array(model.tree_numbers, "int")[F.col("stage")].alias("tree_no"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cached_property
+from typing import Generic, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,6 +92,25 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+class Shared(Generic[Item]):
+    """An object of checked size, such as a model, that tasks fetch by broadcast.
+
+    Captured directly it would be part of the query plan, which Spark hashes over and over.
+    Unlike a plain broadcast variable it may hold instances of this package's classes.
+    """
+
+    def __init__(self, value: Item):
+        self._pickled = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Item:
+        return pickle.loads(self._pickled.value)
+
+    def release(self) -> None:
+        """Free all copies, once no query will use the object again."""
+        self._pickled.destroy()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of settings or results into a local relation, which needs no task."""
     struct = StructType.fromDDL(schema)
