@@ -23,7 +23,7 @@ MAX_LEVELS = 100_000
 
 
 class Moments(NamedTuple):
-    """Count, mean and population variance of a column's non-null values."""
+    """Count, mean and population variance of a column's values, without null and NaN."""
 
     n: int = 0
     mean: float | None = None
@@ -32,9 +32,9 @@ class Moments(NamedTuple):
     @staticmethod
     def of(column: str) -> Column:
         """The aggregate whose result holds these three fields, under the column's name."""
-        name = quoted(column)
-        fields = f"count({name}) AS n, avg({name}) AS mean, var_pop({name}) AS variance"
-        return F.expr(f"struct({fields}) AS {name}")
+        value = f"nanvl(double({quoted(column)}), NULL)"
+        fields = f"count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance"
+        return F.expr(f"struct({fields}) AS {quoted(column)}")
 
     @property
     def std(self) -> float | None:

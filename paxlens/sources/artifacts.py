@@ -19,7 +19,11 @@ PARAMS_FILE = "best_params.json"
 MODEL_FILE = "model.json"
 METRICS_FILE = "metrics.json"
 
-_WRITTEN_BY = {PARAMS_FILE: "optimize", MODEL_FILE: "train", METRICS_FILE: "evaluate"}
+_WRITTEN_BY = {
+    PARAMS_FILE: "optimize_hyperparams",
+    MODEL_FILE: "train_model",
+    METRICS_FILE: "evaluate_trained_model",
+}
 
 
 class ModelStore:
@@ -73,7 +77,7 @@ class ModelStore:
         try:
             return files.read_json(self.spark, f"{self.folder}/{name}")
         except FileNotFoundError as error:
-            hint = f"run the {_WRITTEN_BY[name]} job for {self.version.name} first"
+            hint = f"run {_WRITTEN_BY[name]} for {self.version.name} first"
             raise FileNotFoundError(f"{error} is missing; {hint}") from None
 
     def _peek(self, name: str) -> dict[str, Any]:
