@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.functions.columns import quoted
+from paxlens.functions.columns import name_at, quoted
 from paxlens.session import small_frame
 
 
@@ -31,18 +31,22 @@ def stack(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def melt(
-    frame: DataFrame, features: Sequence[str], keep: Sequence[str] = (), cast: str | None = None
+def per_value(
+    frame: DataFrame, features: Sequence[str], *aggregates: str, cast: str | None = None
 ) -> DataFrame:
-    """One row per input row and feature: ``keep``, ``feature`` and ``value``, nulls included.
+    """The SQL ``aggregates`` for each ``feature`` and each of its values, null included.
 
-    Grouping the result profiles any number of columns in one scan. ``cast`` gives columns of
-    different types a common one.
+    One scan and one small shuffle profile any number of columns. ``cast`` gives columns of
+    different types a common one. Grouping by column number is twice as fast as by name.
     """
-    if cast:
-        converted = (f"CAST({quoted(name)} AS {cast}) AS {quoted(name)}" for name in features)
-        frame = frame.selectExpr(*map(quoted, keep), *converted)
-    return frame.unpivot(list(map(quoted, keep)), list(map(quoted, features)), "feature", "value")
+    values = (f"CAST({quoted(name)} AS {cast})" if cast else quoted(name) for name in features)
+    return (
+        frame.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (_number, _value)")
+        .groupBy("_number", F.col("_value").alias("value"))
+        .agg(*map(F.expr, aggregates))
+        .select(name_at(features, "_number").alias("feature"), "*")
+        .drop("_number")
+    )
 
 
 def with_empty_cells(counts: DataFrame, axes: Mapping[str, Sequence]) -> DataFrame:

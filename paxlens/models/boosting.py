@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.functions.frames import stack
 from paxlens.models.cells import (
     BLOCK_SCHEMA,
     Block,
@@ -76,7 +75,7 @@ def fit_boosted_trees(
     ``result[i][j]`` has seen only ``sets[i]``. Training draws no random numbers, so equal rows
     give equal trees however they are ordered or partitioned.
     """
-    rows = stack({part: given.rows for part, given in enumerate(sets)}, "part")
+    rows = [given.rows for given in sets]
     layouts = learn_layouts(rows, [len(given.inputs) for given in sets])
     cells = checkpoint(count_cells(rows, layouts))
     sizes = cells.groupBy("part").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
@@ -87,7 +86,7 @@ def fit_boosted_trees(
         for model, params in enumerate(settings)
     }
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = cells.sparkSession.sparkContext.defaultParallelism
     n_tasks = task_count(sum(n_cells for _, n_cells, *_ in sizes), cores)
     _boost(pack_blocks(cells, n_tasks, len(settings)), n_tasks, models)
     return [

@@ -66,7 +66,7 @@ class SlotLayout:
 
 
 class PackedTree(NamedTuple):
-    """A tree's leaves in words of 64: their bits by slot, and their values by word and bit."""
+    """A tree's leaves in words of up to 64: their bits by slot and their values by bit."""
 
     masks: np.ndarray
     values: np.ndarray
@@ -76,12 +76,14 @@ class PackedTree(NamedTuple):
         """Pack leaves given as a leaves-by-slots matrix of admitted slots."""
         n_leaves, n_slots = boxes.shape
         n_words = -(-n_leaves // WORD_BITS)
-        bits = np.zeros((n_slots, n_words * WORD_BITS), bool)
+        # Small trees get narrow words, which are matched that much faster.
+        word = np.min_scalar_type((1 << min(n_leaves, WORD_BITS)) - 1).newbyteorder("<")
+        bits = np.zeros((n_slots, n_words * 8 * word.itemsize), bool)
         bits[:, :n_leaves] = boxes.T
         # The extra 0 at the end of each word is the value of reaching none of its leaves.
         table = np.zeros((n_words, WORD_BITS + 1))
         table[np.divmod(np.arange(n_leaves), WORD_BITS)] = values
-        return PackedTree(np.packbits(bits, axis=1, bitorder="little").view("<u8"), table)
+        return PackedTree(np.packbits(bits, axis=1, bitorder="little").view(word), table)
 
 
 class LeafIndex:
@@ -91,7 +93,6 @@ class LeafIndex:
         trees = [tree for group in groups for tree in group]
         self.masks = np.hstack([tree.masks for tree in trees])
         self.values = np.vstack([tree.values for tree in trees])
-        self.word_starts = np.arange(len(self.values)) * (WORD_BITS + 1)
         words = [sum(len(tree.values) for tree in group) for group in groups]
         self.membership = np.repeat(np.eye(len(groups)), words, axis=0)
 
@@ -101,17 +102,18 @@ class LeafIndex:
 
     def match(self, slots: np.ndarray) -> np.ndarray:
         """Per row, the bits of the leaves that admit all of the given slots."""
-        matches = np.full((slots.shape[1], len(self.values)), ~np.uint64(0))
+        matches = ~np.zeros((slots.shape[1], len(self.values)), self.masks.dtype)
         for line in slots:
             matches &= self.masks.take(line, axis=0)
         return matches
 
-    def add_up(self, matches: np.ndarray) -> np.ndarray:
-        """Per row and group, the sum of the matched leaves, of which each tree has one."""
-        bit = np.bitwise_count(matches - np.uint64(1))
-        return self.values.take(self.word_starts + bit) @ self.membership
+    def leaf_values(self, matches: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The value of each entry's one matched leaf, if any; column i is word ``words[i]``."""
+        bit = np.bitwise_count(matches - 1)
+        return self.values.take(words * (WORD_BITS + 1) + bit)
 
     def sums(self, slots: np.ndarray) -> np.ndarray:
         """Per row and group, the sum of the leaves that the row reaches."""
-        parts = (self.add_up(self.match(slots[:, rows])) for rows in self.chunks(slots.shape[1]))
-        return np.concatenate(list(parts))
+        words = np.arange(len(self.values))
+        matches = (self.match(slots[:, rows]) for rows in self.chunks(slots.shape[1]))
+        return np.concatenate([self.leaf_values(part, words) @ self.membership for part in matches])

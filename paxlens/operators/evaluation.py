@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.functions.columns import literal_array, ratio_or_zero
-from paxlens.operators.ordering import SLICE, running_totals, sliced
+from paxlens.operators.ordering import SLICE, running_totals, sliced, with_tallies
 from paxlens.schema import TARGET
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc")
@@ -55,26 +55,23 @@ def ranking_summary(
     counting half. The pairs are counted, not formed: first those inside each slice of margins,
     then, with one row per slice, those between slices.
     """
-    carried = {name: name for name in carry}
-    rising = Window.partitionBy(*keys, SLICE).orderBy("margin")
-    up_to_here = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = sliced(by_margin(outcomes, keys, carry), keys, ["margin"])
     slice_sums = {
         **_CONFUSION_SUMS,
-        **carried,
+        **{name: name for name in carry},
         "n_margins": "1L",
-        "wins": "positives * (negatives_so_far - negatives / 2)",
+        "wins": "positives * (negatives_tally + negatives / 2)",
     }
     per_slice = (
-        sliced(by_margin(outcomes, keys, carry), keys, ["margin"])
-        .withColumn("negatives_so_far", F.sum("negatives").over(up_to_here))
+        with_tallies(slices, ["negatives"])
         .groupBy(*keys, SLICE)
-        .agg(*_totals(slice_sums))
+        .agg(*_totals(slice_sums), F.min("negatives_tally").alias("of_other_groups"))
     )
 
     up_to_slice = Window.partitionBy(*keys).orderBy(SLICE)
     group_sums = {
         **{name: name for name in slice_sums},
-        "wins": "wins + double(n_positive) * (negatives_so_far - n_negative)",
+        "wins": "wins + double(n_positive) * (negatives_so_far - n_negative - of_other_groups)",
     }
     return (
         per_slice.withColumn("negatives_so_far", F.sum("n_negative").over(up_to_slice))

@@ -1,34 +1,74 @@
 """Ranks, running totals and exact quantiles without sorting any group in a single task.
 
 A window over a whole group would put that group, perhaps a third of all rows, into one task.
-Instead rows are cut into consecutive *slices* by range partitioning. Each slice is worked on
-alone, and a table with a row or two per slice carries totals across the cuts.
+Instead one range shuffle cuts the rows into consecutive *slices* of even size. Each task keeps
+a tally along its own slice, and a table with one row per group and slice turns those tallies
+into totals over the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paxlens.session import checkpoint
 
 SLICE = "_slice"
+# Each pass of ``keys_at_ranks`` settles this many bits of the keys that it looks for.
+BITS_PER_PASS = 12
 
 
 def sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a slice number that never falls along ``keys`` and ``order``.
+    """Sort by ``keys`` and ``order``, and add the number of each row's slice.
 
     The cuts come from a sample and differ between evaluations, so a caller that reads the
     result twice must checkpoint it.
     """
-    return frame.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return ranges.withColumn(SLICE, F.spark_partition_id())
 
 
-def _slice_key(keys: Sequence[str]) -> Column:
-    """A group's part of a slice. As a struct it also matches null keys in a join."""
-    return F.struct(SLICE, *keys)
+def with_tallies(slices: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_tally``, the sum of an integer column over all earlier rows of the slice.
+
+    This streams through the rows where they are. A window would shuffle and buffer each slice.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(counts, 0)
+        for batch in batches:
+            for name in counts:
+                values = np.asarray(batch[name], np.int64)
+                earlier = carried[name] + values.cumsum() - values
+                batch = batch.append_column(f"{name}_tally", pa.array(earlier))
+                carried[name] += values.sum()
+            yield batch
+
+    tallies = [StructField(f"{name}_tally", LongType()) for name in counts]
+    return slices.mapInArrow(tally, StructType(slices.schema.fields + tallies))
+
+
+def _across_slices(tallied: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """From each ``<count>_tally``, add ``<count>_before`` and ``<count>_total`` of the group."""
+    # Joining on a struct matches null keys too, and the slice in it splits up a hot group.
+    rows = checkpoint(tallied).withColumn("_part", F.struct(SLICE, *keys))
+    parts = rows.groupBy("_part").agg(
+        *(F.expr(f"struct(sum({c}) AS size, min({c}_tally) AS start) AS {c}") for c in counts)
+    )
+    group = Window.partitionBy(*(F.col("_part")[key] for key in keys))
+    up_to_here = group.orderBy(F.col("_part")[SLICE])
+    offsets = []
+    for name in counts:
+        size, start = F.col(f"{name}.size"), F.col(f"{name}.start")
+        offsets.append((F.sum(size).over(up_to_here) - size - start).alias(f"{name}_shift"))
+        offsets.append(F.sum(size).over(group).alias(f"{name}_total"))
+    joined = rows.join(parts.select("_part", *offsets), "_part")
+    return joined.withColumns({f"{c}_before": F.expr(f"{c}_tally + {c}_shift") for c in counts})
 
 
 def running_totals(
@@ -36,62 +76,56 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<count>_before`` and ``<count>_total`` for each of the integer columns ``counts``.
 
-    They sum the count over the group's earlier rows and over all its rows. ``order`` must
-    tell the rows of a group apart.
+    They sum the count, which is never negative, over the group's earlier rows and over all its
+    rows. ``order`` must tell the rows of a group apart, so that a retried task sums alike.
     """
-    rows = checkpoint(sliced(frame, keys, order)).withColumn(SLICE, _slice_key(keys))
-
-    group = Window.partitionBy(*(F.col(SLICE)[key] for key in keys))
-    so_far = group.orderBy(F.col(SLICE)[SLICE])
-    # Only a slice's first and last group can reach beyond it: two rows per slice at most.
-    carried = (
-        rows.groupBy(SLICE)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .select(
-            SLICE,
-            F.count("*").over(group).alias("_n_slices"),
-            F.struct(*((F.sum(c).over(so_far) - F.col(c)).alias(c) for c in counts)).alias("_up"),
-            F.struct(*(F.sum(c).over(group).alias(c) for c in counts)).alias("_all"),
-        )
-        .where("_n_slices > 1")
-    )
-
-    within = Window.partitionBy(SLICE).orderBy(*order)
-    up_to_here = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name in counts:
-        earlier_slices = F.coalesce(F.col("_up")[name], F.lit(0))
-        totals[f"{name}_before"] = earlier_slices + F.sum(name).over(up_to_here) - F.col(name)
-        totals[f"{name}_total"] = F.coalesce(F.col("_all")[name], F.sum(name).over(whole_slice))
-    joined = rows.join(F.broadcast(carried), SLICE, "left")
-    return joined.withColumns(totals).select(*frame.columns, *totals)
+    totals = _across_slices(with_tallies(sliced(frame, keys, order), counts), keys, counts)
+    return totals.select(*frame.columns, *(f"{c}_{s}" for c in counts for s in ("before", "total")))
 
 
 def with_positions(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 0, and the ``group_size``, in one shuffle.
+    """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
     ``order`` must tell the rows of a group apart, so that a retried task numbers them alike.
     """
-    in_order = sliced(frame, keys, order).sortWithinPartitions(*keys, *order)
-    numbered = checkpoint(in_order.withColumn("_serial", F.monotonically_increasing_id()))
-    rows = numbered.withColumn(SLICE, _slice_key(keys))
-
-    group = Window.partitionBy(*(F.col(SLICE)[key] for key in keys))
-    earlier = F.sum("n").over(group.orderBy(F.col(SLICE)[SLICE])) - F.col("n")
-    shifts = (
-        rows.groupBy(SLICE)
-        .agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-        .select(
-            SLICE,
-            (earlier - F.col("first")).alias("_shift"),
-            F.sum("n").over(group).alias("group_size"),
+    ones = {"_row": F.lit(1), "_row_tally": F.monotonically_increasing_id()}
+    totals = _across_slices(sliced(frame, keys, order).withColumns(ones), keys, ["_row"])
+    numbers = F.expr("_row_before AS position"), F.expr("_row_total AS group_size")
+    return totals.select(*frame.columns, *numbers)
+
+
+def keys_at_ranks(
+    frame: DataFrame, side: Column, key: str, ranks: Callable[[int], Sequence[int]]
+) -> list[tuple[bool, int]]:
+    """The integer keys at a few exact ranks on each side of a condition, without any sort.
+
+    ``ranks`` gives the wanted ranks, from 0, for a side of that many rows. Each pass counts
+    the keys by their next bits inside the ranges that still hold a wanted rank, so only counts
+    are shuffled, and later passes can skip row groups.
+    """
+    rows = frame.select(side.alias("side"), F.col(key).cast("bigint").alias("key"))
+    extents = rows.groupBy("side").agg(F.count("*"), F.min("key"), F.max("key")).collect()
+    # A search is a side, a rank within a range of keys, and the two ends of that range.
+    searches = [(on, rank, low, high) for on, n, low, high in extents for rank in ranks(n)]
+    while widest := max((high - low for _, _, low, high in searches), default=0):
+        shift = max(0, widest.bit_length() - BITS_PER_PASS)
+        ranges = {f"side = {on} AND key BETWEEN {low} AND {high}" for on, _, low, high in searches}
+        counts = (
+            rows.where(" OR ".join(sorted(ranges)))
+            .groupBy("side", F.shiftright("key", shift))
+            .agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+            .toArrow()
+            .sort_by("low")
+            .to_pandas()
         )
-    )
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return rows.join(shifts, SLICE).select(*frame.columns, position, "group_size")
+        for number, (on, rank, low, _) in enumerate(searches):
+            own = counts[(counts.side == on) & (counts.low >= low)]
+            hit = own.n.cumsum().searchsorted(rank, side="right")
+            narrowed = rank - own.n.iloc[:hit].sum(), own.low.iloc[hit], own.high.iloc[hit]
+            searches[number] = (on, *map(int, narrowed))
+    return [(on, low) for on, _, low, _ in searches]
 
 
 def ranked_values(frame: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:

@@ -7,17 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.functions.frames import melt
+from paxlens.functions.frames import per_value
 from paxlens.operators.ordering import running_totals
 from paxlens.schema import TARGET
 
 # A bar segment gets a label only if it holds more than this percentage of its bar.
 MIN_LABELLED_PERCENT = 5
 
+_COUNTS = ("count(*) AS n", f"sum({TARGET}) AS n_satisfied")
+
 
 def outcome_counts(frame: DataFrame, *groups: Column | str) -> DataFrame:
     """Per group, its rows ``n`` and the ``n_satisfied`` among them."""
-    return frame.groupBy(*groups).agg(F.count("*").alias("n"), F.sum(TARGET).alias("n_satisfied"))
+    return frame.groupBy(*groups).agg(*map(F.expr, _COUNTS))
 
 
 def regroup(counts: DataFrame, *groups: Column | str) -> DataFrame:
@@ -25,10 +27,11 @@ def regroup(counts: DataFrame, *groups: Column | str) -> DataFrame:
     return counts.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in ("n", "n_satisfied")))
 
 
-def counts_by_value(frame: DataFrame, features: Sequence[str], cast: str | None = None) -> DataFrame:
+def counts_by_value(
+    frame: DataFrame, features: Sequence[str], cast: str | None = None
+) -> DataFrame:
     """``outcome_counts`` for each ``feature`` and non-null ``value``, from a single scan."""
-    values = melt(frame, features, [TARGET], cast).where("value IS NOT NULL")
-    return outcome_counts(values, "feature", "value")
+    return per_value(frame, features, *_COUNTS, cast=cast).where("value IS NOT NULL")
 
 
 def satisfied_share() -> Column:
@@ -46,7 +49,9 @@ def standard_error() -> Column:
     return F.sqrt(F.try_divide(share * (1 - share), F.col("n") - 1))
 
 
-def shares_by_value(frame: DataFrame, features: Sequence[str], cast: str | None = None) -> DataFrame:
+def shares_by_value(
+    frame: DataFrame, features: Sequence[str], cast: str | None = None
+) -> DataFrame:
     """The satisfied share at each value of each feature, beside the ``overall_share``."""
     overall = frame.agg(F.avg(TARGET)).scalar()
     return with_share(counts_by_value(frame, features, cast)).withColumn("overall_share", overall)
@@ -87,16 +92,16 @@ def contrast_groups(frame: DataFrame, contrasts: Sequence[tuple[str, str, str]])
         for group, value, by in contrasts
     )
     cells = outcome_counts(frame, *columns).select(F.inline(F.array(*views)), "n", "n_satisfied")
-    return with_share(regroup(cells.where("level IS NOT NULL"), "group_column", "in_group", "level"))
+    counts = regroup(cells.where("level IS NOT NULL"), "group_column", "in_group", "level")
+    return with_share(counts)
 
 
 def stacked_shares(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """One stacked bar per feature: its non-null levels by descending share, with their labels."""
     levels = (
-        melt(frame, features, cast="string")
+        per_value(frame, features, "count(*) AS n", "1 AS levels", cast="string")
         .where("value IS NOT NULL")
-        .groupBy("feature", F.col("value").alias("level"))
-        .agg(F.count("*").alias("n"), F.lit(1).alias("levels"))
+        .withColumnRenamed("value", "level")
     )
     stacked = running_totals(levels, ["feature"], [F.desc("n"), "level"], ["n", "levels"])
     # Whole-number arithmetic, so that an exact half rounds up.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paxlens.functions.columns import literal_array, quoted
-from paxlens.functions.frames import melt, require_columns
+from paxlens.functions.frames import per_value, require_columns
 from paxlens.versions import FeatureSet, ModelInput
 
 # Every row gets one number per level. Beyond this many, a column is free text, not a category.
@@ -33,7 +33,9 @@ class Moments(NamedTuple):
     def of(column: str) -> Column:
         """The aggregate whose result holds these three fields, under the column's name."""
         value = f"nanvl(double({quoted(column)}), NULL)"
-        fields = f"count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance"
+        # Sharing the count keeps 20 columns within the 100 fields that code generation allows.
+        mean = f"try_divide(sum({value}), count({value}))"
+        fields = f"count({value}) AS n, {mean} AS mean, var_pop({value}) AS variance"
         return F.expr(f"struct({fields}) AS {quoted(column)}")
 
     @property
@@ -95,7 +97,7 @@ class OneHotEncoder:
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> OneHotEncoder:
         if not columns:
             return cls({})
-        distinct = melt(frame, columns, cast="string").dropna().distinct()
+        distinct = per_value(frame, columns, "count(*) AS n", cast="string").drop("n").dropna()
         found = distinct.limit(MAX_LEVELS + 1).collect()
         if len(found) > MAX_LEVELS:
             raise ValueError(f"{', '.join(columns)}: more than {MAX_LEVELS} levels to encode")
@@ -134,9 +136,8 @@ class OneHotEncoder:
 
     def unseen_values(self, frame: DataFrame) -> DataFrame:
         """The ``feature``, ``value`` and row count ``n`` of each value that is not a level."""
-        unseen = frame.select(*(F.when(self._is_unseen(c), F.col(c)).alias(c) for c in self.levels))
-        values = melt(unseen, list(self.levels), cast="string").dropna()
-        return values.groupBy("feature", "value").agg(F.count("*").alias("n"))
+        unseen = frame.withColumns({c: F.when(self._is_unseen(c), F.col(c)) for c in self.levels})
+        return per_value(unseen, list(self.levels), "count(*) AS n", cast="string").dropna()
 
     def _is_unseen(self, column: str) -> Column:
         return self._position(column, self.levels[column]).eqNullSafe(0)

@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.operators.ordering import with_positions
+from paxlens.operators.ordering import keys_at_ranks, with_positions
 from paxlens.schema import ID, TARGET
 
 N_FOLDS = 5
 
 
-def _lottery(key: str, seed: int, *draw: str) -> Column:
-    """A pseudo-random number per row that a retried task reproduces."""
-    return F.xxhash64(F.lit(seed).cast("bigint"), *draw, key)
+def _lottery(key: str, seed: int) -> Column:
+    """A pseudo-random number per key, which a retried task reproduces."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), key)
+
+
+def _in_random_order(frame: DataFrame, seed: int, key: str) -> DataFrame:
+    drawn = frame.withColumn("_lottery", _lottery(key, seed))
+    return with_positions(drawn, [], ["_lottery", key]).drop("_lottery")
 
 
 def sample_exactly(frame: DataFrame, size: int, seed: int, key: str = ID) -> DataFrame:
@@ -27,28 +32,38 @@ def sample_exactly(frame: DataFrame, size: int, seed: int, key: str = ID) -> Dat
     return drawn.orderBy("_lottery", key).limit(size).drop("_lottery")
 
 
-def with_donors(
-    frame: DataFrame, donated: Sequence[str], seed: int, repeats: int = 1, key: str = ID
+def with_donors(frame: DataFrame, donated: Sequence[str], seed: int, key: str = ID) -> DataFrame:
+    """Add the struct ``donor``: the ``donated`` columns under a uniformly random permutation.
+
+    The i-th row by ``key`` receives from the i-th row by lottery, so the join has no hot key.
+    """
+    donors = _in_random_order(frame.select(key, F.struct(*donated).alias("donor")), seed, key)
+    paired = with_positions(frame, [], [key]).join(donors.select("position", "donor"), "position")
+    return paired.select(*frame.columns, "donor")
+
+
+def with_repeated_donors(
+    frame: DataFrame, donated: Sequence[str], seed: int, repeats: int, key: str = ID
 ) -> DataFrame:
-    """Pair every row with a donor row under ``repeats`` independent random permutations.
+    """Each row once per ``repeat``, with its ``donor`` under that repeat's permutation.
 
-    Adds ``repeat`` and the struct ``donor`` with the donor's ``donated`` columns. The i-th row
-    by ``key`` receives from the i-th row by lottery number, so the join has no hot key.
+    The rows are seated at random around a circle, which takes a single sort, and each repeat
+    turns the circle by a random number of seats. Every donor is equally likely for every row.
     """
-    receivers = with_positions(frame, [], [key]).drop("group_size")
-    draws = frame.select(
-        key,
+    seated = _in_random_order(frame, seed, key)
+    turn = F.pmod(_lottery("repeat", seed), "group_size")
+    donors = seated.withColumn("repeat", F.explode(F.lit(list(range(repeats))))).select(
+        ((F.col("position") + turn) % F.col("group_size")).alias("position"),
+        "repeat",
         F.struct(*donated).alias("donor"),
-        F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"),
-    ).withColumn("lottery", _lottery(key, seed, "repeat"))
-    donors = with_positions(draws, ["repeat"], ["lottery", key])
-    return receivers.join(donors.select("position", "repeat", "donor"), "position").drop("position")
+    )
+    return seated.join(donors, "position").select(*frame.columns, "repeat", "donor")
 
 
 def shuffle_column(frame: DataFrame, column: str, seed: int, key: str = ID) -> DataFrame:
     """Permute one column across all rows and leave the others where they are."""
-    paired = with_donors(frame, [column], seed, key=key)
-    return paired.withColumn(column, F.col("donor")[column]).select(*frame.columns)
+    paired = with_donors(frame, [column], seed, key)
+    return paired.withColumn(column, F.col("donor")[column]).drop("donor")
 
 
 def with_folds(
@@ -56,15 +71,19 @@ def with_folds(
 ) -> DataFrame:
     """Add ``fold``: per 0/1 label, consecutive blocks by ``key``, the larger blocks first.
 
-    Only labels and keys are ranked. What comes back is the first key of each block, so the
-    fold is a plain expression and the feature columns are never shuffled.
+    Once the first key of each block is known the fold is a plain expression, so no row moves.
     """
+
+    def block_starts(size: int) -> list[int]:
+        base, extra = divmod(size, n_folds)
+        return [fold * base + min(fold, extra) for fold in range(1, min(n_folds, size))]
+
     positive = F.col(label) == 1
-    ranked = with_positions(frame.select(positive.alias("positive"), key), ["positive"], [key])
-    block_starts = ", ".join(
-        f"{fold} * (group_size div {n_folds}) + least({fold}, group_size % {n_folds})"
-        for fold in range(1, n_folds)
-    )
-    borders = ranked.where(f"position IN ({block_starts})").select("positive", key).collect()
-    passed = (((positive == side) & (F.col(key) >= first)).cast("int") for side, first in borders)
-    return frame.withColumn("fold", sum(passed, F.lit(0)))
+    borders = keys_at_ranks(frame, positive, key, block_starts)
+
+    def borders_passed(side: bool) -> Column:
+        passed = (f"int({key} >= {first})" for on, first in borders if on == side)
+        return F.expr(" + ".join(passed) or "0")
+
+    fold = F.when(positive, borders_passed(True)).otherwise(borders_passed(False))
+    return frame.withColumn("fold", fold)

@@ -12,6 +12,8 @@ from paxlens.functions.columns import prediction, probability
 from paxlens.schema import TARGET
 from paxlens.session import checkpoint, spread
 
+SCORES = ("margin", "probability", "prediction")
+
 # Up to this many kinds of row, large data is mostly repeats, and grouping it first pays.
 MAX_CELLS_TO_GROUP = 10_000_000
 

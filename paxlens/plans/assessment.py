@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from paxlens.functions.columns import elements, literal_array, name_at, probability
 from paxlens.functions.frames import for_each
 from paxlens.operators import evaluation
-from paxlens.operators.scoring import label_counts, labelled_cells, scored_outcomes, with_scores
+from paxlens.operators.scoring import (
+    SCORES,
+    label_counts,
+    labelled_cells,
+    scored_outcomes,
+    with_scores,
+)
 from paxlens.operators.views import FEATURE_VIEWS
 from paxlens.plans.features import labelled_features
 from paxlens.schema import ID, SPLITS, TARGET, TEST, TRAIN
@@ -53,7 +59,7 @@ def score_respondents(
     rows = labelled_features(spark, data_dir, version.view)
     scored = with_scores(rows, read_saved_model(spark, data_dir, version))
     table = f"{output_folder(spark, out_dir, 'scores')}/{version.name}/scores"
-    return snapshots.publish(scored.select("split", ID, "margin", "probability", "prediction"), table)
+    return snapshots.publish(scored.select("split", ID, *SCORES), table)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, version: ModelVersion = V3_0) -> DataFrame:

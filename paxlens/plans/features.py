@@ -16,7 +16,13 @@ from paxlens.operators.views import FEATURE_VIEW_NAME, enforce_types, publish_vi
 from paxlens.schema import CATEGORICAL_FEATURES, ID, RATINGS, SPLITS, TARGET, TEST, TRAIN
 from paxlens.session import output_folder
 from paxlens.sources import snapshots
-from paxlens.sources.tables import for_both_splits, read_cleaned, read_features, table_path
+from paxlens.sources.tables import (
+    for_both_splits,
+    read_cleaned,
+    read_features,
+    read_raw,
+    table_path,
+)
 from paxlens.versions import V1_1, V2_1, ModelVersion
 
 log = logging.getLogger(__name__)
@@ -52,9 +58,13 @@ def features_v4(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_features(spark, data_dir, 4)
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    paths = {split: table_path(spark, data_dir, f"{split}_raw") for split in SPLITS}
-    return {split: f"parquet.{quoted(path)}" for split, path in paths.items()}
+def _raw_table(spark: SparkSession, data_dir: str, split: str, lasting: bool) -> str:
+    """A raw split as SQL names it: its path, or a session view that lists the files only once."""
+    name = f"{split}_raw"
+    if lasting:
+        return f"parquet.{quoted(table_path(spark, data_dir, name))}"
+    read_raw(spark, data_dir, split).createOrReplaceTempView(name)
+    return name
 
 
 def build_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -62,7 +72,8 @@ def build_views(spark: SparkSession, data_dir: str, database: str | None = None)
 
     The names run from ``train_cleaned`` to ``test_features_v4``.
     """
-    names = publish_views(spark, _raw_tables(spark, data_dir), database)
+    raw_tables = {split: _raw_table(spark, data_dir, split, bool(database)) for split in SPLITS}
+    names = publish_views(spark, raw_tables, database)
     totals = stack({name: control_totals(spark.table(name)) for name in names}, "view_name")
     return totals.select("view_name", "column_name", "n_rows", "n_filled", "total")
 

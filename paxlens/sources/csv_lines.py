@@ -19,6 +19,8 @@ from paxlens.schema import ID, RAW_TYPES
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_FORMATS = {"bigint": r"\A-?[0-9]++\z", "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
+# Numbers that are unquoted and too short to overflow, as in almost every line.
+_PLAIN_FORMATS = {"bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?"}
 
 
 def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -61,13 +63,23 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataF
         .withColumn("fields", F.expr(fields))
         .selectExpr(
             *lines.columns,
-            f"CASE {reason} END AS reason",
+            f"CASE WHEN line_text RLIKE r'{_plain_line(types)}' THEN NULL {reason} END AS reason",
             *(f"try_cast({texts[name]} AS {kind}) AS {name}" for name, kind in types.items()),
         )
     )
 
 
+def _plain_line(types: Mapping[str, str]) -> str:
+    """A pattern for lines that are certainly good, which spares them the checks field by field."""
+    fields = (
+        f"(?:{_PLAIN_FORMATS[kind]}){'' if name == ID else '?'}" if kind != "string" else _FIELD
+        for name, kind in types.items()
+    )
+    return rf"\A{','.join(fields)}\z"
+
+
 def _is_bad_number(text: str, kind: str) -> str:
     """True for text that is present but is no plain number, or is too large for its type."""
     fits = f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')"
-    return f"{text} IS NOT NULL AND ({text} RLIKE r'{_NUMBER_FORMATS[kind]}' AND {fits}) IS NOT TRUE"
+    is_plain = f"{text} RLIKE r'{_NUMBER_FORMATS[kind]}'"
+    return f"{text} IS NOT NULL AND ({is_plain} AND {fits}) IS NOT TRUE"

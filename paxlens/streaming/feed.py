@@ -7,8 +7,10 @@ folder, it goes on where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,8 +22,14 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # A keyed table is rewritten as one snapshot when it has grown to this many.
 MAX_SNAPSHOTS = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, checkpointed as a log of changes. The session's own settings go first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -40,6 +48,14 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
     A copy may come at any later time, so there is no watermark. The state is one key per
     delivery, spread evenly over the executors' disks.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
+
+    if responses.isStreaming:
+        # A stream has no map-side step of its own, so a storm of copies would all reach one task.
+        responses = responses.mapInArrow(thin_out, responses.schema)
     return responses.dropDuplicates(["delivery_id"])
 
 
@@ -93,14 +109,15 @@ def _stored(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run until all that has arrived is processed, with state on disk unless configured otherwise."""
+    """Run until all that has arrived is processed."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        # The query takes a copy of the settings when it starts.
         query = writer.start()
-    else:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
     query.awaitTermination()

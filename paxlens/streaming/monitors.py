@@ -9,7 +9,7 @@ from paxlens.functions.columns import literal_array, name_at
 from paxlens.operators.corrections import REVISION
 from paxlens.operators.evaluation import accuracy, confusion_counts
 from paxlens.operators.preprocessing import Scaler
-from paxlens.operators.scoring import Model, label_counts, with_scores
+from paxlens.operators.scoring import SCORES, Model, label_counts, with_scores
 from paxlens.operators.views import clean, feature_view
 from paxlens.schema import ID, TARGET
 from paxlens.streaming.feed import first_deliveries
@@ -43,7 +43,7 @@ def feature_rows(features: DataFrame) -> DataFrame:
 
 def score_rows(features: DataFrame, model: Model) -> DataFrame:
     """Each response's scores, with the fields that say which response of an id is newest."""
-    return with_scores(features, model).select(ID, *REVISION, "margin", "probability", "prediction")
+    return with_scores(features, model).select(ID, *REVISION, *SCORES)
 
 
 def daily_satisfaction(features: DataFrame) -> DataFrame:

@@ -17,7 +17,12 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-LINE_TYPES = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
+LINE_TYPES = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
 NODE_FIELDS = {
     "feature": pa.string(),
     "threshold": pa.float64(),

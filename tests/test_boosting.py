@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from paxlens.models import boosting, cells
 from paxlens.models.classifier import Classifier, fit_classifier, fit_classifiers
 from paxlens.models.growth import L2_PENALTY, BoostingParams
+from paxlens.schema import SPLITS
 from paxlens.sources.tables import read_features
 from paxlens.versions import V3_0, FeatureSet
 from tests import brute_force
@@ -38,7 +39,8 @@ def table():
     )
     rows.iloc[: size // 3] = rows.iloc[[0] * (size // 3)].to_numpy()
     signal = rows.rating.fillna(6) - 3.5 + (rows["class"] == "Business") * 2 - rows.flag
-    return rows.assign(id=range(size), satisfied=(signal + draw.logistic(size=size) > 0).astype(int))
+    satisfied = signal + draw.logistic(size=size) > 0
+    return rows.assign(id=range(size), satisfied=satisfied.astype(int))
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +93,8 @@ def test_first_split_is_the_best_of_all(table, fitted):
 
     def gain(threshold, null_left):
         left = (table.rating <= threshold) | (table.rating.isna() & null_left)
-        return sum(residuals[s].sum() ** 2 / (curvature * s.sum() + L2_PENALTY) for s in (left, ~left))
+        sides = left, ~left
+        return sum(residuals[s].sum() ** 2 / (curvature * s.sum() + L2_PENALTY) for s in sides)
 
     candidates = [(value + 0.5, null_left) for value in range(1, 5) for null_left in (False, True)]
     threshold, null_left = max(candidates, key=lambda candidate: gain(*candidate))
@@ -142,7 +145,7 @@ def test_one_class_or_no_rows_give_a_constant_model(frame, condition, sign):
 
 
 def test_held_out_quality_keeps_up_with_mllib(spark, sample_dir):
-    train, test = (read_features(spark, sample_dir, split, V3_0.view) for split in ("train", "test"))
+    train, test = (read_features(spark, sample_dir, split, V3_0.view) for split in SPLITS)
     ours = fit_classifier(train, V3_0.features, BoostingParams(25, max_depth=4, learning_rate=0.2))
     assembler = VectorAssembler(inputCols=list(V3_0.features.columns), outputCol="features")
     learner = GBTClassifier(labelCol="satisfied", maxIter=25, maxDepth=4, stepSize=0.2, seed=1)

@@ -113,7 +113,8 @@ def test_sampled_importance_is_close_on_a_larger_table(spark, larger_sample_dir)
 
 def test_a_model_without_splits_attributes_nothing(spark):
     bare = [{"tree_no": 1, "nodes": [{"leaf_value": 0.5}]}]
-    explainer = shapley.Explainer(spark.range(3), TreeEnsemble.from_records([ModelInput("id")], bare))
+    model = TreeEnsemble.from_records([ModelInput("id")], bare)
+    explainer = shapley.Explainer(spark.range(3), model)
     assert explainer.base_value == 0.5
     assert rows_of(explainer.importance()) == [("id", 0.0, 1)]
 
@@ -153,7 +154,7 @@ def test_permutation_importance(spark, request, folder):
     trees, inputs = _trees_and_inputs(spark, data_dir, "v3.0", "test")
     rows = read_features(spark, data_dir, "test", V3_0.view)
     truth = brute_force.model_inputs(rows, ["satisfied"]).satisfied.to_numpy()
-    pairs = sampling.with_donors(rows, ["id"], seed=99, repeats=10)
+    pairs = sampling.with_repeated_donors(rows, ["id"], seed=99, repeats=10)
     pairs = pairs.selectExpr("repeat", "id", "donor.id AS donor").toPandas()
     donors = pairs.pivot(index="repeat", columns="id", values="donor").to_numpy()
 

@@ -52,6 +52,19 @@ def test_positions(frame, groups):
     assert_same_rows(ordering.with_positions(frame, ["key"], ["value"]), expected)
 
 
+def test_keys_at_ranks_among_clustered_and_extreme_keys(spark):
+    draw = random.Random(3)
+    keys = [-(2**63), 2**63 - 1, *range(-40, 9000), *draw.sample(range(2**40, 2**40 + 10**6), 99)]
+    sides = {side: sorted(key for key in keys if (key % 3 == 0) == side) for side in (False, True)}
+
+    def ranks(size):
+        return [0, 1, 2, size // 2, size - 20, size - 1]
+
+    rows = spark.createDataFrame([(key,) for key in keys], "id long")
+    found = ordering.keys_at_ranks(rows, F.expr("id % 3 = 0"), "id", ranks)
+    assert sorted(found) == [(s, own[rank]) for s, own in sides.items() for rank in ranks(len(own))]
+
+
 def test_weighted_percentiles(frame, groups):
     percents = [0, 5, 50, 75, 100]
     expected = [

@@ -18,7 +18,7 @@ from tests.support import rows_of
 
 def test_a_fold_scores_like_a_model_that_never_saw_it(spark, awkward_dir):
     params = BoostingParams(4, max_depth=2, min_child_samples=5)
-    folds = studies.cross_validate_model(spark, awkward_dir, params=params).orderBy("fold").collect()
+    folds = sorted(studies.cross_validate_model(spark, awkward_dir, params=params).collect())
     assert [row.n_fit + row.n_held_out for row in folds] == [300] * 5
     assert sum(row.n_held_out for row in folds) == 300
     assert folds[0].mean_auc == pytest.approx(np.mean([row.auc for row in folds]))
