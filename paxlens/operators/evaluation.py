@@ -169,6 +169,9 @@ def roc_points(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     highest threshold.
     """
     merged = by_margin(outcomes, keys)
+    if not keys:
+        # A step of no length, so that even an empty table has its point (0, 0).
+        merged = merged.union(outcomes.sparkSession.sql("VALUES (double(NULL), 0L, 0L)"))
     steps = running_totals(merged, keys, [F.desc("margin")], ["positives", "negatives"])
     # A step touches two points, its start and its end. Grouping by point brings the steps on
     # either side together without a window across slices.

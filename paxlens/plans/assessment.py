@@ -20,7 +20,7 @@ from paxlens.operators.scoring import (
 from paxlens.operators.views import FEATURE_VIEWS
 from paxlens.plans.features import labelled_features
 from paxlens.schema import ID, SPLITS, TARGET, TEST, TRAIN
-from paxlens.session import concurrently, output_folder, spread
+from paxlens.session import concurrently, output_folder, small_frame, spread
 from paxlens.sources import snapshots
 from paxlens.sources.tables import for_both_splits, read_cleaned, read_features, read_saved_model
 from paxlens.versions import V1_0, V1_1, V3_0, VERSIONS, ModelVersion
@@ -64,7 +64,11 @@ def score_respondents(
 
 def confusion_matrix(spark: SparkSession, data_dir: str, version: ModelVersion = V3_0) -> DataFrame:
     """Right and wrong predictions by true and predicted class, on both splits."""
-    return evaluation.confusion_table(_outcomes_by_split(spark, data_dir, version), ["split"])
+    # Rows without counts, so that an empty split has its four cells too.
+    splits = small_frame(spark, [(split,) for split in SPLITS], "split string")
+    outcomes = _outcomes_by_split(spark, data_dir, version)
+    padded = outcomes.unionByName(splits, allowMissingColumns=True)
+    return evaluation.confusion_table(padded, ["split"])
 
 
 def per_class_scores(spark: SparkSession, data_dir: str, version: ModelVersion = V1_1) -> DataFrame:

@@ -8,7 +8,7 @@ long AS (
 ),
 learned AS (
     SELECT number, list_sort(list_distinct(list(value))) AS levels
-    FROM long WHERE split = 'train' GROUP BY number
+    FROM (SELECT DISTINCT number, value FROM long WHERE split = 'train') GROUP BY number
 ),
 encoded AS (
     SELECT *, [if(level = value, 1, 0) FOR level IN if(len(levels) = 2, levels[2:], levels)] AS bits

@@ -138,8 +138,8 @@ def write_models(folder, seed=5):
 def awkward_answers(draw):
     """Answers with nulls anywhere; one rating is never given and another never varies."""
     choices = {
-        "gender": ["Female", "Male", "male", "", " ", "\U0001f642", "～"],
-        "customer_type": ["Loyal Customer"] * 4 + ["Loyal Customer", 'a, "b"', "x" * 5000],
+        "gender": ["Female", "Male", "male", "", " ", "\U0001f642", "\uff5e"],
+        "customer_type": ["Loyal Customer"] * 4 + ["Loyal\u00a0Customer", 'a, "b"', "x" * 5000],
         "age": [0, 7, 25, 25, 40, 41, 63, 125, -3],
         "type_of_travel": ["Personal Travel", "Business travel", "personal travel"],
         "travel_class": ["Business"] * 3 + ["Eco", "Eco Plus", "business", "Éco", "it's `x`"],
@@ -185,10 +185,10 @@ BAD_LINES = {
     "too many fields": [csv_line(4) + ",", csv_line(5) * 40],
     "no id": [csv_line(""), csv_line('""')],
     "bad number in id": [",".join(RAW_TYPES), csv_line(2**63)],
-    "bad number in age": [csv_line(6, age=t) for t in ("+4", " 4", "4.0", "1e1", "-", "٤")],
+    "bad number in age": [csv_line(6, age=t) for t in ("+4", " 4", "4.0", "1e1", "-", "\u0664")],
     "bad number in arrival_delay_in_minutes": [
         csv_line(7, arrival_delay_in_minutes=text)
-        for text in ("1.", ".5", "NaN", "1e3", "1d", "9" * 400, "1 ")
+        for text in ("1.", ".5", "NaN", "1e3", "1d", "9" * 400, "1\u2028")
     ],
 }
 GOOD_LINES = [

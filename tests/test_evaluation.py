@@ -12,7 +12,7 @@ from paxlens.plans import assessment
 from paxlens.sources import snapshots
 from paxlens.sources.tables import read_features, read_saved_model
 from paxlens.versions import V1_0, V2_1, V3_0, VERSIONS, ModelInput, ModelVersion
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, rows_of
 
 OUTCOMES = "margin double, positives long, negatives long"
@@ -92,6 +92,16 @@ def test_roc_keeps_its_ends_and_bends_only(spark):
     )
 
 
+def test_an_empty_split_keeps_the_fixed_rows_of_its_reports(spark, tmp_path):
+    made_up.write_table(tmp_path, "train_raw", [made_up.respondent(1)])
+    made_up.write_table(tmp_path, "test_raw", [])
+    made_up.write_models(tmp_path)
+    assert rows_of(assessment.roc_curve(spark, str(tmp_path))) == [(0, 0, None, None, None)]
+    cells = assessment.confusion_matrix(spark, str(tmp_path)).where("split = 'test'")
+    assert rows_of(cells.select("n", "percent")) == [(0, None)] * 4
+    assert ("test", 0, 0, 0, None) in rows_of(assessment.exact_roc_auc(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "awkward_dir"])
 def test_sketched_roc_stays_within_its_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
