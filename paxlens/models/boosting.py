@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paxlens.models.cells import (
     BLOCK_SCHEMA,
+    FAN_IN,
     Block,
     count_cells,
     learn_layouts,
@@ -36,8 +37,6 @@ from paxlens.versions import ModelInput
 
 # Passes between two checkpoints of the margins. In between, tasks re-apply the newest trees.
 CHECKPOINT_INTERVAL = 20
-# How many partial histograms of a model are added up in any one place.
-FAN_IN = 16
 # Small trees are measured together, by their joint leaf, up to this many combinations.
 MAX_JOINT_LEAVES = 64
 # Gradients are multiples of this, so their sums are exact whatever the partitioning.

@@ -23,6 +23,11 @@ def _in_random_order(frame: DataFrame, seed: int, key: str) -> DataFrame:
     return with_positions(drawn, [], ["_lottery", key]).drop("_lottery")
 
 
+def _by_position(receivers: DataFrame, donors: DataFrame) -> DataFrame:
+    # Both sides are as large as the table, and a checkpoint's size is only a guess: no broadcast.
+    return receivers.hint("merge").join(donors, "position")
+
+
 def sample_exactly(frame: DataFrame, size: int, seed: int, key: str = ID) -> DataFrame:
     """A simple random sample of ``size`` rows, or all rows if there are fewer.
 
@@ -38,7 +43,7 @@ def with_donors(frame: DataFrame, donated: Sequence[str], seed: int, key: str =
     The i-th row by ``key`` receives from the i-th row by lottery, so the join has no hot key.
     """
     donors = _in_random_order(frame.select(key, F.struct(*donated).alias("donor")), seed, key)
-    paired = with_positions(frame, [], [key]).join(donors.select("position", "donor"), "position")
+    paired = _by_position(with_positions(frame, [], [key]), donors.select("position", "donor"))
     return paired.select(*frame.columns, "donor")
 
 
@@ -57,7 +62,7 @@ def with_repeated_donors(
         "repeat",
         F.struct(*donated).alias("donor"),
     )
-    return seated.join(donors, "position").select(*frame.columns, "repeat", "donor")
+    return _by_position(seated, donors).select(*frame.columns, "repeat", "donor")
 
 
 def shuffle_column(frame: DataFrame, column: str, seed: int, key: str = ID) -> DataFrame:

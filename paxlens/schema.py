@@ -67,6 +67,17 @@ FEED_TYPES = {
     **RAW_TYPES,
 }
 
+# One row per tree of a saved model. A leaf has only a value; a split has all other fields.
+TREE_TYPES = {
+    "tree_id": "bigint",
+    "model_version": "string",
+    "tree_no": "int",
+    "nodes": (
+        "array<struct<feature: string, threshold: double, null_left: boolean, "
+        "left_node: int, right_node: int, leaf_value: double>>"
+    ),
+}
+
 # Types of all columns that a cleaned or feature view can hold.
 VIEW_TYPES = {
     **dict.fromkeys((ID, TARGET, *NUMERIC_FEATURES), "bigint"),

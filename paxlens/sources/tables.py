@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxlens.functions.columns import place
 from paxlens.functions.frames import require_columns, stack
 from paxlens.models.ensemble import MAX_TREES, TreeEnsemble
 from paxlens.operators.views import clean, feature_view
-from paxlens.schema import FEED_TYPES, ID, RAW_TYPES, SPLITS, ddl
+from paxlens.schema import FEED_TYPES, ID, RAW_TYPES, SPLITS, TREE_TYPES, ddl
+from paxlens.session import small_frame
 from paxlens.sources import files, snapshots
 from paxlens.versions import ModelVersion
 
-# The levels that have an indicator among the inputs of the saved baseline models.
+# The levels that count among a saved model's inputs even if none of its trees splits on them.
 SAVED_LEVELS = {"class": ("Business", "Eco", "Eco Plus")}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Find a table: ``<name>.parquet``, as a file or folder, or one published by a job."""
-    plain = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, plain):
-        return plain
+    """Find a table: the one that a job published, or else the file or folder ``<name>.parquet``."""
     published = snapshots.current_paths(spark, f"{data_dir}/{name}")
-    if len(published) != 1:
-        raise FileNotFoundError(f"{data_dir} has no complete table {name}")
-    return published[0]
+    if len(published) > 1:
+        raise ValueError(f"{data_dir}/{name} has been appended to; publish it whole to read it")
+    path = published[0] if published else f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return path
 
 
 def read_raw(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -56,11 +59,32 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(FEED_TYPES)).parquet(table_path(spark, data_dir, "survey_feed"))
 
 
+def _model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(ddl(TREE_TYPES)).parquet(table_path(spark, data_dir, "model_trees"))
+
+
 def read_saved_model(spark: SparkSession, data_dir: str, version: ModelVersion) -> TreeEnsemble:
     """Load a version from the ``model_trees`` table, which holds one row per tree."""
-    table = spark.read.parquet(table_path(spark, data_dir, "model_trees"))
-    wanted = table.where(F.col("model_version") == version.name).select("tree_no", "nodes")
-    trees = wanted.limit(MAX_TREES + 1).toArrow().to_pylist()
+    wanted = _model_trees(spark, data_dir).where(F.col("model_version") == version.name)
+    trees = wanted.select("tree_no", "nodes").limit(MAX_TREES + 1).toArrow().to_pylist()
     if not trees:
         raise FileNotFoundError(f"{data_dir} has no saved model {version.name}")
-    return TreeEnsemble.from_records(version.features.inputs(SAVED_LEVELS), trees)
+    used = {node["feature"] or "" for tree in trees for node in tree["nodes"]}
+    levels = {}
+    for column in version.features.categorical:
+        split_on = (name[len(column) + 2 : -1] for name in used if name.startswith(f"{column} ("))
+        levels[column] = sorted({*SAVED_LEVELS.get(column, ()), *split_on})
+    return TreeEnsemble.from_records(version.features.inputs(levels), trees)
+
+
+def write_saved_model(
+    spark: SparkSession, data_dir: str, version: ModelVersion, model: TreeEnsemble
+) -> DataFrame:
+    """Publish ``model_trees`` with ``model`` as the given version and all others as they were."""
+    records = [(0, version.name, tree["tree_no"], tree["nodes"]) for tree in model.to_records()]
+    table = small_frame(spark, records, ddl(TREE_TYPES))
+    with contextlib.suppress(FileNotFoundError):
+        others = _model_trees(spark, data_dir).where(F.col("model_version") != version.name)
+        table = table.unionByName(others)
+    numbered = table.withColumn("tree_id", place("model_version", "tree_no").cast("bigint"))
+    return snapshots.publish(numbered, f"{data_dir}/model_trees")

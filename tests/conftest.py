@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs: start-up time matters here, peak speed does not.
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",

@@ -165,3 +165,4 @@ def test_impossible_parameters_are_refused(change):
 
 def test_tasks_grow_with_the_cells():
     assert [cells.task_count(n, cores=8) for n in (0, 5_000, 10**6, 10**9)] == [1, 3, 8, 500]
+    assert [cells.task_count(n, cores=4000) for n in (10**6, 10**8, 10**9)] == [16, 1000, 4000]
