@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paxlens.functions.columns import literal_array, ratio_or_zero
 from paxlens.operators.ordering import SLICE, running_totals, sliced, with_tallies
+from paxlens.operators.profile import MAX_SKETCHES
 from paxlens.schema import TARGET
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc")
@@ -107,24 +108,29 @@ def _class_scores(label: int) -> dict[str, Column]:
     }
 
 
-def _average_scores(negative_weight: Column, positive_weight: Column) -> dict[str, Column]:
+def _macro_scores() -> dict[str, Column]:
     negative, positive = _class_scores(0), _class_scores(1)
-    return {
-        name: ratio_or_zero(
-            negative[name] * negative_weight + positive[name] * positive_weight,
-            negative_weight + positive_weight,
-        )
-        for name in positive
-    }
+    return {name: (negative[name] + positive[name]) / 2 for name in positive}
+
+
+def _weighted_scores() -> dict[str, Column]:
+    negative, positive = _class_scores(0), _class_scores(1)
+
+    def weighted(name: str) -> Column:
+        total = negative[name] * F.col("n_negative") + positive[name] * F.col("n_positive")
+        return ratio_or_zero(total, support())
+
+    # Weighted recall is the accuracy. Computed alike, the two can never be rounded apart.
+    recall = F.coalesce(accuracy(), F.lit(0.0))
+    return {"precision": weighted("precision"), "recall": recall, "f1": weighted("f1")}
 
 
 def score_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group: accuracy, precision, recall and F1 weighted by class size, AUC and support."""
-    weighted = _average_scores(F.col("n_negative"), F.col("n_positive"))
     return ranking_summary(outcomes, keys).select(
         *keys,
         accuracy().alias("accuracy"),
-        *(score.alias(f"weighted_{name}") for name, score in weighted.items()),
+        *(score.alias(f"weighted_{name}") for name, score in _weighted_scores().items()),
         "auc",
         support().alias("support"),
     )
@@ -137,12 +143,11 @@ def class_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         named = (score.alias(f"{measure}_score") for measure, score in scores.items())
         return F.struct(F.lit(name).alias("line"), *named, rows.alias("support"))
 
-    negatives, positives = F.col("n_negative"), F.col("n_positive")
     lines = F.array(
-        line("0", _class_scores(0), negatives),
-        line("1", _class_scores(1), positives),
-        line("macro avg", _average_scores(F.lit(1), F.lit(1)), support()),
-        line("weighted avg", _average_scores(negatives, positives), support()),
+        line("0", _class_scores(0), F.col("n_negative")),
+        line("1", _class_scores(1), F.col("n_positive")),
+        line("macro avg", _macro_scores(), support()),
+        line("weighted avg", _weighted_scores(), support()),
     )
     return confusion_counts(outcomes, keys).select(*keys, F.inline(lines))
 
@@ -205,7 +210,8 @@ def sketched_roc(scored: DataFrame, label: str = TARGET) -> DataFrame:
     is shuffled, and all later steps work on ``2 * SKETCH_POINTS`` rows.
     """
     ranks = literal_array([(i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS)], "double")
-    sketches = scored.groupBy(label).agg(
+    by_label = scored.coalesce(MAX_SKETCHES).groupBy(label)
+    sketches = by_label.agg(
         F.count("*").alias("n"),
         F.percentile_approx("margin", ranks, SKETCH_ACCURACY).alias("quantiles"),
     )

@@ -31,9 +31,17 @@ def _by_position(receivers: DataFrame, donors: DataFrame) -> DataFrame:
 def sample_exactly(frame: DataFrame, size: int, seed: int, key: str = ID) -> DataFrame:
     """A simple random sample of ``size`` rows, or all rows if there are fewer.
 
-    Each task keeps only its ``size`` lowest lottery numbers, so the table is never sorted.
+    The rows with the lowest lottery numbers win. A pass over the keys counts the numbers by
+    order of magnitude, so that only about twice ``size`` rows need to be compared.
     """
-    drawn = frame.withColumn("_lottery", _lottery(key, seed))
+    drawn = frame.withColumn("_lottery", F.shiftrightunsigned(_lottery(key, seed), 1))
+    magnitude = F.floor(F.log2(F.col("_lottery") + 1.0))
+    n_candidates = 0
+    for highest, n in sorted(drawn.groupBy(magnitude).count().collect()):
+        n_candidates += n
+        if n_candidates >= size:
+            drawn = drawn.where(magnitude <= highest)
+            break
     return drawn.orderBy("_lottery", key).limit(size).drop("_lottery")
 
 

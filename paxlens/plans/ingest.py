@@ -39,19 +39,20 @@ def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     to ``other_raw``, and bad lines to ``rejected_lines`` with their file, number and reason.
     A rerun replaces the tables. ``out_dir`` can serve as the data folder of every other job.
     """
-    parsed = checkpoint(
-        parse_lines(lines).withColumns(
-            {
-                "split": F.substring_index("file_name", "_", 1),
-                "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
-            }
-        )
+    parsed = parse_lines(lines).withColumn("split", F.substring_index("file_name", "_", 1))
+    is_rejected = F.col("reason").isNotNull()
+    destination = (
+        F.when(is_rejected, "rejected_lines")
+        .when(F.col("split").isin(*SPLITS), F.concat("split", F.lit("_raw")))
+        .otherwise("other_raw")
     )
-    good = parsed.where("reason IS NULL").select("split", *RAW_TYPES)
-    tables = {f"{split}_raw": good.where(F.col("split") == split).drop("split") for split in SPLITS}
-    tables["other_raw"] = good.where(~F.col("split").isin(*SPLITS))
-    tables["rejected_lines"] = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
-    stored = snapshots.publish_all(tables, out_dir)
+    columns = {
+        **{f"{split}_raw": list(RAW_TYPES) for split in SPLITS},
+        "other_raw": ["split", *RAW_TYPES],
+        "rejected_lines": [*lines.columns, "reason"],
+    }
+    without_good_text = parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    stored = snapshots.publish_routed(without_good_text, destination, columns, out_dir)
     splits = stack({split: stored[f"{split}_raw"] for split in SPLITS}, "split")
     return splits.unionByName(stored["other_raw"])
 

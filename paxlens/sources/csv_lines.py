@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataF
     }
     reason = " ".join(f"WHEN {fails} THEN '{reason}'" for reason, fails in checks.items())
     return (
-        lines.where("line_no > 1")
+        lines.where("line_no != 1")
         .withColumn("fields", F.expr(fields))
         .selectExpr(
             *lines.columns,

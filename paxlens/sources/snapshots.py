@@ -10,9 +10,11 @@ a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxlens.session import concurrently
@@ -22,23 +24,26 @@ COMMIT_FILE = "_commit.json"
 _SNAPSHOT_NAME = re.compile(r"snapshot-(\d+)")
 
 
-def _snapshot_numbers(spark: SparkSession, table: str) -> list[int]:
+def _snapshot_paths(spark: SparkSession, table: str) -> list[str]:
+    """The table's snapshots, committed or not, oldest first, and last the path for the next."""
     matches = map(_SNAPSHOT_NAME.fullmatch, files.list_names(spark, table))
-    return sorted(int(match[1]) for match in matches if match)
+    numbers = sorted(int(match[1]) for match in matches if match)
+    return [f"{table}/snapshot-{number:06d}" for number in (*numbers, max(numbers, default=0) + 1)]
 
 
-def _snapshot_path(table: str, number: int) -> str:
-    return f"{table}/snapshot-{number:06d}"
+def _commit(frame: DataFrame, snapshot: str, append: bool = False, data: str = "") -> DataFrame:
+    """Make a snapshot count. ``data`` leads from it to its files if they lie elsewhere."""
+    spark, schema = frame.sparkSession, frame.schema
+    commit = {"append": append, "data": data, "schema": schema.jsonValue()}
+    files.write_json(spark, f"{snapshot}/{COMMIT_FILE}", commit)
+    return spark.read.schema(schema).parquet(snapshot + data)
 
 
 def publish(frame: DataFrame, table: str, *, append: bool = False) -> DataFrame:
     """Replace ``table`` by ``frame``, or add to it, and return the stored rows of ``frame``."""
-    spark = frame.sparkSession
-    path = _snapshot_path(table, max(_snapshot_numbers(spark, table), default=0) + 1)
-    frame.write.parquet(path)
-    commit = {"append": append, "schema": frame.schema.jsonValue()}
-    files.write_json(spark, f"{path}/{COMMIT_FILE}", commit)
-    return spark.read.schema(frame.schema).parquet(path)
+    snapshot = _snapshot_paths(frame.sparkSession, table)[-1]
+    frame.write.parquet(snapshot)
+    return _commit(frame, snapshot, append)
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -48,25 +53,48 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, stored))
 
 
-def current_paths(spark: SparkSession, table: str) -> list[str]:
-    """The folders that make up ``table`` now, newest first; none if it was never published."""
-    paths = []
-    for number in reversed(_snapshot_numbers(spark, table)):
-        path = _snapshot_path(table, number)
+def publish_routed(
+    frame: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], folder: str
+) -> dict[str, DataFrame]:
+    """Send each row to the table in ``folder`` that ``destination`` names, in a single pass.
+
+    ``columns`` lists each table's columns. No table is replaced until all rows are written.
+    """
+    spark, batch = frame.sparkSession, f"routed/{uuid.uuid4().hex}"
+    frame.withColumn("to", destination).write.partitionBy("to").parquet(f"{folder}/{batch}")
+
+    def publish_share(name: str) -> DataFrame:
+        own, table = frame.select(*columns[name]), f"{folder}/{name}"
+        if not files.exists(spark, f"{folder}/{batch}/to={name}"):
+            return publish(own.where(F.lit(False)), table)
+        return _commit(own, _snapshot_paths(spark, table)[-1], data=f"/../../{batch}/to={name}")
+
+    return dict(zip(columns, concurrently(spark, publish_share, columns)))
+
+
+def _current_commits(spark: SparkSession, table: str) -> dict[str, dict]:
+    """The commits back to the last full one, newest first, by the folders of their files."""
+    commits = {}
+    for snapshot in reversed(_snapshot_paths(spark, table)[:-1]):
         try:
-            commit = files.read_json(spark, f"{path}/{COMMIT_FILE}")
+            commit = files.read_json(spark, f"{snapshot}/{COMMIT_FILE}")
         except FileNotFoundError:
             continue
-        paths.append(path)
+        commits[snapshot + commit["data"]] = commit
         if not commit["append"]:
             break
-    return paths
+    return commits
+
+
+def current_paths(spark: SparkSession, table: str) -> list[str]:
+    """The Parquet folders that make up ``table`` now; none if it was never published."""
+    return list(_current_commits(spark, table))
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of a published table."""
-    paths = current_paths(spark, table)
-    if not paths:
+    commits = _current_commits(spark, table)
+    if not commits:
         raise FileNotFoundError(f"no table has been published at {table}")
-    schema = files.read_json(spark, f"{paths[0]}/{COMMIT_FILE}")["schema"]
-    return spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    newest = next(iter(commits.values()))
+    return spark.read.schema(StructType.fromJson(newest["schema"])).parquet(*commits)
