@@ -43,7 +43,7 @@ OPTIONS = {
     "n_final_features": {"type": int, "help": "features in the last model"},
     "seed": {"type": int, "help": "seed of the random draw"},
     "database": {"help": "database that keeps the views beyond this session"},
-    "strict": {"action": "store_true", "help": "fail on a level that train lacks"},
+    "strict": {"action": "store_true", "help": "fail on odd input instead of reporting it"},
 }
 
 

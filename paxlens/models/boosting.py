@@ -10,6 +10,7 @@ budget and no branch for missing values.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -32,7 +33,7 @@ from paxlens.models.cells import (
 from paxlens.models.ensemble import TreeEnsemble
 from paxlens.models.growth import BoostingParams, GrowingModel
 from paxlens.models.leaves import LeafIndex, PackedTree, sigmoid
-from paxlens.session import Shared, checkpoint
+from paxlens.session import RollingCheckpoint, Shared
 from paxlens.versions import ModelInput
 
 # Passes between two checkpoints of the margins. In between, tasks re-apply the newest trees.
@@ -76,44 +77,47 @@ def fit_boosted_trees(
     """
     rows = [given.rows for given in sets]
     layouts = learn_layouts(rows, [len(given.inputs) for given in sets])
-    cells = checkpoint(count_cells(rows, layouts))
-    sizes = cells.groupBy("part").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
-    class_counts = {part: counts for part, _, *counts in sizes}
-    models = {
-        (part, model): GrowingModel(layout, params, *class_counts.get(part, (0, 0)))
-        for part, layout in enumerate(layouts)
-        for model, params in enumerate(settings)
-    }
-
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_tasks = task_count(sum(n_cells for _, n_cells, *_ in sizes), cores)
-    _boost(pack_blocks(cells, n_tasks, len(settings)), n_tasks, models)
+    with RollingCheckpoint() as state:
+        cells = state.advance(count_cells(rows, layouts))
+        sizes = cells.groupBy("part").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
+        class_counts = {part: counts for part, _, *counts in sizes}
+        models = {
+            (part, model): GrowingModel(layout, params, *class_counts.get(part, (0, 0)))
+            for part, layout in enumerate(layouts)
+            for model, params in enumerate(settings)
+        }
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        n_tasks = task_count(sum(n_cells for _, n_cells, *_ in sizes), cores)
+        first_slots = [layout.first_slot[:, None] for layout in layouts]
+
+        blocks = state.advance(pack_blocks(cells, n_tasks, len(settings)))
+        for n_passes in itertools.count():
+            unfinished = {key: model for key, model in models.items() if model.under_way}
+            if not unfinished:
+                break
+            if n_passes and n_passes % CHECKPOINT_INTERVAL == 0:
+                blocks = state.advance(_with_new_trees(blocks, first_slots, unfinished))
+            _make_pass(blocks, n_tasks, first_slots, unfinished)
     return [
         [TreeEnsemble(given.inputs, models[part, model].trees) for model in range(len(settings))]
         for part, given in enumerate(sets)
     ]
 
 
-def _boost(blocks: DataFrame, n_tasks: int, models: Mapping[ModelKey, GrowingModel]) -> None:
-    """Make passes until all models are complete. A lost executor rereads the last checkpoint."""
-    first_slots = {part: model.layout.first_slot[:, None] for (part, _), model in models.items()}
-    while models:
-        blocks = checkpoint(blocks).persist()
-        try:
-            for _ in range(CHECKPOINT_INTERVAL):
-                probes = {key: _probe(model) for key, model in models.items()}
-                shared = Shared(probes)
-                histograms = _add_up(_partial_histograms(blocks, first_slots, shared), n_tasks)
-                shared.release()
-                for key, model in models.items():
-                    shape = (3, sum(map(sum, probes[key].bundles)), model.layout.size)
-                    model.advance(histograms.get(key, np.zeros(shape)).reshape(shape))
-                models = {key: model for key, model in models.items() if model.under_way}
-                if not models:
-                    return
-        finally:
-            blocks.unpersist()
-        blocks = _with_new_trees(blocks, first_slots, models)
+def _make_pass(
+    blocks: DataFrame,
+    n_tasks: int,
+    first_slots: Sequence[np.ndarray],
+    models: Mapping[ModelKey, GrowingModel],
+) -> None:
+    """Advance all models by one step. Tasks keep no state, so any of them can be rerun."""
+    probes = {key: _probe(model) for key, model in models.items()}
+    shared = Shared(probes)
+    histograms = _add_up(_partial_histograms(blocks, first_slots, shared), n_tasks)
+    shared.release()
+    for key, model in models.items():
+        shape = (3, sum(map(sum, probes[key].bundles)), model.layout.size)
+        model.advance(histograms[key].reshape(shape) if key in histograms else np.zeros(shape))
 
 
 def _probe(model: GrowingModel) -> Probe:
@@ -164,7 +168,7 @@ def _block_histograms(
 
 
 def _partial_histograms(
-    blocks: DataFrame, first_slots: Mapping[int, np.ndarray], probes: Shared[dict[ModelKey, Probe]]
+    blocks: DataFrame, first_slots: Sequence[np.ndarray], probes: Shared[dict[ModelKey, Probe]]
 ) -> DataFrame:
     """One histogram per task and model."""
 
@@ -213,7 +217,7 @@ def _write_histograms(totals: Mapping[ModelKey, np.ndarray]) -> Iterator[pa.Reco
 
 def _with_new_trees(
     blocks: DataFrame,
-    first_slots: Mapping[int, np.ndarray],
+    first_slots: Sequence[np.ndarray],
     models: Mapping[ModelKey, GrowingModel],
 ) -> DataFrame:
     """Move the trees finished since the last checkpoint into the stored margins."""

@@ -143,7 +143,7 @@ def scores_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_round_curve(
     spark: SparkSession, data_dir: str, version: ModelVersion = V3_0
 ) -> DataFrame:
-    """Accuracy and AUC on both splits after each tree, to judge how many trees are needed."""
+    """Accuracy and AUC on both splits after each tree, to show how many trees are needed."""
     model = read_saved_model(spark, data_dir, version)
     cells = labelled_cells(labelled_features(spark, data_dir, version.view), model, ["split"])
     by_stage = elements(model.staged_margins(), "stage", "margin")

@@ -79,17 +79,24 @@ def build_views(spark: SparkSession, data_dir: str, database: str | None = None)
 
 
 def load_typed_view(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V1_1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: ModelVersion = V1_1,
+    strict: bool = False,
 ) -> DataFrame:
     """Store a version's view under the registered types, for consumers that allow no nulls.
 
     Complete rows go to a table named like the view, and rows with a null in an integer column
-    to ``<view>_quarantine``. The result says for each respondent which it was, and why.
+    to ``<view>_quarantine``. The result says for each respondent which it was, and why. With
+    ``strict`` such a row fails the job before anything is stored.
     """
     names = {split: FEATURE_VIEW_NAME.format(split=split, view=version.view) for split in SPLITS}
     tables = {}
     for split, name in names.items():
         typed = enforce_types(read_features(spark, data_dir, split, version.view))
+        if strict and (row := typed.quarantined.first()):
+            raise ValueError(f"{name}: id {row[ID]} has no {', '.join(row.null_columns)}")
         tables[name], tables[f"{name}_quarantine"] = typed
     stored = snapshots.publish_all(tables, output_folder(spark, out_dir, "typed"))
 

@@ -72,6 +72,12 @@ def test_correlations_far_from_zero_and_where_undefined(spark):
         assert (np.nan if r is None else r) == pytest.approx(expected[a][b], nan_ok=True)
 
 
+def test_an_outlier_outside_a_pair_does_not_disturb_it(spark):
+    rows = [(-(10**17), None), *((i % 5, i % 5 + i % 2) for i in range(80))]
+    found = association.pairwise_correlations(spark.createDataFrame(rows, "a long, b long"), "ab")
+    assert_same_rows(found, [("a", "b", 80, np.corrcoef(np.array(rows[1:]).T)[0, 1])])
+
+
 def test_associations_of_twins_constants_and_unique_levels(spark):
     frame = spark.range(60).selectExpr(
         "nullif(id % 3, 0) AS kind",

@@ -97,6 +97,12 @@ def test_typed_view_stores_accepted_and_quarantined_rows(spark, awkward_dir, tmp
     assert 0 < quarantined.count() == 300 - accepted.count()
 
 
+def test_strict_typed_view_fails_before_storing_anything(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="train_features_v1: id .* has no .*gate_location"):
+        features.load_typed_view(spark, awkward_dir, str(tmp_path), strict=True)
+    assert not any(tmp_path.iterdir())
+
+
 def test_each_version_uses_exactly_the_columns_of_its_view():
     assert [len(version.features.columns) for version in VERSIONS.values()] == [21, 21, 15, 8, 7]
     for version in VERSIONS.values():
