@@ -21,12 +21,12 @@ from paxlens.versions import V2_1, ModelVersion
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV files that lie in the data folder, as ``load_lines`` describes."""
+    """Load the data folder's CSV files into raw train and test tables, setting bad lines aside."""
     return load_lines(read_lines(spark, data_dir), output_folder(spark, out_dir, "raw"))
 
 
 def load_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the downloads whose lines are kept in ``survey_lines``, as ``load_lines`` describes."""
+    """Load the CSV lines kept in ``survey_lines`` into raw tables, setting bad lines aside."""
     table = spark.read.parquet(table_path(spark, data_dir, "survey_lines"))
     lines = spread(table.select("file_name", "line_no", "line_text"))
     return load_lines(lines, output_folder(spark, out_dir, "raw"))

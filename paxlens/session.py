@@ -27,10 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Spares each Python task the delays of a TCP handshake.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for each column expression triples the time to build a plan.
+    # Recording a Python call site for each column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
