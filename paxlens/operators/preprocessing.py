@@ -52,6 +52,10 @@ class Moments(NamedTuple):
         if not (self.n and other.n):
             return self if self.n else other
         n = self.n + other.n
+        both_constant = not (self.variance or other.variance)
+        if both_constant and math.isclose(self.mean, other.mean, rel_tol=1e-12):
+            # Rounding noise in the two means must not become a deviation to divide by.
+            return self._replace(n=n)
         share, gap = other.n / n, other.mean - self.mean
         within = self.variance + share * (other.variance - self.variance)
         return Moments(n, self.mean + share * gap, within + share * (1 - share) * gap * gap)

@@ -28,12 +28,12 @@ def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def load_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the CSV lines kept in ``survey_lines`` into raw tables, setting bad lines aside."""
     table = spark.read.parquet(table_path(spark, data_dir, "survey_lines"))
-    lines = spread(table.select("file_name", "line_no", "line_text"))
+    lines = spread(table.where("line_no != 1").select("file_name", "line_no", "line_text"))
     return load_lines(lines, output_folder(spark, out_dir, "raw"))
 
 
 def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Turn CSV lines into the tables ``train_raw`` and ``test_raw``; return all good rows.
+    """Turn CSV records into the tables ``train_raw`` and ``test_raw``; return all good rows.
 
     A file's name up to the first underscore gives its split. Good lines of any other split go
     to ``other_raw``, and bad lines to ``rejected_lines`` with their file, number and reason.

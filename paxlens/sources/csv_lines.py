@@ -7,12 +7,15 @@ a reason. Lines are independent, so a large file is split among tasks like any o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlens.operators.ordering import with_positions
 from paxlens.schema import ID, RAW_TYPES
 
 # Possessive quantifiers never backtrack, so a field of any length takes linear time.
@@ -24,20 +27,33 @@ _PLAIN_FORMATS = {"bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+(?:\.[0-
 
 
 def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every line of a folder's CSV files."""
-    lines = spark.read.text(csv_dir, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    """The lines of a folder's CSV files, except each file's first, read without a shuffle.
+
+    A large file is read in blocks. ``line_no`` counts from 1 in the block that begins at byte
+    ``block_start``, so in a file of one block it is the plain line number.
+    """
+    lines = spark.read.text(csv_dir, pathGlobFilter="*.csv").selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "value AS line_text",
     )
-    numbered = with_positions(lines, ["path"], ["block", "serial"])
-    return numbered.selectExpr("file_name", "position + 1 AS line_no", "line_text")
+    numbered = lines.mapInArrow(_number_lines, f"{lines.schema.toDDL()}, line_no bigint")
+    return numbered.where("block_start > 0 OR line_no > 1").drop("block")
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number a task's lines, which come in file order, within each block."""
+    seen: Counter[int] = Counter()
+    for batch in batches:
+        for block in batch["block"].unique().to_pylist():
+            own = batch.filter(pc.equal(batch["block"], block))
+            yield own.append_column("line_no", pa.array(seen[block] + 1 + np.arange(len(own))))
+            seen[block] += len(own)
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataFrame:
-    """Add the typed columns to each line after the header, and a ``reason`` if it is rejected."""
+    """Add the typed columns to each ``line_text``, and a ``reason`` if it is rejected."""
     quoted_fields = f"""transform(
         regexp_extract_all(concat(line_text, ','), r'({_FIELD}),'),
         field -> if(startswith(field, '"'),
@@ -58,14 +74,10 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataF
         },
     }
     reason = " ".join(f"WHEN {fails} THEN '{reason}'" for reason, fails in checks.items())
-    return (
-        lines.where("line_no != 1")
-        .withColumn("fields", F.expr(fields))
-        .selectExpr(
-            *lines.columns,
-            f"CASE WHEN line_text RLIKE r'{_plain_line(types)}' THEN NULL {reason} END AS reason",
-            *(f"try_cast({texts[name]} AS {kind}) AS {name}" for name, kind in types.items()),
-        )
+    return lines.withColumn("fields", F.expr(fields)).selectExpr(
+        *lines.columns,
+        f"CASE WHEN line_text RLIKE r'{_plain_line(types)}' THEN NULL {reason} END AS reason",
+        *(f"try_cast({texts[name]} AS {kind}) AS {name}" for name, kind in types.items()),
     )
 
 

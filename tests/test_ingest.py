@@ -55,8 +55,14 @@ def test_files_split_among_tasks_lose_only_their_first_line(spark, tmp_path):
     good = ingest.load_csv_files(session, str(downloads), f"{tmp_path}/out")
     expected = [("train", id) for id in range(2, 501) if id % 100] + [("test", 2), ("test", 3)]
     assert_same_rows(good.where("satisfaction = 'satisfied'").select("split", "id"), expected)
-    rejected = snapshots.read(spark, f"{tmp_path}/out/rejected_lines").select("line_no")
-    assert_same_rows(rejected, [(number,) for number in range(100, 501, 100)])
+    rejected = snapshots.read(spark, f"{tmp_path}/out/rejected_lines")
+    text = (downloads / "train_1.csv").read_text()
+    # A later block's first line is the first that begins after the block's start.
+    line_numbers = [
+        line_no + (start and text.count("\n", 0, start) + 1)
+        for start, line_no in rows_of(rejected.select("block_start", "line_no"))
+    ]
+    assert sorted(line_numbers) == [100, 200, 300, 400, 500]
 
 
 def test_feeds_merge_alike_in_any_order_and_a_rerun_writes_nothing(spark, tmp_path):

@@ -76,3 +76,9 @@ def test_merged_moments_equal_those_of_all_values_even_far_from_zero():
     parts = [Moments(len(p), p.mean(), p.var()) for p in np.split(values, [1, 10, 600])]
     merged = reduce(Moments.merge, [Moments(), *parts, Moments()])
     assert merged == pytest.approx((1000, values.mean(), values.var()), rel=1e-6)
+
+
+def test_a_constant_stays_constant_when_its_means_differ_by_rounding():
+    parts = [Moments(n, sum(np.full(n, 10 / 3)) / n, 0.0) for n in (1, 700)]
+    assert parts[0].mean != parts[1].mean
+    assert Moments.merge(*parts).scale == 1.0
