@@ -145,28 +145,39 @@ def _block_histograms(
 ) -> Iterator[tuple[ModelKey, np.ndarray]]:
     """Sum log-loss gradients, hessians and rows by leaf and slot, for each model of the block."""
     slots = block.bins + first_slot
-    slots_by_cell = np.ascontiguousarray(slots.T)
     n, positives = block.counts
-    n_by_slot = np.repeat(n, len(slots))
     for (part, model), probe in probes.items():
         if part != block.part:
             continue
         newest, *joint_leaves = probe.index.sums(slots).T
         p = sigmoid(block.margins[model] + newest + probe.offset)
         p, curvature = np.rint(np.array([p, p * (1 - p)]) / GRADIENT_GRAIN) * GRADIENT_GRAIN
-        weights = [np.repeat(line, len(slots)) for line in (n * p - positives, n * curvature)]
-        n_slots = len(probe.index.masks)
-        per_tree = []
+        statistics = n * p - positives, n * curvature, n
+        n_slots, per_tree = len(probe.index.masks), []
         for leaf, shape in zip(joint_leaves, probe.bundles):
-            entries = (slots_by_cell + n_slots * leaf.astype(np.intp)[:, None]).ravel()
-            size = math.prod(shape) * n_slots
-            joint = np.array([np.bincount(entries, w, size) for w in (*weights, n_by_slot)])
-            for axis, n_leaves in enumerate(shape):
-                view = joint.reshape(3, math.prod(shape[:axis]), n_leaves, -1, n_slots)
-                per_tree.append(view.sum(axis=(1, 3)))
+            starts = n_slots * leaf.astype(int)
+            joint = _scatter(statistics, starts, slots, n_slots * math.prod(shape))
+            for n_leaves in shape:
+                joint = joint.reshape(3, n_leaves, -1, n_slots)
+                per_tree.append(joint.sum(axis=2))
+                joint = joint.sum(axis=1)
         yield (part, model), np.concatenate(per_tree, axis=1)
 
 
+def _scatter(
+    statistics: Sequence[np.ndarray], starts: np.ndarray, slots: np.ndarray, size: int
+) -> np.ndarray:
+    """Add each cell's three statistics to the entry ``start + slot`` for each of its slots."""
+    gradients, hessians, n = statistics
+    # As one complex number, two statistics are added in little more than the time of one.
+    pairs, pair_sums, n_sums = gradients + 1j * hessians, np.zeros(size, complex), np.zeros(size)
+    for line in slots:
+        entries = starts + line
+        np.add.at(pair_sums, entries, pairs)
+        np.add.at(n_sums, entries, n)
+    return np.array([pair_sums.real, pair_sums.imag, n_sums])
+
+
 def _partial_histograms(
     blocks: DataFrame, first_slots: Sequence[np.ndarray], probes: Shared[dict[ModelKey, Probe]]
 ) -> DataFrame:
