@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MAX_SHARED_BYTES = 512 * 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -122,14 +123,17 @@ def concurrently(
 
 
 class Shared(Generic[Item]):
-    """An object of checked size, such as a model, that tasks fetch by broadcast.
+    """A model, or a summary whose size follows from one, that tasks fetch by broadcast.
 
     Captured directly it would be part of the query plan, which Spark hashes over and over.
     Unlike a plain broadcast variable it may hold instances of this package's classes.
     """
 
     def __init__(self, value: Item):
-        self._pickled = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(value))
+        pickled = cloudpickle.dumps(value)
+        if len(pickled) > MAX_SHARED_BYTES:
+            raise ValueError(f"{len(pickled):,} bytes are too many to send to every executor")
+        self._pickled = SparkSession.active().sparkContext.broadcast(pickled)
 
     @cached_property
     def value(self) -> Item:

@@ -29,7 +29,7 @@ _WRITTEN_BY = {
 class ModelStore:
     """One version's parameters, model and metrics, as JSON files in the version's own folder.
 
-    Each file appears all at once, so a stopped job leaves either the earlier file or the new one.
+    Each file appears all at once, so a stopped job never leaves half of one.
     """
 
     def __init__(self, spark: SparkSession, models_dir: str, version: ModelVersion):

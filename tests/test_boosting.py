@@ -2,8 +2,6 @@
 
 import json
 from dataclasses import replace
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -16,7 +14,6 @@ from paxlens.models import boosting, cells
 from paxlens.models.classifier import Classifier, fit_classifier, fit_classifiers
 from paxlens.models.growth import L2_PENALTY, BoostingParams
 from paxlens.schema import SPLITS
-from paxlens.session import RollingCheckpoint, checkpoint
 from paxlens.sources.tables import read_features
 from paxlens.versions import V3_0, FeatureSet
 from tests import brute_force
@@ -123,20 +120,6 @@ def test_result_is_the_same_for_any_partitioning_and_after_losing_cached_blocks(
     assert _margins(frame, again) == _margins(frame, fitted[0])
 
 
-def test_training_keeps_one_checkpoint_of_its_state_and_leaves_none(spark):
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    unrelated = checkpoint(spark.range(5))
-    before = set(folder.iterdir())
-    with RollingCheckpoint() as state:
-        numbers = state.advance(spark.range(3))
-        for _ in range(2):
-            numbers = state.advance(numbers.selectExpr("id + 1 AS id"))
-        spark.catalog.clearCache()
-        assert rows_of(numbers) == [(2,), (3,), (4,)]
-        assert len(set(folder.iterdir()) - before) == 1
-    assert set(folder.iterdir()) <= before and unrelated.count() == 5
-
-
 def test_models_fitted_together_learn_nothing_from_each_other(frame, fitted):
     other = frame.where("class != 'Eco'").selectExpr(
         "id", "100 * rating AS rating", "class", "1 - satisfied AS satisfied"

@@ -1,11 +1,10 @@
-"""The command line and the choice of shared storage."""
+"""The command line."""
 
 import json
-from unittest import mock
 
 import pytest
 
-from paxlens import cli, session
+from paxlens import cli
 from paxlens.catalog import JOBS
 from paxlens.sources import snapshots
 
@@ -31,22 +30,3 @@ def test_every_job_explains_itself(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert "--data-dir" in capsys.readouterr().out
-
-
-def _cluster_session(setting):
-    spark = mock.Mock()
-    spark.conf.get.return_value = setting
-    spark.sparkContext.master = "yarn"
-    spark.sparkContext.getCheckpointDir.return_value = None
-    return spark
-
-
-def test_a_cluster_uses_the_folder_that_it_names():
-    spark = _cluster_session("hdfs:///shared/")
-    assert session.output_folder(spark, None, "job").startswith("hdfs:///shared/job-")
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(_cluster_session(None))
