@@ -202,7 +202,10 @@ def _add_up(partials: DataFrame, n_tasks: int) -> dict[ModelKey, np.ndarray]:
 
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
-        partials = partials.repartition(n_tasks).mapInArrow(merge, HISTOGRAM_SCHEMA)
+        # Routed by origin and not by content, so a rerun task sends each one to the same place.
+        by_origin = partials.withColumn("origin", F.expr(f"spark_partition_id() div {FAN_IN}"))
+        gathered = by_origin.repartition(n_tasks, "part", "model", "origin").drop("origin")
+        partials = gathered.mapInArrow(merge, HISTOGRAM_SCHEMA)
     return _sum_by_model(_read_histograms(partials.toArrow().to_batches()))
 
 

@@ -33,7 +33,8 @@ NODE = np.dtype(
         ("leaf_value", np.float64),
     ]
 )
-_SPLIT_FIELDS = ("threshold", "null_left", "left_node", "right_node")
+_SIDES = ("left_node", "right_node")
+_SPLIT_FIELDS = ("threshold", "null_left", *_SIDES)
 
 
 class Tree(NamedTuple):
@@ -43,8 +44,8 @@ class Tree(NamedTuple):
     nodes: np.ndarray
 
 
-class Leaves(NamedTuple):
-    """A tree's leaves: the slots that each admits, as a leaves-by-slots matrix, and its value."""
+class Terms(NamedTuple):
+    """Summands of a margin. A row gets a term's value if its box admits all of the row's slots."""
 
     boxes: np.ndarray
     values: np.ndarray
@@ -104,40 +105,68 @@ class TreeEnsemble:
         return sorted({tree.tree_no for tree in self.trees})
 
     @cached_property
-    def layout(self) -> SlotLayout:
+    def _roots(self) -> np.ndarray:
+        return np.cumsum([0, *(len(tree.nodes) for tree in self.trees[:-1])])
+
+    @cached_property
+    def _nodes(self) -> np.ndarray:
+        """The nodes of all trees in one array, with the children numbered accordingly."""
         nodes = np.concatenate([tree.nodes for tree in self.trees])
-        return SlotLayout([nodes["threshold"][nodes["input"] == i] for i in range(len(self.names))])
+        for side in _SIDES:
+            nodes[side] += np.repeat(self._roots, [len(tree.nodes) for tree in self.trees])
+        return nodes
+
+    @cached_property
+    def layout(self) -> SlotLayout:
+        inputs, thresholds = self._nodes["input"], self._nodes["threshold"]
+        return SlotLayout([thresholds[inputs == i] for i in range(len(self.inputs))])
 
     @property
     def n_cells(self) -> int:
         """How many kinds of row the trees could tell apart at most."""
         return math.prod(len(edges) + 1 for edges in self.layout.edges)
 
-    @cached_property
-    def leaves(self) -> list[Leaves]:
-        """Each tree's leaves, found by walking all trees down together, a level at a time."""
-        nodes = np.concatenate([tree.nodes for tree in self.trees])
-        sizes = [len(tree.nodes) for tree in self.trees]
-        roots = np.cumsum([0, *sizes[:-1]])
-        root_of = np.repeat(roots, sizes)
-        is_leaf = nodes["input"] == LEAF
+    def _walk(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's box, and whether its root leads to it; all trees go down level by level."""
+        nodes, level = self._nodes, self._roots
         boxes = np.ones((len(nodes), self.layout.size), bool)
         reached = np.zeros(len(nodes), bool)
-        level = roots
         while len(level):
             if reached[level].any():
                 raise ValueError("a tree reaches the same node twice")
             reached[level] = True
-            parents = level[~is_leaf[level]]
+            parents = level[nodes["input"][level] != LEAF]
             splits = nodes[parents]
-            children = [root_of[parents] + splits[side] for side in ("left_node", "right_node")]
-            sides = self.layout.sides(splits["input"], splits["threshold"], splits["null_left"])
-            for child, side in zip(children, sides):
-                boxes[child] = boxes[parents] & side
-            level = np.concatenate(children)
-        leaves = np.flatnonzero(is_leaf & reached)
-        by_tree = np.split(leaves, np.searchsorted(leaves, roots[1:]))
-        return [Leaves(boxes[own], nodes["leaf_value"][own]) for own in by_tree]
+            admitted = self.layout.sides(splits["input"], splits["threshold"], splits["null_left"])
+            for side, slots in zip(_SIDES, admitted):
+                boxes[splits[side]] = boxes[parents] & slots
+            level = np.concatenate([splits[side] for side in _SIDES])
+        return boxes, reached
+
+    @cached_property
+    def leaves(self) -> list[Terms]:
+        """Each tree's leaves. A row lies in exactly one of them."""
+        boxes, reached = self._walk()
+        leaves = np.flatnonzero(reached & (self._nodes["input"] == LEAF))
+        by_tree = np.split(leaves, np.searchsorted(leaves, self._roots[1:]))
+        return [Terms(boxes[own], self._nodes["leaf_value"][own]) for own in by_tree]
+
+    def right_turns(self) -> Terms:
+        """The same model, up to a constant, in fewer conditions than its leaves have.
+
+        A row starts with the value that going always left would give it. Each right branch that
+        it takes changes that outlook by a fixed amount.
+        """
+        boxes, reached = self._walk()
+        splits = self._nodes[reached & (self._nodes["input"] != LEAF)]
+
+        def outlook(side: str) -> np.ndarray:
+            ends = self._nodes[splits[side]]
+            while (going_on := ends["input"] != LEAF).any():
+                ends[going_on] = self._nodes[ends["left_node"][going_on]]
+            return ends["leaf_value"]
+
+        return Terms(boxes[splits["right_node"]], outlook("right_node") - outlook("left_node"))
 
     @cached_property
     def index(self) -> LeafIndex:
