@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.schema import FEED_TYPES, ID, RAW_TYPES
+from paxlens.session import checkpoint
 
 # Of two responses the later submission wins, null being the earliest, then the later delivery.
 REVISION = ("submitted_at", "delivery_id")
+# The ids of up to this many changes are broadcast, some 200 MB as a hash table.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def _revision() -> Column:
@@ -43,7 +46,7 @@ def pending_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
     """
     stored = table.select(ID, _revision().alias("stored"), F.col("origin").alias("was"))
     origin = F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted")
-    return (
+    return checkpoint(
         latest_per_id(feed)
         .join(stored, ID, "left")
         .where(F.col("was").isNull() | (_revision() > F.col("stored")))
@@ -53,5 +56,8 @@ def pending_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace or insert whole rows. With few changes Spark leaves ``table`` unshuffled."""
-    return table.join(changes.select(ID), ID, "left_anti").unionByName(changes)
+    """Replace or insert whole rows. ``table`` is shuffled only if the changes are many."""
+    ids = changes.select(ID)
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return table.join(ids, ID, "left_anti").unionByName(changes)

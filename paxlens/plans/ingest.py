@@ -11,7 +11,7 @@ from paxlens.functions.frames import stack
 from paxlens.operators.corrections import apply_changes, as_merged_table, pending_changes
 from paxlens.operators.preprocessing import Moments, Scaler
 from paxlens.schema import ID, RAW_TYPES, SPLITS, TRAIN
-from paxlens.session import checkpoint, output_folder, small_frame, spread
+from paxlens.session import output_folder, small_frame, spread
 from paxlens.sources import files, snapshots
 from paxlens.sources.csv_lines import parse_lines, read_lines
 from paxlens.sources.tables import read_features, read_feed, read_raw, table_path
@@ -74,7 +74,7 @@ def upsert_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
         table = snapshots.read(spark, location)
     else:
         table = as_merged_table(read_raw(spark, data_dir, TRAIN))
-    changes = checkpoint(pending_changes(table, feed))
+    changes = pending_changes(table, feed)
     if not (is_stored and changes.isEmpty()):
         table = snapshots.publish(apply_changes(table, changes), location)
     return table.select(*RAW_TYPES, "origin")

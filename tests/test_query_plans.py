@@ -5,9 +5,9 @@ import re
 import pytest
 
 from paxlens.catalog import JOBS
-from paxlens.operators.corrections import latest_per_id
-from paxlens.sources.tables import read_feed
-from tests.support import plan_of
+from paxlens.operators import corrections
+from paxlens.sources.tables import read_feed, read_raw
+from tests.support import assert_matches_statement, plan_of
 
 
 @pytest.mark.parametrize(
@@ -39,10 +39,22 @@ def test_rows_pass_through_the_model_once(spark, sample_dir, name):
 
 
 def test_a_hot_id_is_reduced_before_the_shuffle(spark, sample_dir):
-    plan = plan_of(latest_per_id(read_feed(spark, sample_dir)))
+    plan = plan_of(corrections.latest_per_id(read_feed(spark, sample_dir)))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_changed_ids_are_broadcast_only_if_few(spark, sample_dir, monkeypatch, limit, join):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_IDS", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = corrections.as_merged_table(read_raw(session, sample_dir, "train"))
+    changes = corrections.pending_changes(table, read_feed(session, sample_dir))
+    merged = corrections.apply_changes(table, changes).drop(*corrections.REVISION)
+    assert join in plan_of(merged)
+    assert_matches_statement(merged, "upsert_responses", sample_dir)
+
+
 def test_sampling_does_not_sort_the_table(spark, sample_dir):
     plan = plan_of(JOBS["sample_respondents"](spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
