@@ -62,3 +62,9 @@ def write_json(spark: SparkSession, path: str, content: Any, indent: int | None
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())
     context.rename(draft, target, options)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the caller itself made during this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
