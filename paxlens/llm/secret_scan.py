@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.llm.skew import with_group_values
-from paxlens.llm.text import document_key, keyed_rows, let, whole_text, with_new_text
+from paxlens.llm.text import document_key, keyed_rows, let, spliced, whole_text, with_new_text
 from paxlens.session import checkpoint
 
 
@@ -47,7 +47,7 @@ RULES = (*BASE_RULES, OPAQUE_RULE)
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxx"
 MIN_DISTINCT_CHARACTERS = 5
 LIVE, COPIED, UNLIKELY = "live", "copied", "unlikely"
-MASKS = {LIVE: "[CREDENTIAL]", COPIED: "[EXAMPLE]", UNLIKELY: "[EXAMPLE]"}
+LIVE_MASK, EXAMPLE_MASK = "[CREDENTIAL]", "[EXAMPLE]"
 
 
 def find_secrets(
@@ -77,9 +77,12 @@ def redact_secrets(
     """
     findings = _findings(docs, owner, repository, max_owners)
     joined = keyed_rows(docs).join(findings, "document", "left")
-    text = F.col("row.text")
-    masked = F.when(F.col("findings").isNull(), text).otherwise(_masked(text, F.col("findings")))
-    return with_new_text(joined, masked)
+
+    def masked(finding: Column) -> Column:
+        mask = F.when(finding["verdict"] == LIVE, LIVE_MASK).otherwise(EXAMPLE_MASK)
+        return finding.withField("replacement", mask)
+
+    return with_new_text(joined, spliced(F.col("row.text"), F.transform("findings", masked)))
 
 
 def _matches(text: Column, rule: Rule) -> Column:
@@ -116,9 +119,7 @@ def _looks_live(value: Column, rule: Rule) -> Column:
 
 def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     """One row per match that is long enough, with its place, its holder and its value's hash."""
-    holder = F.struct(
-        *(F.xxhash64(docs[name]).alias(role) for role, name in (("owner", owner), ("repo", repository)))
-    )
+    holder = F.struct(F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"))
     found = F.concat(*(_matches(whole_text(), rule) for rule in RULES))
     matches = docs.select(document_key(), holder.alias("holder"), F.posexplode(found))
     once = matches.select("document", "holder", "pos", "col.*").repartition("document").distinct()
@@ -156,25 +157,3 @@ def _findings(docs: DataFrame, owner: str, repository: str, max_owners: int) ->
     in_order = F.transform(F.sort_array(F.collect_set(finding)), lambda f: f.dropFields("rule"))
     reported = judged.where(_is_base() | adds_something)
     return reported.groupBy("document").agg(in_order.alias("findings"))
-
-
-def _masked(text: Column, findings: Column) -> Column:
-    """Replace the findings in linear time: in UTF-32 any code point can be reached at once."""
-
-    def rebuild(wide: Column, ends: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # The byte-order mark keeps the decoder from taking one in the text for its own.
-            piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
-
-        def up_to_mask(finding: Column, number: Column) -> Column:
-            mask = F.create_map(*(F.lit(x) for pair in MASKS.items() for x in pair))
-            kept = between(ends[number], finding["start"])
-            return F.when(finding["start"] >= ends[number], F.concat(kept, mask[finding["verdict"]]))
-
-        tail = between(F.element_at(ends, -1), F.length(text))
-        return F.concat(F.array_join(F.transform(findings, up_to_mask), ""), tail)
-
-    # With the ends sorted on their own, text is free just between an end and the next start.
-    sorted_ends = F.array_prepend(F.sort_array(findings["end"]), F.lit(0).cast("bigint"))
-    return let(F.encode(text, "UTF-32"), lambda w: let(sorted_ends, lambda ends: rebuild(w, ends)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from typing import Generic, TypeVar
@@ -53,6 +54,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spliced(text: Column, spans: Column) -> Column:
+    """Put each span's ``replacement`` in the place of the code points ``start`` to ``end``.
+
+    Spans come in order of their starts, or as null if there are none. Overlapping spans share the
+    replacement of the first. The work is linear, as any place in UTF-32 can be reached at once.
+    """
+
+    def rebuild(wide: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The byte-order mark keeps the decoder from taking one in the text for its own.
+            piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to_end(span: Column, number: Column) -> Column:
+            kept = between(ends[number], span["start"])
+            return F.when(span["start"] >= ends[number], F.concat(kept, span["replacement"]))
+
+        tail = between(F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), tail)
+
+    # With the ends sorted on their own, text is free just between an end and the next start.
+    sorted_ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint"))
+    in_utf32 = F.encode(F.make_valid_utf8(text), "UTF-32")
+    rebuilt = let(in_utf32, lambda wide: let(sorted_ends, lambda ends: rebuild(wide, ends)))
+    return F.when(spans.isNull(), text).otherwise(rebuilt)
+
+
 def values_of(column: pa.Array) -> Iterator:
     """An Arrow column's values one by one, without a second copy of a batch of long texts."""
     return (value.as_py() for value in column)
