@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -161,14 +161,15 @@ def _record(sequence_id: int, pieces: list[Piece]) -> dict:
     }
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that lie in its place."""
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the ``ids`` in its place and their CRC-32."""
 
-    def with_checksum(piece):
+    def with_ids(piece: Column) -> Column:
         first, size = (piece[name] * TOKEN.itemsize for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substr("token_ids", first + 1, size)))
+        return piece.withField("ids", F.substr("token_ids", first + 1, size))
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )

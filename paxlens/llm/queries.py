@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlens.llm import mixing, packing, secret_scan, simhash
+from paxlens.llm import embeddings, mixing, packing, pii, secret_scan, simhash, substrings, toxicity
+from paxlens.llm.string_kernel import KernelMachine
 from paxlens.sources.tables import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_RATIO = 1.5
 MAX_COPIES = 2
+# Spark hides settings with "secret" in their names from its logs.
+SURROGATE_KEY_SETTING = "spark.paxlens.surrogate.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 words that an earlier document has."""
+    result = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return result.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and list where each piece lies."""
-    return packing.piece_manifest(packing.pack_documents(read_table(spark, data_dir, "documents")))
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    return packing.pieces_of(sequences).drop("ids")
 
 
 def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
@@ -32,11 +49,38 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_mixture(read_table(spark, data_dir, "documents")).report()
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> KernelMachine:
+    """Train on the labelled documents, except for a fixed quarter that is held out for testing."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels.where(~_is_held_out())))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles and its group within 3 differing bits."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts with surrogates for their personal data, under the key in the session's settings."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        logging.getLogger(__name__).warning(
+            "%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING
+        )
+    return pii.pseudonymize(read_table(spark, data_dir, "documents"), key.encode())
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by kind and by verdict, and their spans."""
 
