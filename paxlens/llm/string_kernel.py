@@ -129,5 +129,5 @@ def _widest_margin(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
         goal = np.linalg.solve(weighted @ signed[inside] + np.eye(len(plane)), weighted.sum(axis=1))
         better = min((plane + (goal - plane) / 2**n for n in range(6)), key=loss)
         if loss(better) > (1 - 1e-6) * loss(plane):
-            return plane
+            return better
         plane = better
