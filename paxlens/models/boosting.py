@@ -1,17 +1,19 @@
-"""Gradient boosting as a sequence of Spark aggregations, for many models at a time.
+"""Gradient boosting over a table of cells, for many models at a time.
 
-The rows stay on the executors. In each pass every task sums gradients by leaf and slot over
-its own blocks, and Spark adds these histograms up. All folds and parameter sets of a search
-ride on the same passes, so a search costs as many passes as its largest model has trees.
+Cells stay on the executors. In each pass every task sums gradients by node and slot over its own
+blocks, and Spark adds these histograms up. All folds and parameter sets of a search ride on the
+same passes. Only if the rows have collapsed into a table small enough to broadcast are the models
+dealt out to the tasks instead, which saves the passes and gives the same trees bit for bit.
 
-MLlib's ``GBTClassifier`` would take a pass per model, tree and level. It also has no leaf
-budget and no branch for missing values.
+MLlib's ``GBTClassifier`` would take its passes model by model. It also has no leaf budget and no
+branch for missing values.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,231 +22,228 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.models.cells import (
-    BLOCK_SCHEMA,
-    FAN_IN,
-    Block,
-    count_cells,
-    learn_layouts,
-    pack_blocks,
-    read_blocks,
-    task_count,
-)
-from paxlens.models.ensemble import TreeEnsemble
+from paxlens.models.cells import Block, Cells, CellTable, TrainingSet
+from paxlens.models.ensemble import NODE, Tree
 from paxlens.models.growth import BoostingParams, GrowingModel
-from paxlens.models.leaves import LeafIndex, PackedTree, sigmoid
-from paxlens.session import RollingCheckpoint, Shared
-from paxlens.versions import ModelInput
+from paxlens.session import Shared
+from paxlens.sources.scratch import Scratch
 
-# Passes between two checkpoints of the margins. In between, tasks re-apply the newest trees.
+# Cells are broadcast up to this size.
+MAX_BROADCAST_BYTES = 32 * 2**20
+# Passes between two saves of the margins. In between, tasks re-apply the newest trees.
 CHECKPOINT_INTERVAL = 20
-# Small trees are measured together, by their joint leaf, up to this many combinations.
-MAX_JOINT_LEAVES = 64
-# Gradients are multiples of this, so their sums are exact whatever the partitioning.
-GRADIENT_GRAIN = 2.0**-16
+# How many partial histograms of a model are added up in any one place.
+FAN_IN = 32
+STORED_BLOCK_BYTES = 2**20
+BLOCKS_AT_ONCE = 32
 
-HISTOGRAM_SCHEMA = "part int, model int, histogram binary"
-
-ModelKey = tuple[int, int]
-
-
-class TrainingSet(NamedTuple):
-    """Rows with a ``vector`` of the given inputs and a 0/1 ``label``."""
-
-    rows: DataFrame
-    inputs: Sequence[ModelInput]
+BLOCK_SCHEMA = "bins binary, counts binary, margins binary"
+HISTOGRAM_SCHEMA = "model bigint, histogram binary"
 
 
 class Probe(NamedTuple):
     """What a task needs to know about one model in one pass.
 
-    The index's first sum brings the stored margin up to date. Each further sum numbers a row's
-    joint leaf in a bundle of trees under way, whose leaf counts are in ``bundles``.
+    ``unsaved`` are the nodes of finished trees that the stored margins do not include yet.
     """
 
-    offset: float
-    index: LeafIndex
-    bundles: list[list[int]]
+    set_number: int
+    grain: float
+    unsaved: list[np.ndarray]
+    nodes: np.ndarray
+    wanted: np.ndarray
 
 
 def fit_boosted_trees(
-    sets: Sequence[TrainingSet], settings: Sequence[BoostingParams]
-) -> list[list[TreeEnsemble]]:
+    cells: CellTable, sets: Sequence[TrainingSet], settings: Sequence[BoostingParams]
+) -> list[list[list[Tree]]]:
     """Fit every parameter set on every training set; the result is indexed in that nesting.
 
-    ``result[i][j]`` has seen only ``sets[i]``. Training draws no random numbers, so equal rows
-    give equal trees however they are ordered or partitioned.
+    Training draws no random numbers, so equal rows give equal trees however they are ordered or
+    partitioned.
     """
-    rows = [given.rows for given in sets]
-    layouts = learn_layouts(rows, [len(given.inputs) for given in sets])
-    with RollingCheckpoint() as state:
-        cells = state.advance(count_cells(rows, layouts))
-        sizes = cells.groupBy("part").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
-        class_counts = {part: counts for part, _, *counts in sizes}
-        models = {
-            (part, model): GrowingModel(layout, params, *class_counts.get(part, (0, 0)))
-            for part, layout in enumerate(layouts)
-            for model, params in enumerate(settings)
+    sizes = cells.frame.groupBy("group").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
+
+    def start(own: TrainingSet, params: BoostingParams) -> GrowingModel:
+        counts = (sum(size[i] for size in sizes if size.group in own.groups) for i in (2, 3))
+        return GrowingModel(own.layout, params, *counts)
+
+    models = list(itertools.starmap(start, itertools.product(sets, settings)))
+    if sum(size[1] for size in sizes) * _cell_bytes(cells, 0) <= MAX_BROADCAST_BYTES:
+        trees = _grow_apart(cells, sets, models)
+    else:
+        trees = _grow_in_passes(cells, sets, models)
+    return [trees[first : first + len(settings)] for first in range(0, len(trees), len(settings))]
+
+
+def _cell_bytes(cells: CellTable, n_models: int) -> int:
+    return cells.width * cells.kind.itemsize + 8 * (3 + n_models)
+
+
+def _grow_in_passes(
+    cells: CellTable, sets: Sequence[TrainingSet], models: Sequence[GrowingModel]
+) -> list[list[Tree]]:
+    """Advance all models by a level per pass. Tasks keep no state, so any of them can be rerun."""
+    views, unsaved = Shared((sets, cells.kind)), [[] for _ in models]
+
+    def probes() -> dict[int, Probe]:
+        return {
+            n: Probe(n * len(sets) // len(models), m.grain, unsaved[n], m.tree.nodes, m.tree.wanted)
+            for n, m in enumerate(models)
+            if m.tree
         }
-        cores = cells.sparkSession.sparkContext.defaultParallelism
-        n_tasks = task_count(sum(n_cells for _, n_cells, *_ in sizes), cores)
-        first_slots = [layout.first_slot[:, None] for layout in layouts]
-
-        blocks = state.advance(pack_blocks(cells, n_tasks, len(settings)))
-        for n_passes in itertools.count():
-            unfinished = {key: model for key, model in models.items() if model.under_way}
-            if not unfinished:
-                break
-            if n_passes and n_passes % CHECKPOINT_INTERVAL == 0:
-                blocks = state.advance(_with_new_trees(blocks, first_slots, unfinished))
-            _make_pass(blocks, n_tasks, first_slots, unfinished)
-    return [
-        [TreeEnsemble(given.inputs, models[part, model].trees) for model in range(len(settings))]
-        for part, given in enumerate(sets)
-    ]
-
-
-def _make_pass(
-    blocks: DataFrame,
-    n_tasks: int,
-    first_slots: Sequence[np.ndarray],
-    models: Mapping[ModelKey, GrowingModel],
-) -> None:
-    """Advance all models by one step. Tasks keep no state, so any of them can be rerun."""
-    probes = {key: _probe(model) for key, model in models.items()}
-    shared = Shared(probes)
-    histograms = _add_up(_partial_histograms(blocks, first_slots, shared), n_tasks)
-    shared.release()
-    for key, model in models.items():
-        shape = (3, sum(map(sum, probes[key].bundles)), model.layout.size)
-        model.advance(histograms[key].reshape(shape) if key in histograms else np.zeros(shape))
-
-
-def _probe(model: GrowingModel) -> Probe:
-    """Describe the trees to measure as trees whose leaf values add up to a joint leaf number."""
-    bundles: list[list] = []
-    for tree in reversed(model.to_measure):
-        joint = math.prod(other.n_leaves for other in bundles[0]) if bundles else math.inf
-        if joint * tree.n_leaves > MAX_JOINT_LEAVES:
-            bundles.insert(0, [])
-        bundles[0].insert(0, tree)
-
-    shapes = [[tree.n_leaves for tree in bundle] for bundle in bundles]
-    numbering = [
-        [
-            PackedTree.of(tree.boxes, np.arange(tree.n_leaves) * math.prod(shape[axis + 1 :]))
-            for axis, tree in enumerate(bundle)
-        ]
-        for bundle, shape in zip(bundles, shapes)
-    ]
-    return Probe(model.offset, LeafIndex([model.unsaved, *numbering]), shapes)
-
-
-def _block_histograms(
-    block: Block, first_slot: np.ndarray, probes: Mapping[ModelKey, Probe]
-) -> Iterator[tuple[ModelKey, np.ndarray]]:
-    """Sum log-loss gradients, hessians and rows by leaf and slot, for each model of the block."""
-    slots = block.bins + first_slot
-    n, positives = block.counts
-    for (part, model), probe in probes.items():
-        if part != block.part:
-            continue
-        newest, *joint_leaves = probe.index.sums(slots).T
-        p = sigmoid(block.margins[model] + newest + probe.offset)
-        p, curvature = np.rint(np.array([p, p * (1 - p)]) / GRADIENT_GRAIN) * GRADIENT_GRAIN
-        statistics = n * p - positives, n * curvature, n
-        n_slots, per_tree = len(probe.index.masks), []
-        for leaf, shape in zip(joint_leaves, probe.bundles):
-            starts = n_slots * leaf.astype(int)
-            joint = _scatter(statistics, starts, slots, n_slots * math.prod(shape))
-            for n_leaves in shape:
-                joint = joint.reshape(3, n_leaves, -1, n_slots)
-                per_tree.append(joint.sum(axis=2))
-                joint = joint.sum(axis=1)
-        yield (part, model), np.concatenate(per_tree, axis=1)
-
-
-def _scatter(
-    statistics: Sequence[np.ndarray], starts: np.ndarray, slots: np.ndarray, size: int
-) -> np.ndarray:
-    """Add each cell's three statistics to the entry ``start + slot`` for each of its slots."""
-    gradients, hessians, n = statistics
-    # As one complex number, two statistics are added in little more than the time of one.
-    pairs, pair_sums, n_sums = gradients + 1j * hessians, np.zeros(size, complex), np.zeros(size)
-    for line in slots:
-        entries = starts + line
-        np.add.at(pair_sums, entries, pairs)
-        np.add.at(n_sums, entries, n)
-    return np.array([pair_sums.real, pair_sums.imag, n_sums])
-
-
-def _partial_histograms(
-    blocks: DataFrame, first_slots: Sequence[np.ndarray], probes: Shared[dict[ModelKey, Probe]]
-) -> DataFrame:
-    """One histogram per task and model."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = (
-            entry
-            for block in read_blocks(batches)
-            for entry in _block_histograms(block, first_slots[block.part], probes.value)
-        )
-        return _write_histograms(_sum_by_model(histograms))
+    with Scratch(cells.frame.sparkSession) as scratch:
+        blocks = scratch.advance(_pack_blocks(cells, [model.prior for model in models])).persist()
+        n_tasks = blocks.rdd.getNumPartitions()
+        for n_passes, unfinished in enumerate(iter(probes, {}), 1):
+            shared = Shared(unfinished)
+            histograms = _add_up(_partial_histograms(blocks, views, shared), n_tasks, len(models))
+            if n_passes % CHECKPOINT_INTERVAL == 0:
+                updated = scratch.advance(_with_new_trees(blocks, views, shared))
+                blocks.unpersist()
+                blocks, unsaved = updated.persist(), [[] for _ in models]
+            shared.release()
+            for number, probe in unfinished.items():
+                tree = models[number].advance(histograms[number].reshape(3, len(probe.wanted), -1))
+                if tree is not models[number].tree:
+                    unsaved[number].append(tree.nodes)
+        blocks.unpersist()
+    return [model.trees for model in models]
 
-    return blocks.mapInArrow(measure, HISTOGRAM_SCHEMA)
 
+def _stored(block: Block, margins: np.ndarray) -> pa.RecordBatch:
+    """Some thousand cells as one row, so that a pass decodes little."""
+    return pa.record_batch([[a.tobytes()] for a in (*block, margins)], [*block._fields, "margins"])
 
-def _add_up(partials: DataFrame, n_tasks: int) -> dict[ModelKey, np.ndarray]:
-    """Merge the tasks' histograms in stages, so that no step grows with the number of tasks."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_histograms(_sum_by_model(_read_histograms(batches)))
+def _pack_blocks(cells: CellTable, priors: Sequence[float]) -> DataFrame:
+    _, width, kind = cells
+    n_cells = math.ceil(STORED_BLOCK_BYTES / _cell_bytes(cells, len(priors)))
 
-    while n_tasks > FAN_IN:
-        n_tasks = math.ceil(n_tasks / FAN_IN)
-        # Routed by origin and not by content, so a rerun task sends each one to the same place.
-        by_origin = partials.withColumn("origin", F.expr(f"spark_partition_id() div {FAN_IN}"))
-        gathered = by_origin.repartition(n_tasks, "part", "model", "origin").drop("origin")
-        partials = gathered.mapInArrow(merge, HISTOGRAM_SCHEMA)
-    return _sum_by_model(_read_histograms(partials.toArrow().to_batches()))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(first, n_cells) for first in range(0, len(batch), n_cells)):
+                yield _stored(Block.of(some, width, kind), np.repeat(priors, len(some)))
 
+    return cells.frame.mapInArrow(pack, BLOCK_SCHEMA)
 
-def _sum_by_model(histograms: Iterable[tuple[ModelKey, np.ndarray]]) -> dict[ModelKey, np.ndarray]:
-    totals: dict[ModelKey, np.ndarray] = {}
-    for key, histogram in histograms:
-        totals[key] = totals[key] + histogram if key in totals else histogram
-    return totals
 
+def _read_blocks(
+    batches: Iterable[pa.RecordBatch], kind: np.dtype, at_once: int
+) -> Iterator[tuple[Block, np.ndarray]]:
+    """Several stored blocks at a time, joined, with a line of margins per model."""
+
+    def arrays(*fields: pa.Scalar) -> list[np.ndarray]:
+        flat = [np.frombuffer(f.as_py(), own) for f, own in zip(fields, (kind, float, float))]
+        return [array.reshape(-1, len(flat[1]) // 3) for array in flat]
+
+    blocks = (arrays(*row) for batch in batches for row in zip(*batch.columns))
+    while some := list(itertools.islice(blocks, at_once)):
+        bins, counts, margins = map(np.hstack, zip(*some))
+        yield Block(bins, counts), margins
 
-def _read_histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[ModelKey, np.ndarray]]:
-    for batch in batches:
-        for part, model, histogram in zip(*batch.columns):
-            yield (part.as_py(), model.as_py()), np.frombuffer(histogram.as_buffer())
 
+def _reached(cells: Cells, nodes: np.ndarray) -> np.ndarray:
+    at = np.zeros(len(cells.n), np.intp)
+    while (nodes["child"].take(at) != at).any():
+        at = cells.descend(nodes, at)
+    return at
 
-def _write_histograms(totals: Mapping[ModelKey, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if totals:
-        parts, models = (pa.array(numbers, pa.int32()) for numbers in zip(*totals))
-        histograms = [histogram.tobytes() for histogram in totals.values()]
-        yield pa.record_batch({"part": parts, "model": models, "histogram": histograms})
 
+def _current_margins(
+    block: Block, stored: np.ndarray, sets: Sequence[TrainingSet], probes: Mapping[int, Probe]
+) -> Iterator[tuple[int, np.ndarray, Cells, np.ndarray]]:
+    """Per model: its number, its cells' places in the block, those cells and their margins."""
+    for set_number, numbers in itertools.groupby(probes, lambda n: probes[n].set_number):
+        own, cells = sets[set_number].view(block)
+        for number in numbers:
+            steps = (nodes["value"][_reached(cells, nodes)] for nodes in probes[number].unsaved)
+            yield number, own, cells, sum(steps, stored[number, own])
 
-def _with_new_trees(
-    blocks: DataFrame,
-    first_slots: Sequence[np.ndarray],
-    models: Mapping[ModelKey, GrowingModel],
-) -> DataFrame:
-    """Move the trees finished since the last checkpoint into the stored margins."""
-    indexes = {key: LeafIndex([model.unsaved]) for key, model in models.items() if model.unsaved}
-    for model in models.values():
-        model.unsaved.clear()
+
+def _partial_histograms(blocks: DataFrame, views: Shared, probes: Shared) -> DataFrame:
+    """One histogram per task and model."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (sets, kind), totals = views.value, Counter()
+        for block, stored in _read_blocks(batches, kind, BLOCKS_AT_ONCE):
+            for number, _, cells, margins in _current_margins(block, stored, sets, probes.value):
+                probe = probes.value[number]
+                gradients, at = cells.gradients(margins, probe.grain), _reached(cells, probe.nodes)
+                n_slots = sets[probe.set_number].layout.size
+                totals[number] += cells.histogram(gradients, at, probe.wanted, n_slots)
+        return _write_histograms(totals)
+
+    return blocks.mapInArrow(measure, HISTOGRAM_SCHEMA)
+
+
+def _with_new_trees(blocks: DataFrame, views: Shared, probes: Shared) -> DataFrame:
+    """Move the trees finished since the last save into the stored margins."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            slots, margins = block.bins + first_slots[block.part], block.margins.copy()
-            for (part, number), index in indexes.items():
-                if part == block.part:
-                    margins[number] += index.sums(slots)[:, 0]
-            yield block._replace(margins=margins).to_batch()
+        sets, kind = views.value
+        for block, stored in _read_blocks(batches, kind, 1):
+            for number, own, _, margins in _current_margins(block, stored, sets, probes.value):
+                stored[number, own] = margins
+            yield _stored(block, stored)
 
     return blocks.mapInArrow(apply, BLOCK_SCHEMA)
+
+
+def _add_up(partials: DataFrame, n_tasks: int, n_models: int) -> Mapping[int, np.ndarray]:
+    """Merge the tasks' histograms in stages on the executors, down to one for each model."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_histograms(_sum_histograms(batches))
+
+    per_model = n_tasks
+    while per_model > 1:
+        per_model = math.ceil(per_model / FAN_IN)
+        # Routed by origin and not by content, so a rerun task sends each one to the same place.
+        by_origin = partials.withColumn("origin", F.spark_partition_id() % per_model)
+        gathered = by_origin.repartition(min(n_tasks, per_model * n_models), "model", "origin")
+        partials = gathered.drop("origin").mapInArrow(merge, HISTOGRAM_SCHEMA)
+    return _sum_histograms(partials.toArrow().to_batches())
+
+
+def _sum_histograms(batches: Iterable[pa.RecordBatch]) -> Mapping[int, np.ndarray]:
+    totals = Counter()
+    for batch in batches:
+        for model, histogram in zip(*batch.columns):
+            totals[model.as_py()] += np.frombuffer(histogram.as_buffer())
+    return totals
+
+
+def _write_histograms(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for model, histogram in totals.items():
+        yield pa.record_batch({"model": [model], "histogram": [histogram.tobytes()]})
+
+
+def _grow_apart(
+    cells: CellTable, sets: Sequence[TrainingSet], models: Sequence[GrowingModel]
+) -> list[list[Tree]]:
+    """Broadcast the few cells and give every model a task of its own."""
+    shared = Shared((Block.of(cells.frame.toArrow(), cells.width, cells.kind), sets, models))
+
+    def grow(number: int) -> list[bytes]:
+        block, own_sets, all_models = shared.value
+        model = all_models[number]
+        own = own_sets[number * len(own_sets) // len(all_models)].view(block)[1].merged()
+        margins = np.full(len(own.n), model.prior)
+        while tree := model.tree:
+            gradients, at = own.gradients(margins, model.grain), np.zeros(len(own.n), np.intp)
+            while tree is model.tree:
+                model.advance(own.histogram(gradients, at, tree.wanted, model.layout.size))
+                at = own.descend(tree.nodes, at)
+            margins += tree.nodes["value"].take(at)
+        return [tree.nodes.tobytes() for tree in model.trees]
+
+    @F.arrow_udf("array<binary>")
+    def grown_trees(numbers: pa.Array) -> pa.Array:
+        return pa.array(map(grow, numbers.to_pylist()), pa.list_(pa.binary()))
+
+    tasks = cells.frame.sparkSession.range(len(models), numPartitions=len(models))
+    grown = sorted(tasks.select("id", grown_trees("id")).collect())
+    shared.release()
+    return [[Tree(n, np.frombuffer(t, NODE)) for n, t in enumerate(trees, 1)] for _, trees in grown]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.models.boosting import TrainingSet, fit_boosted_trees
+from paxlens.functions.frames import require_columns, stack
+from paxlens.models.binning import GROUP, learn_encoders, learn_thresholds, value_counts
+from paxlens.models.boosting import fit_boosted_trees
+from paxlens.models.cells import CellTable, TrainingSet
 from paxlens.models.ensemble import Tree, TreeEnsemble
 from paxlens.models.growth import BoostingParams
-from paxlens.operators.preprocessing import Preprocessor
+from paxlens.models.leaves import SlotLayout
+from paxlens.operators.preprocessing import Moments, OneHotEncoder, Preprocessor, Scaler
 from paxlens.schema import TARGET
-from paxlens.session import concurrently
+from paxlens.session import checkpoint, concurrently
 from paxlens.versions import FeatureSet
 
 
@@ -40,12 +46,10 @@ class Classifier:
 
     def unscaled(self) -> TreeEnsemble:
         """The same trees with thresholds in the features' own units, as explanations need."""
-        trees = [Tree(tree.tree_no, tree.nodes.copy()) for tree in self.ensemble.trees]
-        for name, moments in self.preprocessor.scaler.moments.items():
-            for _, nodes in trees if moments.n else ():
-                own = nodes["input"] == self.ensemble.names.index(name)
-                nodes["threshold"][own] = nodes["threshold"][own] * moments.scale + moments.mean
-        return TreeEnsemble(self.ensemble.inputs, trees)
+        # Twelve digits undo the rounding errors of scaling there and back.
+        return _rescaled(
+            self.ensemble, self.preprocessor, lambda t, m: float(f"{t * m.scale + m.mean:.12g}")
+        )
 
     def to_dict(self) -> dict:
         return {
@@ -61,33 +65,127 @@ class Classifier:
         return cls(preprocessor, BoostingParams(**saved["params"]), ensemble)
 
 
-def fit_classifiers(
-    problems: Sequence[tuple[DataFrame, FeatureSet]],
-    settings: Sequence[BoostingParams],
-    label: str = TARGET,
-) -> list[list[Classifier]]:
-    """Fit every parameter set on every pair of rows and features, in shared passes.
-
-    ``result[i][j]`` belongs to ``problems[i]`` and ``settings[j]``. Its scaling, levels and
-    thresholds come from the rows of that problem alone.
+def _rescaled(
+    ensemble: TreeEnsemble, fitted: Preprocessor, convert: Callable[[float, Moments], float]
+) -> TreeEnsemble:
+    trees = [Tree(tree.tree_no, tree.nodes.copy()) for tree in ensemble.trees]
+    scaled = {ensemble.names.index(name): m for name, m in fitted.scaler.moments.items() if m.n}
+    for _, nodes in trees:
+        splits = zip(nodes["input"].tolist(), nodes["threshold"].tolist())
+        nodes["threshold"] = [convert(t, scaled[i]) if i in scaled else t for i, t in splits]
+    return TreeEnsemble(ensemble.inputs, trees)
+
+
+class Trainer:
+    """Rows prepared once, in three scans, for any number of fits.
+
+    ``group`` numbers each row's group from 0, and each of ``sets`` lists the groups of one training
+    set. A set's scaling, levels and thresholds come from its own rows alone. ``resolution`` gives
+    the ``n_bins`` and ``max_levels`` of all fits.
     """
-    frames = [rows for rows, _ in problems]
-    spark = frames[0].sparkSession
-    preprocessors = concurrently(spark, lambda problem: Preprocessor.fit(*problem), problems)
-    sets = [
-        TrainingSet(
-            rows.select(fitted.vector().alias("vector"), F.col(label).alias("label")), fitted.inputs
-        )
-        for rows, fitted in zip(frames, preprocessors)
-    ]
-    return [
-        [Classifier(fitted, params, trees) for params, trees in zip(settings, ensembles)]
-        for fitted, ensembles in zip(preprocessors, fit_boosted_trees(sets, settings))
-    ]
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: FeatureSet,
+        resolution: BoostingParams,
+        group: Column | None = None,
+        sets: Sequence[Sequence[int]] = ((0,),),
+        label: str = TARGET,
+    ):
+        require_columns(rows, [*features.columns, label])
+        rows = rows.withColumn(GROUP, F.lit(0) if group is None else group)
+        self._features, self._sets, self._n_bins = features, sets, resolution.n_bins
+
+        def learn_bins() -> None:
+            counts = value_counts(rows, features, sets)
+            counts = checkpoint(counts) if features.categorical else counts
+            *self._encoders, self._all_levels = learn_encoders(
+                rows, counts, features, len(sets), resolution.max_levels
+            )
+            self._thresholds = learn_thresholds(counts, resolution.n_bins)
+            self._stored = SlotLayout(list(map(self._stored_thresholds, features.columns)))
+            codes = {name: self._all_levels.code(name) for name in features.categorical}
+            vector = F.array(*(codes.get(c, F.col(c)).cast("double") for c in features.columns))
+            self._cells = CellTable.of(rows, vector, label, self._stored)
+
+        def learn_scaling() -> None:
+            moments = rows.groupBy(GROUP).agg(F.count("*"), *map(Moments.of, features.numeric))
+            own = {row[GROUP]: Scaler.from_row(row, features.numeric) for row in moments.collect()}
+            nothing = Scaler(dict.fromkeys(features.numeric, Moments()))
+            self._scalers = [reduce(Scaler.merge, (own.get(g, nothing) for g in s)) for s in sets]
+
+        concurrently(rows.sparkSession, lambda learn: learn(), [learn_bins, learn_scaling])
+
+    def fit(
+        self, settings: Sequence[BoostingParams], features: FeatureSet | None = None
+    ) -> list[list[Classifier]]:
+        """Fit each parameter set on each training set, with all of the features or with some.
+
+        ``result[i][j]`` belongs to ``sets[i]`` and ``settings[j]``. Scaling keeps the order of
+        values, so trees are grown on the features as they are and their thresholds then scaled.
+        """
+        if any(params.n_bins != self._n_bins for params in settings):
+            raise ValueError(f"these rows were prepared for n_bins={self._n_bins}")
+        features, cells = features or self._features, self._cells
+        if features != self._features:
+            cells = cells.narrowed(list(map(self._features.columns.index, features.columns)))
+        preprocessors = [
+            Preprocessor(
+                features,
+                Scaler({name: scaler.moments[name] for name in features.numeric}),
+                OneHotEncoder({name: encoder.levels[name] for name in features.categorical}),
+            )
+            for scaler, encoder in zip(self._scalers, self._encoders)
+        ]
+        sets = [self._training_set(*numbered) for numbered in enumerate(preprocessors)]
+
+        def classifier(fitted: Preprocessor, params: BoostingParams, trees: list) -> Classifier:
+            grown = TreeEnsemble(fitted.inputs, trees)
+            scaled = _rescaled(grown, fitted, lambda t, m: (t - m.mean) / m.scale)
+            return Classifier(fitted, params, scaled)
+
+        return [
+            [classifier(fitted, params, trees) for params, trees in zip(settings, grown)]
+            for fitted, grown in zip(preprocessors, fit_boosted_trees(cells, sets, settings))
+        ]
+
+    def _stored_thresholds(self, name: str) -> list[float]:
+        if name in self._features.categorical:
+            return list(range(len(self._all_levels.levels[name]) + 1))
+        column = self._features.columns.index(name)
+        return [t for number in range(len(self._sets)) for t in self._thresholds[number, column]]
+
+    def _training_set(self, number: int, fitted: Preprocessor) -> TrainingSet:
+        """A stored bin lies within one bin of every set, so its upper edge stands for it."""
+        thresholds, stand_ins = [], []
+        for name, level in fitted.inputs:
+            column = self._features.columns.index(name)
+            values = self._stored.upper_edge[self._stored.input_of == column]
+            if level is None:
+                thresholds.append(self._thresholds[number, column])
+            else:
+                thresholds.append([0.5])
+                values = 1.0 * (values == self._all_levels.levels[name].index(level) + 1)
+            stand_ins.append(values)
+        layout = SlotLayout(thresholds)
+        columns = [fitted.features.columns.index(name) for name, _ in fitted.inputs]
+        lookups = [layout.slots_of(*numbered) for numbered in enumerate(stand_ins)]
+        return TrainingSet(self._sets[number], layout, columns, lookups)
+
+
+def fit_classifiers(
+    frames: Sequence[DataFrame], features: FeatureSet, params: BoostingParams, label: str = TARGET
+) -> list[Classifier]:
+    """Fit one classifier on each of ``frames``, in shared passes."""
+    rows = stack({n: own.select(*features.columns, label) for n, own in enumerate(frames)}, GROUP)
+    sets = [(number,) for number in range(len(frames))]
+    trainer = Trainer(rows, features, params, F.col(GROUP), sets, label)
+    return [classifier for (classifier,) in trainer.fit([params])]
 
 
 def fit_classifier(
     rows: DataFrame, features: FeatureSet, params: BoostingParams, label: str = TARGET
 ) -> Classifier:
     """Fit one classifier on all of ``rows``; a null feature counts as missing."""
-    return fit_classifiers([(rows, features)], [params], label)[0][0]
+    return Trainer(rows, features, params, label=label).fit([params])[0][0]

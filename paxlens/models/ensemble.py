@@ -31,6 +31,9 @@ NODE = np.dtype(
         ("left_node", np.int32),
         ("right_node", np.int32),
         ("leaf_value", np.float64),
+        # Known only for trees that were just grown: their training rows and each split's gain.
+        ("n_rows", np.int64),
+        ("gain", np.float64),
     ]
 )
 _SIDES = ("left_node", "right_node")
@@ -69,10 +72,11 @@ class TreeEnsemble:
 
         def read(node: Mapping) -> tuple:
             if node.get("feature") is None:
-                return LEAF, 0.0, False, 0, 0, node["leaf_value"]
+                return LEAF, 0.0, False, 0, 0, node["leaf_value"], 0, 0.0
             if node["feature"] not in positions:
                 raise ValueError(f"a tree splits on {node['feature']!r}, which is not an input")
-            return positions[node["feature"]], *(node[field] for field in _SPLIT_FIELDS), 0.0
+            split = (node[field] for field in _SPLIT_FIELDS)
+            return positions[node["feature"]], *split, 0.0, 0, 0.0
 
         trees = (Tree(r["tree_no"], np.array(list(map(read, r["nodes"])), NODE)) for r in records)
         return cls(inputs, sorted(trees, key=lambda tree: tree.tree_no))
@@ -82,7 +86,7 @@ class TreeEnsemble:
 
         def write(position: int, *fields) -> dict:
             if position == LEAF:
-                return {"leaf_value": fields[-1]}
+                return {"leaf_value": fields[len(_SPLIT_FIELDS)]}
             return {"feature": self.names[position], **dict(zip(_SPLIT_FIELDS, fields))}
 
         return [

@@ -1,174 +1,208 @@
-"""Turning the gradient histograms that Spark has summed into splits and leaf values.
+"""Turning summed gradient histograms into splits and leaf values.
 
-Nothing here sees a row: a histogram has one entry per leaf and slot, whatever the data size.
+Nothing here sees a row: a histogram has one entry per node and slot, whatever the data size.
 
-A pass over the data can deepen a tree by one level only. To spend one pass per tree instead of
-one per level, a model keeps several trees under way, each a level behind the one before it.
-Every pass deepens them all and completes the oldest. A tree's upper splits are thus chosen a
-few boosting steps early, while its leaf values are always an exact Newton step on all rows
-from the margins of all earlier trees.
+A tree is grown best-first on the gradients that all earlier trees leave: every split is the one
+that gains most among all current leaves. Yet it takes one pass per level, not per split. Each pass
+measures the nodes of one level that can still win a place in the leaf budget, and best-first
+growth is then replayed on the gains known so far. A node that loses its place never regains it, so
+the replay is final once every chosen split has had its children measured.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from paxlens.models.ensemble import LEAF, NODE, Tree
-from paxlens.models.leaves import PackedTree, SlotLayout
+from paxlens.models.leaves import SlotLayout
+from paxlens.operators.preprocessing import MAX_LEVELS
 
 GRADIENT, HESSIAN, ROWS = range(3)
-# Added to a leaf's hessian, so that a nearly pure leaf cannot take a huge step.
-L2_PENALTY = 1.0
+# A leaf needs this much curvature, or its Newton step would be out of all proportion.
+MIN_HESSIAN = 1e-3
+# Smaller gains are rounding noise.
+MIN_GAIN = 1e-10
 # Leaf values are multiples of this, which makes margins add up exactly in any order.
-LEAF_GRAIN = 2.0**-32
+LEAF_GRAIN = 2.0**-44
 
-SPLIT = np.dtype([("gain", float), ("slot", int), ("null_left", bool), ("left", float, 3)])
+# A node that growth has reached. Its rows go to ``child`` if their slot of ``input`` is at most
+# ``last_left`` or is ``also_left``, else to the node after it. An unsplit node is its own child.
+CANDIDATE = np.dtype(
+    [
+        *((name, np.intp) for name in ("input", "last_left", "also_left", "child")),
+        ("gain", float),
+        ("value", float),
+        ("sums", float, 3),
+    ]
+)
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Trees, their depth, the step size, most leaves per tree and fewest rows per leaf."""
+    """Trees, their depth, the step size, most leaves per tree and fewest rows per leaf.
+
+    ``n_bins`` is the resolution of the inputs: each is cut into at least that many ranges, unless
+    it has fewer distinct values, which are then all kept apart. Training fails, and drops nothing,
+    if the categorical columns have more than ``max_levels`` levels.
+    """
 
     n_estimators: int = 100
     max_depth: int = 4
     learning_rate: float = 0.1
     num_leaves: int = 20
     min_child_samples: int = 20
+    n_bins: int = 255
+    max_levels: int = MAX_LEVELS
 
     def __post_init__(self) -> None:
-        counts = (self.n_estimators, self.max_depth, self.num_leaves - 1, self.min_child_samples)
-        if min(counts) < 1 or self.learning_rate <= 0:
+        counts = (self.n_estimators, self.max_depth, self.min_child_samples, self.max_levels)
+        if min(counts) < 1 or min(self.num_leaves, self.n_bins) < 2 or self.learning_rate <= 0:
             raise ValueError(f"parameters out of range: {self}")
 
 
+class Splits(NamedTuple):
+    """The best split of each of several nodes, with the sums on its two sides."""
+
+    gain: np.ndarray
+    slot: np.ndarray
+    null_left: np.ndarray
+    sides: np.ndarray
+
+
 def _loss_drop(sums: np.ndarray) -> np.ndarray:
-    return sums[GRADIENT] ** 2 / (sums[HESSIAN] + L2_PENALTY)
+    return sums[GRADIENT] ** 2 / np.maximum(sums[HESSIAN], MIN_HESSIAN)
 
 
-def best_splits(
-    histogram: np.ndarray, layout: SlotLayout, min_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """From a statistics-by-leaves-by-slots histogram, each leaf's best ``SPLIT`` and its sums."""
+def best_splits(histogram: np.ndarray, layout: SlotLayout, min_rows: int) -> Splits:
+    """Try every slot and both sides for nulls in a statistics-by-nodes-by-slots histogram."""
     running = histogram.cumsum(axis=2)
     total = running[:, :, layout.null_slot[0], None]
-    # Every input's slots hold all of the leaf's rows once, so earlier inputs add whole totals.
+    # Every input's slots hold all of the node's rows once, so earlier inputs add whole totals.
     up_to_slot = running - total * layout.input_of
     nulls = histogram.take(layout.null_slot[layout.input_of], axis=2)
     left = np.concatenate([up_to_slot, up_to_slot + nulls], axis=2)
     right = total - left
-    allowed = np.minimum(left[ROWS], right[ROWS]) >= min_rows
-    with np.errstate(divide="ignore", invalid="ignore"):
-        drop = np.where(allowed, _loss_drop(left) + _loss_drop(right), -np.inf)
-
-    leaves, choice = np.arange(len(drop)), drop.argmax(axis=1)
-    total = total[:, :, 0]
-    splits = np.empty(len(leaves), SPLIT)
-    splits["gain"] = drop[leaves, choice] - _loss_drop(total)
-    splits["slot"] = choice % layout.size
-    splits["left"] = left[:, leaves, choice].T
+    least = np.minimum(left[HESSIAN:], right[HESSIAN:])
+    allowed = (least[0] >= MIN_HESSIAN) & (least[1] >= min_rows)
+    drop = np.where(allowed, _loss_drop(left) + _loss_drop(right), -np.inf)
+
+    nodes, choice = np.arange(len(drop)), drop.argmax(axis=1)
+    sides = np.stack([left[:, nodes, choice].T, right[:, nodes, choice].T], axis=1)
+    with_nulls, slot = np.divmod(choice, layout.size)
     # Where training saw no missing value, a later one follows the majority.
-    splits["null_left"] = np.where(
-        nulls[ROWS, leaves, splits["slot"]] > 0,
-        choice >= layout.size,
-        2 * splits["left"][:, ROWS] >= total[ROWS],
-    )
-    return splits, total.T
+    majority = sides[:, 0, ROWS] >= sides[:, 1, ROWS]
+    null_left = np.where(nulls[ROWS, nodes, slot] > 0, with_nulls == 1, majority)
+    return Splits(drop[nodes, choice] - _loss_drop(total[:, :, 0]), slot, null_left, sides)
+
+
+def _unsplit(first: int, sums: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(sums), CANDIDATE)
+    nodes["child"], nodes["sums"] = first + np.arange(len(sums)), sums
+    nodes["last_left"] = np.iinfo(np.intp).max
+    return nodes
 
 
 class GrowingTree:
-    """A tree under way. Leaf i admits ``boxes[i]`` and is node ``leaf_nodes[i]``."""
+    """A tree under way. It is grown once no node is ``wanted`` for another histogram."""
 
     def __init__(self, layout: SlotLayout, params: BoostingParams):
         self.layout, self.params = layout, params
-        self.nodes = np.zeros(2 * params.num_leaves - 1, NODE)
-        self.nodes["input"] = LEAF
-        self.boxes = np.ones((1, layout.size), bool)
-        self.leaf_nodes = np.zeros(1, int)
-        self.leaf_sums = np.zeros((1, 3))
-        self.levels = 0
-
-    @property
-    def n_leaves(self) -> int:
-        return len(self.boxes)
-
-    @property
-    def is_grown(self) -> bool:
-        return self.levels == self.params.max_depth or self.n_leaves == self.params.num_leaves
-
-    def deepen(self, splits: np.ndarray, sums: np.ndarray) -> None:
-        """Take the leaves' current sums and split those that gain most, as the budget allows."""
-        self.leaf_sums = sums
-        if self.is_grown:
-            return
-        self.levels += 1
-        best_first = np.argsort(-splits["gain"], kind="stable")
-        chosen = best_first[: self.params.num_leaves - self.n_leaves]
-        chosen = chosen[splits["gain"][chosen] > 0]
-        splits = splits[chosen]
-
-        nodes = np.zeros(len(chosen), NODE)
-        nodes["input"] = self.layout.input_of[splits["slot"]]
-        nodes["threshold"] = self.layout.upper_edge[splits["slot"]]
-        nodes["null_left"] = splits["null_left"]
-        nodes["right_node"] = 2 * (self.n_leaves + np.arange(len(chosen)))
-        nodes["left_node"] = nodes["right_node"] - 1
-        self.nodes[self.leaf_nodes[chosen]] = nodes
-
-        def divide(per_leaf: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            """A left child takes its parent's place; right children go to the end."""
-            longer = np.concatenate([per_leaf, right])
-            longer[chosen] = left
-            return longer
-
-        sides = self.layout.sides(nodes["input"], nodes["threshold"], nodes["null_left"])
-        self.boxes = divide(self.boxes, *(self.boxes[chosen] & side for side in sides))
-        self.leaf_nodes = divide(self.leaf_nodes, nodes["left_node"], nodes["right_node"])
-        self.leaf_sums = divide(sums, splits["left"], sums[chosen] - splits["left"])
-
-    def complete(self, tree_no: int, offset: float) -> tuple[Tree, PackedTree]:
-        """Give each leaf its damped Newton step, plus ``offset``."""
-        steps = -self.leaf_sums[:, GRADIENT] / (self.leaf_sums[:, HESSIAN] + L2_PENALTY)
-        values = np.rint(self.params.learning_rate * steps / LEAF_GRAIN) * LEAF_GRAIN + offset
-        self.nodes["leaf_value"][self.leaf_nodes] = values
-        return Tree(tree_no, self.nodes[: 2 * self.n_leaves - 1]), PackedTree.of(self.boxes, values)
+        self.nodes = _unsplit(0, np.zeros((1, 3)))
+        self.wanted = np.zeros(1, np.intp)
+        self.depth = 0
+        self._order: list[int] = []
+        self._parent_histograms: np.ndarray | None = None
+
+    def deepen(self, histogram: np.ndarray) -> None:
+        """Take the histogram of the ``wanted`` nodes and add the next level."""
+        level, limits = self.wanted, self.params
+        if self.depth:
+            # Only the smaller of two children is measured; the other is its parent's remainder.
+            level = np.concatenate([level, level + np.where(level % 2, 1, -1)])
+            histogram = np.concatenate([histogram, self._parent_histograms - histogram], axis=1)
+        else:
+            self.nodes["sums"] = histogram[:, 0, : self.layout.null_slot[0] + 1].sum(axis=1)
+        splits = best_splits(histogram, self.layout, limits.min_child_samples)
+        self.nodes["gain"][level] = splits.gain
+        self.depth += 1
+        self._order = self._best_first()
+
+        chosen = np.flatnonzero(np.isin(level, self._order))
+        self._split(level[chosen], Splits(*(field[chosen] for field in splits)))
+        sizes = splits.sides[chosen, :, ROWS]
+        can_split = sizes.max(axis=1) >= 2 * limits.min_child_samples
+        goes_on = can_split & (self.depth < limits.max_depth)
+        self.wanted = (self.nodes["child"][level[chosen]] + sizes.argmin(axis=1))[goes_on]
+        self._parent_histograms = histogram[:, chosen[goes_on]]
+
+    def _best_first(self) -> list[int]:
+        """The nodes that best-first growth splits, in order, as far as their gains are known."""
+        gains, children = self.nodes["gain"].tolist(), self.nodes["child"].tolist()
+        order, leaves = [], [(-gains[0], 0)]
+        while leaves and len(order) < self.params.num_leaves - 1 and -leaves[0][0] > MIN_GAIN:
+            order.append(node := heapq.heappop(leaves)[1])
+            for child in (children[node], children[node] + 1) if children[node] != node else ():
+                heapq.heappush(leaves, (-gains[child], child))
+        return order
+
+    def _split(self, parents: np.ndarray, splits: Splits) -> None:
+        nodes, inputs = self.nodes, self.layout.input_of[splits.slot]
+        nodes["input"][parents], nodes["last_left"][parents] = inputs, splits.slot
+        nodes["also_left"][parents] = np.where(splits.null_left, self.layout.null_slot[inputs], -1)
+        nodes["child"][parents] = len(nodes) + 2 * np.arange(len(parents))
+        self.nodes = np.concatenate([nodes, _unsplit(len(nodes), splits.sides.reshape(-1, 3))])
+
+    def complete(self, tree_no: int, offset: float) -> Tree:
+        """Give each leaf its damped Newton step. The k-th split makes the nodes 2k - 1 and 2k."""
+        nodes, splits = self.nodes, self.nodes[self._order]
+        steps = -nodes["sums"][:, GRADIENT] / np.maximum(nodes["sums"][:, HESSIAN], MIN_HESSIAN)
+        nodes["value"] = np.rint(self.params.learning_rate * steps / LEAF_GRAIN) * LEAF_GRAIN
+        # Rows that went on below a split which lost its place get the value of that leaf.
+        tried = np.flatnonzero(nodes["child"] != np.arange(len(nodes)))
+        for lost in np.setdiff1d(tried, self._order, assume_unique=True):
+            nodes["value"][nodes["child"][lost] + np.arange(2)] = nodes["value"][lost]
+
+        kept = np.append(0, splits["child"][:, None] + np.arange(2))
+        tree = np.zeros(len(nodes), NODE)
+        tree["input"], tree["leaf_value"] = LEAF, nodes["value"] + offset
+        tree["n_rows"] = nodes["sums"][:, ROWS]
+        right_nodes = 2 * np.arange(1, len(splits) + 1)
+        for field, values in {
+            "input": splits["input"],
+            "threshold": self.layout.upper_edge[splits["last_left"]],
+            "null_left": splits["also_left"] >= 0,
+            "left_node": right_nodes - 1,
+            "right_node": right_nodes,
+            "leaf_value": 0.0,
+            "gain": splits["gain"],
+        }.items():
+            tree[field][self._order] = values
+        return Tree(tree_no, tree[kept])
 
 
 class GrowingModel:
-    """One model in training: its finished trees and the trees under way, oldest first."""
+    """One model in training: its finished ``trees``, and the ``tree`` under way until the last."""
 
     def __init__(self, layout: SlotLayout, params: BoostingParams, n_rows: int, n_positive: int):
         self.layout, self.params = layout, params
-        log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
-        self._prior = round(log_odds / LEAF_GRAIN) * LEAF_GRAIN
+        log_odds = math.log(max(n_positive, 0.5) / max(n_rows - n_positive, 0.5))
+        self.prior = round(log_odds / LEAF_GRAIN) * LEAF_GRAIN
+        # Gradients are multiples of this, so that their sums are exact whatever the partitioning.
+        self.grain = 2.0 ** -max(20, 53 - (n_rows * len(layout.edges)).bit_length())
         self.trees: list[Tree] = []
-        # Finished trees that the margins stored beside the rows do not include yet.
-        self.unsaved: list[PackedTree] = []
-        self.under_way = [GrowingTree(layout, params)]
-
-    @property
-    def offset(self) -> float:
-        """The starting margin, until the first tree takes it over into its leaves."""
-        return 0.0 if self.trees else self._prior
-
-    @property
-    def to_measure(self) -> list[GrowingTree]:
-        """The trees that need a histogram. A grown tree needs none until it is the oldest."""
-        return self.under_way[:1] + [tree for tree in self.under_way[1:] if not tree.is_grown]
-
-    def advance(self, histogram: np.ndarray) -> None:
-        """Take one step with the histogram over the leaves of ``to_measure``."""
-        splits, sums = best_splits(histogram, self.layout, self.params.min_child_samples)
-        start = 0
-        for tree in self.to_measure:
-            own = slice(start, start + tree.n_leaves)
-            tree.deepen(splits[own], sums[own])
-            start = own.stop
-        if self.under_way[0].is_grown:
-            tree, packed = self.under_way.pop(0).complete(len(self.trees) + 1, self.offset)
-            self.trees.append(tree)
-            self.unsaved.append(packed)
-        if len(self.trees) + len(self.under_way) < self.params.n_estimators:
-            self.under_way.append(GrowingTree(self.layout, self.params))
+        self.tree: GrowingTree | None = GrowingTree(layout, params)
+
+    def advance(self, histogram: np.ndarray) -> GrowingTree:
+        """Deepen the tree under way and return it. If that completes it, the next is begun."""
+        tree = self.tree
+        tree.deepen(histogram)
+        if not len(tree.wanted):
+            self.trees.append(tree.complete(len(self.trees) + 1, 0.0 if self.trees else self.prior))
+            is_last = len(self.trees) == self.params.n_estimators
+            self.tree = None if is_last else GrowingTree(self.layout, self.params)
+        return tree

@@ -18,7 +18,7 @@ from paxlens.functions.columns import literal_array, quoted
 from paxlens.functions.frames import per_value, require_columns
 from paxlens.versions import FeatureSet, ModelInput
 
-# Every row gets one number per level. Beyond this many, a column is free text, not a category.
+# Every row gets one number per level. By default, a column with more is taken for free text.
 MAX_LEVELS = 100_000
 
 
@@ -91,6 +91,14 @@ class Scaler:
         return frame.withColumns({name: self.scaled(name) for name in self.moments})
 
 
+def bounded_levels(levels: DataFrame, columns: Sequence[str], max_levels: int) -> list[Row]:
+    """Collect a row per level of ``columns``, or fail if there are too many."""
+    found = levels.limit(max_levels + 1).collect()
+    if len(found) > max_levels:
+        raise ValueError(f"{', '.join(columns)}: more levels than max_levels={max_levels}")
+    return found
+
+
 @dataclass(frozen=True)
 class OneHotEncoder:
     """Encodes text or integer columns by the levels that it was fitted on, in ascending order."""
@@ -98,16 +106,25 @@ class OneHotEncoder:
     levels: Mapping[str, Sequence]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> OneHotEncoder:
+    def fit(
+        cls, frame: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
+    ) -> OneHotEncoder:
+        """Learn the levels; more than ``max_levels`` in all is an error, and none is dropped."""
         if not columns:
             return cls({})
         distinct = per_value(frame, columns, "count(*) AS n", cast="string").drop("n").dropna()
-        found = distinct.limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{', '.join(columns)}: more than {MAX_LEVELS} levels to encode")
+        return cls.of(frame, columns, bounded_levels(distinct, columns, max_levels))
+
+    @classmethod
+    def of(cls, frame: DataFrame, columns: Sequence[str], found: Sequence[tuple]) -> OneHotEncoder:
+        """From pairs of a column of ``frame`` and one of its levels as text."""
         parse = {name: str if kind == "string" else int for name, kind in frame.dtypes}
         return cls({c: sorted(parse[c](v) for name, v in found if name == c) for c in columns})
 
+    def code(self, column: str) -> Column:
+        """The value's place among the column's levels from 1; 0 if unseen, null for null."""
+        return self._position(column, self.levels[column])
+
     @property
     def encoded_levels(self) -> dict[str, Sequence]:
         """The levels with an indicator. Of exactly two, the first would only mirror the second."""
@@ -144,7 +161,7 @@ class OneHotEncoder:
         return per_value(unseen, list(self.levels), "count(*) AS n", cast="string").dropna()
 
     def _is_unseen(self, column: str) -> Column:
-        return self._position(column, self.levels[column]).eqNullSafe(0)
+        return self.code(column).eqNullSafe(0)
 
     @staticmethod
     def _position(column: str, levels: Sequence) -> Column:
@@ -162,10 +179,12 @@ class Preprocessor:
     encoder: OneHotEncoder
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: FeatureSet) -> Preprocessor:
+    def fit(
+        cls, frame: DataFrame, features: FeatureSet, max_levels: int = MAX_LEVELS
+    ) -> Preprocessor:
         require_columns(frame, features.columns)
         scaler = Scaler.fit(frame, features.numeric)
-        return cls(features, scaler, OneHotEncoder.fit(frame, features.categorical))
+        return cls(features, scaler, OneHotEncoder.fit(frame, features.categorical, max_levels))
 
     @property
     def inputs(self) -> tuple[ModelInput, ...]:

@@ -45,15 +45,16 @@ def with_scores(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def weighted_cells(rows: DataFrame, model: Model) -> DataFrame:
+def weighted_cells(rows: DataFrame, model: Model, weight: str = "1L") -> DataFrame:
     """The model's columns with a row count ``n``, ready for several costly passes.
 
     A compact model's repeats are merged once and stored, so those passes no longer grow with
-    the data.
+    the data. Each of ``rows`` stands for as many rows as the SQL ``weight`` says.
     """
+    cells = rows.select(*model.columns, F.expr(f"{weight} AS n"))
     if is_compact(model):
-        return spread(checkpoint(rows.groupBy(*model.columns).agg(F.count("*").alias("n"))))
-    return spread(rows.select(*model.columns, F.expr("1L AS n")))
+        cells = checkpoint(cells.groupBy(*model.columns).agg(F.sum("n").alias("n")))
+    return spread(cells)
 
 
 def label_counts(label: str = TARGET) -> list[Column]:

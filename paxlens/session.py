@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import pickle
 import tempfile
 import threading
@@ -65,7 +66,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Return ``out_dir``, or a new folder on shared storage if the caller named none."""
-    return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("output goes to %s", folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -74,35 +77,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """The state of an iteration: cached, on shared storage, and stored only in its latest form.
-
-    It removes nothing but the checkpoints that it wrote itself, once they are superseded.
-    """
-
-    def __init__(self) -> None:
-        self._own: DataFrame | None = None
-
-    def __enter__(self) -> RollingCheckpoint:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._replace(None)
-
-    def advance(self, frame: DataFrame) -> DataFrame:
-        """Checkpoint ``frame``, which may be built on the state before, and drop that state."""
-        self._replace(checkpoint(frame).persist())
-        return self._own
-
-    def _replace(self, successor: DataFrame | None) -> None:
-        superseded, self._own = self._own, successor
-        if superseded is not None:
-            spark = superseded.unpersist().sparkSession
-            written = superseded._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-            folder = spark._jvm.org.apache.hadoop.fs.Path(written)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 

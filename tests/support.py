@@ -57,3 +57,15 @@ def assert_matches_statement(frame, name, data_dir):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def counting_reads(frame):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads

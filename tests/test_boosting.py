@@ -10,12 +10,12 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from paxlens.models import boosting, cells
-from paxlens.models.classifier import Classifier, fit_classifier, fit_classifiers
-from paxlens.models.growth import L2_PENALTY, BoostingParams
+from paxlens.models import binning, boosting
+from paxlens.models.classifier import Classifier, Trainer, fit_classifier, fit_classifiers
+from paxlens.models.growth import MIN_HESSIAN, BoostingParams
 from paxlens.schema import SPLITS
 from paxlens.sources.tables import read_features
-from paxlens.versions import V3_0, FeatureSet
+from paxlens.versions import V2_1, V3_0, FeatureSet
 from tests import brute_force
 from tests.support import rows_of
 
@@ -31,7 +31,7 @@ def table():
     rows = pd.DataFrame(
         {
             "rating": draw.choice([1, 2, 3, 4, 5, np.nan], size),
-            "distance": draw.integers(0, 5000, size).astype(float),
+            "distance": 20.0 * draw.integers(0, 250, size),
             "never": np.nan,
             "class": draw.choice(["Business", "business", "Eco"], size),
             "flag": draw.integers(0, 2, size),
@@ -50,7 +50,7 @@ def frame(spark, table):
 
 @pytest.fixture(scope="module")
 def fitted(frame):
-    return fit_classifiers([(frame, FEATURES)], [PARAMS, WIDE_PARAMS])[0]
+    return Trainer(frame, FEATURES, PARAMS).fit([PARAMS, WIDE_PARAMS])[0]
 
 
 def _trees(classifier):
@@ -61,73 +61,111 @@ def _margins(frame, model):
     return [margin for _, margin in sorted(rows_of(frame.select("id", model.margin())))]
 
 
-def _depth(nodes, number=0):
-    if "feature" not in nodes[number]:
-        return 0
-    return 1 + max(_depth(nodes, nodes[number][side]) for side in ("left_node", "right_node"))
+def _score(residual, curvature):
+    return residual**2 / np.maximum(curvature, MIN_HESSIAN)
+
+
+def _best_gain(inputs, statistics, min_rows):
+    """Try every input, threshold and side for nulls on rows of residual, curvature and 1."""
+    best, total = -np.inf, statistics.sum(axis=0)
+    for values in inputs.T:
+        below = values <= np.unique(values)[:, None]
+        left = np.vstack([below, below | np.isnan(values)]) @ statistics
+        allowed = (np.minimum(left, total - left)[:, 1:] >= [MIN_HESSIAN, min_rows]).all(axis=1)
+        gains = _score(*left.T[:2]) + _score(*(total - left).T[:2]) - _score(*total[:2])
+        best = gains[allowed].max(initial=best)
+    return best
 
 
 @pytest.mark.parametrize("which", [0, 1])
-def test_trees_keep_their_limits_and_leaves_are_exact_newton_steps(table, frame, fitted, which):
-    classifier, labels = fitted[which], table.satisfied.to_numpy()
-    params, trees = classifier.params, _trees(classifier)
-    inputs = brute_force.model_inputs(frame, classifier.ensemble.names)
-    margins = np.full(len(table), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
-    assert len(trees) == params.n_estimators
-    assert max(len(nodes) for nodes in trees) == 2 * params.num_leaves - 1
-    for count, nodes in enumerate(trees, 1):
-        assert _depth(nodes) <= params.max_depth
-        numbered = [{**node, "leaf_value": number} for number, node in enumerate(nodes)]
-        leaf, p = brute_force.margins([numbered], inputs), 1 / (1 + np.exp(-margins))
-        for number in (number for number, node in enumerate(nodes) if "feature" not in node):
-            own = leaf == number
-            assert own.sum() >= params.min_child_samples
-            step = (labels - p)[own].sum() / ((p * (1 - p))[own].sum() + L2_PENALTY)
-            margins[own] += params.learning_rate * step
-        np.testing.assert_allclose(brute_force.margins(trees[:count], inputs), margins, atol=2e-4)
-
-
-def test_first_split_is_the_best_of_all(table, fitted):
-    residuals = table.satisfied - table.satisfied.mean()
-    curvature = table.satisfied.var(ddof=0)
-
-    def gain(threshold, null_left):
-        left = (table.rating <= threshold) | (table.rating.isna() & null_left)
-        sides = left, ~left
-        return sum(residuals[s].sum() ** 2 / (curvature * s.sum() + L2_PENALTY) for s in sides)
-
-    candidates = [(value + 0.5, null_left) for value in range(1, 5) for null_left in (False, True)]
-    threshold, null_left = max(candidates, key=lambda candidate: gain(*candidate))
-    root = _trees(fitted[0])[0][0]
-    assert (root["feature"], root["null_left"]) == ("rating", null_left)
-    assert root["threshold"] == pytest.approx(threshold)
-
-
-def test_result_is_the_same_for_any_partitioning_and_after_losing_cached_blocks(
-    spark, frame, fitted, monkeypatch
+def test_every_split_gains_most_and_every_leaf_is_a_newton_step(table, frame, fitted, which):
+    params, model, labels = fitted[which].params, fitted[which].unscaled(), table.satisfied
+    inputs = brute_force.model_inputs(frame, model.names).to_numpy()
+    offset = np.log(labels.mean() / (1 - labels.mean()))
+    margins = np.full(len(table), offset)
+    assert len(model.trees) == params.n_estimators
+    assert {len(nodes) for _, nodes in model.trees} == {2 * params.num_leaves - 1}
+    for tree_no, nodes in model.trees:
+        p = 1 / (1 + np.exp(-margins))
+        statistics = np.column_stack([labels - p, p * (1 - p), np.ones(len(p))])
+
+        def leaf(rows, depth):
+            gain = _best_gain(inputs[rows], statistics[rows], params.min_child_samples)
+            return rows, depth, gain if depth < params.max_depth else -np.inf
+
+        leaves = {0: leaf(np.arange(len(p)), 0)}
+        for right_node in range(2, len(nodes), 2):
+            (number,) = np.flatnonzero(nodes["right_node"] == right_node)
+            node, best = nodes[number], max(gain for _, _, gain in leaves.values())
+            rows, depth, _ = leaves.pop(number)
+            values = inputs[rows, node["input"]]
+            left = np.where(np.isnan(values), node["null_left"], values <= node["threshold"])
+            parts = rows[left], rows[~left], rows
+            scores = [_score(*statistics[own, :2].sum(axis=0)) for own in parts]
+            assert [node["gain"], scores[0] + scores[1] - scores[2]] == pytest.approx([best, best])
+            assert (node["n_rows"], node["left_node"]) == (len(rows), right_node - 1)
+            leaves[right_node - 1] = leaf(rows[left], depth + 1)
+            leaves[right_node] = leaf(rows[~left], depth + 1)
+        for number, (rows, _, _) in leaves.items():
+            step = params.learning_rate * statistics[rows, 0].sum() / statistics[rows, 1].sum()
+            assert nodes[number]["leaf_value"] == pytest.approx(step + offset * (tree_no == 1))
+            margins[rows] += step
+
+
+def test_a_rare_threshold_far_out_in_a_long_tail_is_learned(spark, larger_sample_dir):
+    train = read_features(spark, larger_sample_dir, "train", V2_1.view)
+    delays = train.dropna(subset="arrival_delay")
+    rows = delays.withColumn("satisfied", (delays.arrival_delay <= 240).cast("long"))
+    model = fit_classifier(rows, V2_1.features, BoostingParams(20))
+    late = rows.where("satisfied = 0")
+    missed = rows.where((model.margin() > 0) != (rows.satisfied == 1))
+    assert late.count() > 100 and missed.count() <= 2
+
+
+def test_few_values_all_stay_apart_and_a_heavy_one_has_its_own_bin(spark):
+    sizes = {"a": 33, "b": 255, "c": 256, "d": 5000}
+    columns = (f"if(id < 5000, id % {size}, 7) AS {name}" for name, size in sizes.items())
+    rows = spark.range(12_000).selectExpr(f"0 AS {binning.GROUP}", *columns)
+    counts = binning.value_counts(rows, FeatureSet(tuple(sizes)), [[0]])
+    a, b, c, d = (own for _, own in sorted(binning.learn_thresholds(counts, 255).items()))
+    assert (len(a), len(b)) == (32, 254) and len(c) >= 254 and 254 <= len(d) < 3 * 255
+    assert {6.5, 7.5} <= set(d) and max(np.diff(d)) <= 20
+
+
+def test_passes_over_spread_cells_give_the_same_trees_even_after_losing_cached_blocks(
+    spark, frame, monkeypatch
 ):
-    add_up = boosting._add_up
+    def trees(rows):
+        trainer = Trainer(rows, FEATURES, PARAMS, (rows.id % 3).cast("int"), [(0, 1), (1, 2)])
+        settings = [BoostingParams(2, 4, num_leaves=6), BoostingParams(3, 2)]
+        return [[_trees(own) for own in fits] for fits in trainer.fit(settings)]
+
+    expected, add_up = trees(frame), boosting._add_up
 
     def add_up_after_a_loss(*arguments):
         spark.catalog.clearCache()
         return add_up(*arguments)
 
     monkeypatch.setattr(boosting, "_add_up", add_up_after_a_loss)
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
-    monkeypatch.setattr(boosting, "FAN_IN", 3)
-    monkeypatch.setattr(cells, "MAX_CELLS_PER_TASK", 80)
-    again = fit_classifier(frame.repartition(5), FEATURES, PARAMS)
-    assert _margins(frame, again) == _margins(frame, fitted[0])
+    limits = {"MAX_BROADCAST_BYTES": 0, "CHECKPOINT_INTERVAL": 3, "STORED_BLOCK_BYTES": 300}
+    for name, limit in {**limits, "FAN_IN": 5}.items():
+        monkeypatch.setattr(boosting, name, limit)
+    assert trees(frame.repartition(5)) == expected
 
 
 def test_models_fitted_together_learn_nothing_from_each_other(frame, fitted):
-    other = frame.where("class != 'Eco'").selectExpr(
-        "id", "100 * rating AS rating", "class", "1 - satisfied AS satisfied"
+    other = frame.where("class != 'Eco'").withColumns(
+        {"rating": 0.7 * frame.rating, "satisfied": 1 - frame.satisfied}
     )
-    problems = [(other, FeatureSet(("rating",), ("class",))), (frame, FEATURES)]
-    (first,), (second,) = fit_classifiers(problems, [PARAMS])
-    assert first.ensemble.names == ["rating", "class (business)"]
-    assert _margins(frame, second) == _margins(frame, fitted[0])
+    first, second = fit_classifiers([other, frame], FEATURES, PARAMS)
+    assert first.ensemble.names == ["rating", "distance", "never", "class (business)", "flag"]
+    assert _trees(second) == _trees(fitted[0])
+
+
+def test_a_fit_on_some_of_the_prepared_features_equals_a_fresh_one(frame):
+    fewer = FEATURES.without("distance")
+    ((narrowed,),) = Trainer(frame, FEATURES, PARAMS).fit([PARAMS], fewer)
+    assert _trees(narrowed) == _trees(fit_classifier(frame, fewer, PARAMS))
 
 
 def test_reloaded_and_unscaled_models_score_like_the_fitted_one(frame, fitted):
@@ -161,8 +199,3 @@ def test_held_out_quality_keeps_up_with_mllib(spark, sample_dir):
 def test_impossible_parameters_are_refused(change):
     with pytest.raises(ValueError):
         replace(PARAMS, **change)
-
-
-def test_tasks_grow_with_the_cells():
-    assert [cells.task_count(n, cores=8) for n in (0, 5_000, 10**6, 10**9)] == [1, 3, 8, 500]
-    assert [cells.task_count(n, cores=4000) for n in (10**6, 10**8, 10**9)] == [16, 1000, 4000]

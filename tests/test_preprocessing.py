@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from paxlens.operators import preprocessing
 from paxlens.operators.preprocessing import Moments, OneHotEncoder, Preprocessor
 from paxlens.versions import FeatureSet
 from tests.support import assert_same_rows, rows_of
@@ -61,10 +60,9 @@ def test_strict_encoding_fails_on_an_unseen_level_but_not_on_null(train, fitted,
         newcomer.select(fitted.encoder.indicators(strict=True)).collect()
 
 
-def test_free_text_is_refused_instead_of_cut_short(train, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_LEVELS", 2)
+def test_free_text_is_refused_instead_of_cut_short(train):
     with pytest.raises(ValueError, match="levels"):
-        OneHotEncoder.fit(train, ["three"])
+        OneHotEncoder.fit(train, ["three"], max_levels=2)
 
 
 def test_preprocessor_survives_a_trip_through_json(fitted):

@@ -1,6 +1,7 @@
 """Cross-validation and the choice of parameters."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from paxlens.plans import studies
 from paxlens.sources.tables import read_features
 from paxlens.versions import RESTRICTED_SPACE, V1_1, V3_0, WIDE_SPACE, IntegerRange, LogRange
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import counting_reads, rows_of
 
 
 def test_a_fold_scores_like_a_model_that_never_saw_it(spark, awkward_dir):
@@ -30,6 +31,15 @@ def test_a_fold_scores_like_a_model_that_never_saw_it(spark, awkward_dir):
     assert folds[3].auc == pytest.approx(brute_force.auc(labels, margins))
 
 
+def test_validation_reads_the_rows_four_times_and_stores_each_once(spark, sample_dir):
+    rows = with_folds(read_features(spark, sample_dir, "train", V1_1.view))
+    counted, reads = counting_reads(rows)
+    validation = search.CrossValidation(counted, V1_1.features, BoostingParams())
+    assert validation.scores([BoostingParams(2), BoostingParams(3)]).count() == 10
+    assert reads.value <= 4 * rows.count()
+    assert validation._trainer._cells.frame.selectExpr("sum(n)").first()[0] == rows.count()
+
+
 def test_ranges_include_their_ends():
     assert [IntegerRange(3, 6).at(u) for u in (0, 0.24, 0.25, 0.99, 1)] == [3, 3, 4, 6, 6]
     assert [LogRange(0.01, 1).at(u) for u in (0, 0.5, 1)] == pytest.approx([0.01, 0.1, 1])
@@ -39,13 +49,13 @@ def test_ranges_include_their_ends():
 def run_search(spark, awkward_dir, monkeypatch):
     """The search, with a made-up score that peaks at 250 trees and a rate of 0.03."""
 
-    def scores(_rows, _features, settings):
+    def scores(settings):
         return [
             1 - ((p.n_estimators - 250) / 500) ** 2 - (math.log(p.learning_rate / 0.03) / 6) ** 2
             for p in settings
         ]
 
-    monkeypatch.setattr(search, "_mean_aucs", scores)
+    monkeypatch.setattr(search, "CrossValidation", lambda *_: SimpleNamespace(mean_aucs=scores))
     monkeypatch.setattr(search, "with_folds", lambda rows: rows)
     rows = read_features(spark, awkward_dir, "train", V3_0.view)
     return lambda space=RESTRICTED_SPACE, **more: search.search(rows, V3_0.features, space, **more)

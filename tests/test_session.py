@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from paxlens import session
+from paxlens.sources.scratch import Scratch
 from tests.support import rows_of
 
 
@@ -29,20 +30,25 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         session.shared_folder(_cluster_session(None))
 
 
-def test_an_iteration_keeps_one_checkpoint_of_its_state_and_leaves_none(spark):
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+def test_an_iteration_keeps_one_copy_of_its_state_and_leaves_none(spark):
+    folder = Path(urlparse(session.shared_folder(spark)).path)
     unrelated = session.checkpoint(spark.range(5))
     before = set(folder.iterdir())
-    with session.RollingCheckpoint() as state:
-        numbers = state.advance(spark.range(3))
-        for _ in range(2):
-            numbers = state.advance(numbers.selectExpr("id + 1 AS id"))
-        spark.catalog.clearCache()
-        assert rows_of(numbers) == [(2,), (3,), (4,)]
-        assert len(set(folder.iterdir()) - before) == 1
+    with Scratch(spark) as scratch:
+        start = numbers = scratch.store(spark.range(3))
+        for _ in range(3):
+            numbers = scratch.advance(numbers.selectExpr("id + 1 AS id"))
+        assert sorted(rows_of(numbers.union(start))) == [(n,) for n in range(6)]
+        (own,) = set(folder.iterdir()) - before
+        assert len(list(own.iterdir())) == 2
     assert set(folder.iterdir()) <= before and unrelated.count() == 5
 
 
+def test_a_new_output_folder_is_logged(spark, caplog):
+    with caplog.at_level("INFO", "paxlens"):
+        assert session.output_folder(spark, None, "job") in caplog.text
+
+
 def test_an_oversized_object_is_not_broadcast(monkeypatch):
     monkeypatch.setattr(session, "MAX_SHARED_BYTES", 100)
     with pytest.raises(ValueError, match="too many"):
