@@ -6,11 +6,21 @@ import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.functions.columns import name_at, quoted
-from paxlens.session import small_frame
+from paxlens.session import checkpoint, small_frame
+
+# In a frame with this column, each row stands for that many rows.
+WEIGHT = "_n"
+
+
+def row_total(frame: DataFrame, condition: str = "true") -> str:
+    """The SQL aggregate for the number of rows, weighted or not, that meet a condition."""
+    if WEIGHT not in frame.columns:
+        return f"count_if({condition})"
+    return f"coalesce(sum({WEIGHT}) FILTER (WHERE {condition}), 0)"
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
@@ -49,6 +59,52 @@ def per_value(
     )
 
 
+class MarginalCounts:
+    """Row counts by several combinations of columns, each also by ``key``, from a single scan."""
+
+    def __init__(self, frame: DataFrame, combinations: Sequence[tuple[str, ...]], key: str):
+        types = dict(frame.dtypes)
+
+        def fields(columns: tuple[str, ...]) -> dict[str, str]:
+            """Columns of one type share a few fields, which keeps the grouping key short."""
+            kinds = [types[name] for name in columns]
+            return {f"{kinds[i]}_{kinds[:i].count(kinds[i])}": c for i, c in enumerate(columns)}
+
+        self._key, self._fields = key, {own: fields(own) for own in combinations}
+        names = sorted({name for own in self._fields.values() for name in own})
+        entries = (
+            ", ".join([str(number), *(quoted(own[n]) if n in own else "NULL" for n in names)])
+            for number, own in enumerate(self._fields.values())
+        )
+        stacked = F.expr(f"stack({len(self._fields)}, {', '.join(entries)})")
+        long = frame.select(key, stacked.alias("_number", *names))
+        grouped = long.groupBy(*long.columns)
+        self._counts = checkpoint(grouped.agg(F.count("*").alias(WEIGHT)))
+
+    def of(self, combinations: Sequence[tuple[str, ...]]) -> DataFrame:
+        """Weighted rows for combinations without a common column, each null outside its own."""
+        numbers = {own: list(self._fields).index(own) for own in combinations}
+        columns = (
+            f"if(_number = {number}, {quoted(field)}, NULL) AS {quoted(name)}"
+            for own, number in numbers.items()
+            for field, name in self._fields[own].items()
+        )
+        chosen = self._counts.where(F.col("_number").isin(*numbers.values()))
+        return chosen.selectExpr(*columns, self._key, WEIGHT)
+
+
+def newest_per_key(frame: DataFrame, key: str, revision: Sequence[str]) -> DataFrame:
+    """The row with the highest ``revision``, null being the lowest, of each non-null key.
+
+    Spark applies the limit of one row per key before the shuffle as well as after it, so a key
+    that holds a third of the rows sends one row per task.
+    """
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, revision))
+    keyed = frame.where(F.col(key).isNotNull())
+    ranked = keyed.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
 def with_empty_cells(counts: DataFrame, axes: Mapping[str, Sequence]) -> DataFrame:
     """Give ``counts`` a row of zeros for each combination of axis values that it lacks."""
     types = dict(counts.dtypes)

@@ -7,19 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlens.functions.frames import per_value
+from paxlens.functions.frames import per_value, row_total
 from paxlens.operators.ordering import running_totals
 from paxlens.schema import TARGET
+from paxlens.session import checkpoint
 
 # A bar segment gets a label only if it holds more than this percentage of its bar.
 MIN_LABELLED_PERCENT = 5
 
-_COUNTS = ("count(*) AS n", f"sum({TARGET}) AS n_satisfied")
+
+def _counts(frame: DataFrame) -> list[str]:
+    return [f"{row_total(frame)} AS n", f"{row_total(frame, f'{TARGET} = 1')} AS n_satisfied"]
 
 
 def outcome_counts(frame: DataFrame, *groups: Column | str) -> DataFrame:
     """Per group, its rows ``n`` and the ``n_satisfied`` among them."""
-    return frame.groupBy(*groups).agg(*map(F.expr, _COUNTS))
+    return frame.groupBy(*groups).agg(*map(F.expr, _counts(frame)))
 
 
 def regroup(counts: DataFrame, *groups: Column | str) -> DataFrame:
@@ -31,7 +34,7 @@ def counts_by_value(
     frame: DataFrame, features: Sequence[str], cast: str | None = None
 ) -> DataFrame:
     """``outcome_counts`` for each ``feature`` and non-null ``value``, from a single scan."""
-    return per_value(frame, features, *_COUNTS, cast=cast).where("value IS NOT NULL")
+    return per_value(frame, features, *_counts(frame), cast=cast).where("value IS NOT NULL")
 
 
 def satisfied_share() -> Column:
@@ -53,8 +56,9 @@ def shares_by_value(
     frame: DataFrame, features: Sequence[str], cast: str | None = None
 ) -> DataFrame:
     """The satisfied share at each value of each feature, beside the ``overall_share``."""
-    overall = frame.agg(F.avg(TARGET)).scalar()
-    return with_share(counts_by_value(frame, features, cast)).withColumn("overall_share", overall)
+    counts = checkpoint(per_value(frame, features, *_counts(frame), cast=cast))
+    overall = counts.selectExpr("sum(n_satisfied) / sum(n)").scalar()
+    return with_share(counts.where("value IS NOT NULL")).withColumn("overall_share", overall)
 
 
 def share_matrix(frame: DataFrame, rows: str, columns: str, names: Mapping[int, str]) -> DataFrame:

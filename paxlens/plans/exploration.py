@@ -1,4 +1,7 @@
-"""Exploring what goes with satisfaction: the tables behind the charts."""
+"""Exploring what goes with satisfaction: the tables behind the charts.
+
+The full report hands its sections ``counted``: weighted rows that stand in for the input.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paxlens.functions.columns import place
 from paxlens.functions.frames import for_each, with_empty_cells
-from paxlens.functions.rowwise import row_median
+from paxlens.functions.rowwise import row_count, row_median, row_sum
 from paxlens.operators import association, histograms, outcomes
 from paxlens.operators.evaluation import ranking_summary, support
 from paxlens.operators.ordering import percentile, ranked_values
@@ -34,12 +37,18 @@ LOG_DELAY_EDGES = (*range(10), *(1600 ** (i / 49) for i in range(16, 50)))
 REDUNDANCY_THRESHOLD = 0.5
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_cleaned(spark, data_dir, TRAIN)
+def _train(spark: SparkSession, data_dir: str, counted: DataFrame | None = None) -> DataFrame:
+    return counted or read_cleaned(spark, data_dir, TRAIN)
+
+
+def with_rating_summaries(cleaned: DataFrame) -> DataFrame:
+    """Add the sum, the number and the median of each respondent's ratings."""
+    summaries = {"rating_total": row_sum, "n_ratings": row_count, "median_rating": row_median}
+    return cleaned.withColumns({name: F.expr(sql(RATINGS)) for name, sql in summaries.items()})
 
 
-def _raw_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = for_both_splits(lambda split: read_raw(spark, data_dir, split))
+def _raw_delays(spark: SparkSession, data_dir: str, counted: DataFrame | None = None) -> DataFrame:
+    raw = counted or for_both_splits(lambda split: read_raw(spark, data_dir, split))
     return raw.selectExpr(
         "split", f"{RAW_DEPARTURE_DELAY} AS departure", f"{RAW_ARRIVAL_DELAY} AS arrival"
     )
@@ -49,23 +58,30 @@ def _with_unsatisfied(counts: DataFrame) -> DataFrame:
     return counts.withColumn("n_unsatisfied", F.expr("n - n_satisfied"))
 
 
-def rating_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_outcome_shares(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """The satisfied share at each value of each of the 14 ratings."""
-    shares = outcomes.shares_by_value(_train(spark, data_dir), RATINGS)
+    shares = outcomes.shares_by_value(_train(spark, data_dir, counted), RATINGS)
     return shares.withColumnRenamed("value", "rating")
 
 
-def category_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_outcome_shares(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """The satisfied share at each level of gender, loyalty, travel type and class."""
-    shares = outcomes.shares_by_value(_train(spark, data_dir), CATEGORICAL_FEATURES, "string")
+    train = _train(spark, data_dir, counted)
+    shares = outcomes.shares_by_value(train, CATEGORICAL_FEATURES, "string")
     return shares.withColumnRenamed("value", "level")
 
 
-def travel_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_class_split(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Class and travel type told apart: each one inside and outside the other's business group."""
     travel_type = F.expr("if(is_personal_travel = 1, 'Personal Travel', 'Business Travel')")
     return outcomes.contrast_groups(
-        _train(spark, data_dir).withColumn("travel_type", travel_type),
+        _train(spark, data_dir, counted).withColumn("travel_type", travel_type),
         [("class", "Business", "travel_type"), ("travel_type", "Business Travel", "class")],
     )
 
@@ -95,11 +111,13 @@ def zero_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each(effects, "feature", RATINGS, zero=["n_rated", "n_zero"])
 
 
-def missing_arrival_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_arrival_histogram(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Departure delays where the arrival delay is missing, in five-minute bins up to 195."""
     width, high = 5, 195
     counts = (
-        _raw_delays(spark, data_dir)
+        _raw_delays(spark, data_dir, counted)
         .where(f"arrival IS NULL AND departure BETWEEN 0 AND {high}")
         .groupBy("split", histograms.step_start("departure", width, high).alias("bin_low"))
         .agg(F.count("*").alias("n"))
@@ -108,34 +126,46 @@ def missing_arrival_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.selectExpr("split", "bin_low", f"bin_low + {width} AS bin_high", "n")
 
 
-def delay_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_histograms(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Both delays in ten-minute bins, with the satisfied share of each bin."""
-    bins = histograms.fixed_width_histograms(_train(spark, data_dir), DELAYS, width=10)
+    bins = histograms.fixed_width_histograms(_train(spark, data_dir, counted), DELAYS, width=10)
     return outcomes.with_share(bins)
 
 
-def auto_bin_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_bin_histograms(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Age and flight distance in bins sized from the data, with each bin's satisfied share."""
-    bins = histograms.automatic_histograms(_train(spark, data_dir), ["age", "flight_distance"])
-    return outcomes.with_share(bins)
+    train = _train(spark, data_dir, counted)
+    return outcomes.with_share(histograms.automatic_histograms(train, ["age", "flight_distance"]))
 
 
-def log_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_delay_histogram(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Where satisfaction drops with arrival delay: bins of a minute at first, then log-spaced."""
-    bins = histograms.edge_histogram(_train(spark, data_dir), "arrival_delay", LOG_DELAY_EDGES)
+    train = _train(spark, data_dir, counted)
+    bins = histograms.edge_histogram(train, "arrival_delay", LOG_DELAY_EDGES)
     return outcomes.with_share(bins)
 
 
-def mean_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_rating_histogram(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """The respondents' mean ratings in 20 equal bins, in total and by outcome."""
-    return _with_unsatisfied(histograms.row_mean_histogram(_train(spark, data_dir), RATINGS, 20))
+    rows = counted or with_rating_summaries(_train(spark, data_dir))
+    bins = histograms.mean_histogram(rows, "rating_total", "n_ratings", len(RATINGS), n_bins=20)
+    return _with_unsatisfied(bins)
 
 
-def median_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_rating_counts(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """Respondents by their median rating, in total and by outcome."""
-    median = F.expr(row_median(RATINGS)).alias("median_rating")
-    rated = _train(spark, data_dir).dropna(how="all", subset=list(RATINGS))
-    return _with_unsatisfied(outcomes.outcome_counts(rated, median))
+    rows = counted or with_rating_summaries(_train(spark, data_dir))
+    return _with_unsatisfied(outcomes.outcome_counts(rows, "median_rating").dropna())
 
 
 def delay_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,15 +185,15 @@ def delay_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the raw arrival delay follows the departure delay in each split."""
-    spreads = "sqrt(var_pop(departure) * var_pop(arrival))"
+    covariance = "covar_pop(departure, arrival)"
+    # Rounding must not let the covariance outgrow the spreads that bound it.
+    spreads = "nullif(sqrt(var_pop(departure) * var_pop(arrival)), 0)"
+    pearson = f"sign({covariance}) * least(abs({covariance}), {spreads}) / {spreads}"
     correlations = (
         _raw_delays(spark, data_dir)
         .where("departure IS NOT NULL AND arrival IS NOT NULL")
         .groupBy("split")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.expr(f"try_divide(covar_pop(departure, arrival), {spreads}) AS correlation"),
-        )
+        .agg(F.count("*").alias("n_pairs"), F.expr(pearson).alias("correlation"))
     )
     return for_each(correlations, "split", SPLITS, zero=["n_pairs"])
 
@@ -173,10 +203,13 @@ def _rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(rates).drop("n_satisfied")
 
 
-def booking_wifi_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_wifi_satisfaction(
+    spark: SparkSession, data_dir: str, *, counted: DataFrame | None = None
+) -> DataFrame:
     """The satisfaction rate and its standard error for each pair of booking and wifi ratings."""
     pair = ["online_booking_ease", "wifi_service"]
-    rated = _train(spark, data_dir).where(" AND ".join(f"{name} IS NOT NULL" for name in pair))
+    both_given = " AND ".join(f"{name} IS NOT NULL" for name in pair)
+    rated = _train(spark, data_dir, counted).where(both_given)
     label = F.format_string("%.2f\n(%.3f)", "mean_satisfied", "sem")
     rates = _rates(outcomes.outcome_counts(rated, *pair))
     return rates.withColumn("label", F.when(F.col("sem").isNotNull(), label))

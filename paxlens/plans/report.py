@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paxlens.functions.frames import WEIGHT, MarginalCounts
 from paxlens.plans import exploration, quality
-from paxlens.session import concurrently, output_folder, small_frame
+from paxlens.schema import (
+    CATEGORICAL_FEATURES,
+    DELAYS,
+    RATINGS,
+    RAW_ARRIVAL_DELAY,
+    RAW_DEPARTURE_DELAY,
+    RAW_TYPES,
+    TARGET,
+    TRAIN,
+)
+from paxlens.session import checkpoint, concurrently, output_folder, small_frame
 from paxlens.sources import snapshots
+from paxlens.sources.tables import for_both_splits, read_cleaned, read_raw
 
-# The slowest sections come first, so that the short ones fill the gaps.
-SECTIONS = (
-    exploration.association_matrix,
-    exploration.auto_bin_histograms,
-    exploration.mean_rating_histogram,
-    exploration.delay_histograms,
-    exploration.log_delay_histogram,
-    exploration.median_rating_counts,
-    exploration.rating_outcome_shares,
-    exploration.category_outcome_shares,
-    exploration.booking_wifi_satisfaction,
-    exploration.travel_class_split,
-    exploration.delay_correlation,
+
+def _each(*columns: str) -> list[tuple[str]]:
+    return [(name,) for name in columns]
+
+
+# The sections about the train split, with the combinations of columns whose counts they need.
+TRAIN_SECTIONS = {
+    exploration.auto_bin_histograms: _each("age", "flight_distance"),
+    exploration.mean_rating_histogram: [("rating_total", "n_ratings")],
+    exploration.delay_histograms: _each(*DELAYS),
+    exploration.log_delay_histogram: _each("arrival_delay"),
+    exploration.median_rating_counts: _each("median_rating"),
+    exploration.rating_outcome_shares: _each(*RATINGS),
+    exploration.category_outcome_shares: _each(*CATEGORICAL_FEATURES),
+    exploration.booking_wifi_satisfaction: [("online_booking_ease", "wifi_service")],
+    exploration.travel_class_split: [("class", "is_personal_travel")],
+}
+# The checks of both splits, which need only the outline of a raw row.
+OUTLINE_SECTIONS = (
     exploration.missing_arrival_histogram,
     quality.column_summary,
     quality.missing_values,
@@ -28,19 +49,54 @@ SECTIONS = (
     quality.category_levels,
     quality.class_balance,
 )
+# Correlations and ids cannot be had from counts by value.
+ROW_SECTIONS = (
+    exploration.association_matrix,
+    exploration.delay_correlation,
+    quality.split_id_uniqueness,
+)
+
+
+def _train_counts(spark: SparkSession, data_dir: str) -> dict[Callable, dict]:
+    rows = exploration.with_rating_summaries(read_cleaned(spark, data_dir, TRAIN))
+    counts = MarginalCounts(rows, sum(TRAIN_SECTIONS.values(), []), TARGET)
+    return {section: {"counted": counts.of(needs)} for section, needs in TRAIN_SECTIONS.items()}
+
+
+def _outlines(spark: SparkSession, data_dir: str) -> dict[Callable, dict]:
+    """Count raw rows by their text, their nulls, and what the audit asks about their delays."""
+    arrival, departure = RAW_ARRIVAL_DELAY, RAW_DEPARTURE_DELAY
+    outline = {
+        **{c: c if kind == "string" else f"nvl2({c}, 0L, NULL)" for c, kind in RAW_TYPES.items()},
+        departure: f"if({arrival} IS NULL OR {departure} IS NULL, {departure}, 0)",
+        arrival: f"int({arrival} != rint({arrival})) / 2",
+    }
+    raw = for_both_splits(lambda split: read_raw(spark, data_dir, split))
+    grouped = raw.groupBy("split", *(F.expr(sql).alias(name) for name, sql in outline.items()))
+    counted = checkpoint(grouped.agg(F.count("*").alias(WEIGHT)))
+    return dict.fromkeys(OUTLINE_SECTIONS, {"counted": counted})
+
+
+def _rows(_spark: SparkSession, _data_dir: str) -> dict[Callable, dict]:
+    return dict.fromkeys(ROW_SECTIONS, {})
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table behind every check and chart; return each section's stored size.
 
-    The sections run side by side, each scanning only its own columns. The further table
+    Two scans give the counts that 15 of the 17 sections are made from. The further table
     ``split_id_uniqueness`` says whether each split has one row per respondent.
     """
     folder = output_folder(spark, out_dir, "report")
 
-    def write(section) -> tuple[str, int, int]:
-        stored = snapshots.publish(section(spark, data_dir), f"{folder}/{section.__name__}")
+    def write(task: tuple[Callable, Mapping]) -> tuple[str, int, int]:
+        section, shared = task
+        table = section(spark, data_dir, **shared)
+        stored = snapshots.publish(table, f"{folder}/{section.__name__}")
         return section.__name__, stored.count(), len(stored.columns)
 
-    *sizes, _ = concurrently(spark, write, (*SECTIONS, quality.split_id_uniqueness))
+    def write_all(prepare: Callable) -> list[tuple[str, int, int]]:
+        return concurrently(spark, write, prepare(spark, data_dir).items())
+
+    *sizes, _ids = sum(concurrently(spark, write_all, [_train_counts, _outlines, _rows]), [])
     return small_frame(spark, sizes, "section string, n_rows bigint, n_columns int")

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from paxlens.operators import association, histograms
-from paxlens.plans import features, quality, report
+from paxlens.plans import assessment, exploration, features, quality, report
 from paxlens.sources import snapshots
+from tests import made_up
 from tests.support import assert_matches_statement, assert_same_rows, rows_of
 
 
@@ -78,6 +79,24 @@ def test_an_outlier_outside_a_pair_does_not_disturb_it(spark):
     assert_same_rows(found, [("a", "b", 80, np.corrcoef(np.array(rows[1:]).T)[0, 1])])
 
 
+@pytest.mark.parametrize("slope", [0.1, -3.3])
+def test_a_perfect_correlation_stays_in_range_and_an_empty_split_keeps_its_rows(
+    spark, tmp_path, slope
+):
+    rows = [
+        made_up.respondent(n, departure_delay_in_minutes=n, arrival_delay_in_minutes=slope * n)
+        for n in (0, 1, 4, 9, 16, 25, 36)
+    ]
+    made_up.write_table(tmp_path, "train_raw", rows)
+    made_up.write_table(tmp_path, "test_raw", [])
+    made_up.write_models(tmp_path)
+    test, train = sorted(rows_of(exploration.delay_correlation(spark, str(tmp_path))))
+    assert test == ("test", 0, None) and 1 - 1e-12 < train[2] * np.sign(slope) <= 1
+    job = assessment.compare_saved_models if slope > 0 else assessment.boosting_round_curve
+    per_split = job(spark, str(tmp_path)).groupBy("split").count()
+    assert_same_rows(per_split, [("test", 5), ("train", 5)])
+
+
 def test_associations_of_twins_constants_and_unique_levels(spark):
     frame = spark.range(60).selectExpr(
         "nullif(id % 3, 0) AS kind",
