@@ -2,35 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paxlens.functions.frames import newest_per_key
 from paxlens.schema import FEED_TYPES, ID, RAW_TYPES
 from paxlens.session import checkpoint
 
 # Of two responses the later submission wins, null being the earliest, then the later delivery.
 REVISION = ("submitted_at", "delivery_id")
-# The ids of up to this many changes are broadcast, some 200 MB as a hash table.
+# The ids of up to this many responses are broadcast, some 200 MB as a hash table.
 MAX_BROADCAST_IDS = 4_000_000
 
 
-def _revision() -> Column:
-    return F.struct(*REVISION)
-
-
 def latest_per_id(responses: DataFrame) -> DataFrame:
-    """Each id's current response; rows without an id are left out.
-
-    Spark applies the limit of one row per id before the shuffle as well as after it, so an id
-    that holds a third of the feed sends one row per task. Copies need no separate step.
-    """
-    newest_first = Window.partitionBy(ID).orderBy(*map(F.desc_nulls_last, REVISION))
-    return (
-        responses.where(F.col(ID).isNotNull())
-        .withColumn("_rank", F.row_number().over(newest_first))
-        .where("_rank = 1")
-        .drop("_rank")
-    )
+    """Each id's current response. Rows without an id are left out, and copies count once."""
+    return newest_per_key(responses, ID, REVISION)
 
 
 def as_merged_table(raw: DataFrame) -> DataFrame:
@@ -39,25 +26,38 @@ def as_merged_table(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_TYPES, F.lit("kept").alias("origin"), *unrevised)
 
 
-def pending_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """The feed's responses that are newer than what the merged ``table`` holds for their ids.
+def merge_feed(table: DataFrame, feed: DataFrame) -> DataFrame:
+    """Replace or insert whole rows wherever the feed is newer than the merged ``table``.
 
-    The table remembers the revision of each row, so feeds may come in any order, or twice.
+    The table remembers the revision of each row, so feeds may come in any order, or twice. A small
+    feed leaves it unshuffled, and if such a feed changes nothing ``table`` itself is returned. A
+    large feed takes one full outer join.
     """
-    stored = table.select(ID, _revision().alias("stored"), F.col("origin").alias("was"))
-    origin = F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted")
-    return checkpoint(
-        latest_per_id(feed)
-        .join(stored, ID, "left")
-        .where(F.col("was").isNull() | (_revision() > F.col("stored")))
-        .withColumn("origin", origin)
-        .select(*table.columns)
-    )
-
-
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace or insert whole rows. ``table`` is shuffled only if the changes are many."""
-    ids = changes.select(ID)
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return table.join(ids, ID, "left_anti").unionByName(changes)
+    latest = checkpoint(latest_per_id(feed).select(*RAW_TYPES, *REVISION))
+    if latest.count() > MAX_BROADCAST_IDS:
+        paired = _paired(latest, table, "full")
+        current = F.when(_is_newer(), _changed()).otherwise(F.col("old"))
+        return paired.select(current.alias("row")).select("row.*")
+
+    touched = table.select(ID, "origin", *REVISION).join(F.broadcast(latest.select(ID)), ID, "semi")
+    changes = checkpoint(_paired(latest, touched, "left").where(_is_newer()).select(_changed()))
+    if changes.isEmpty():
+        return table
+    untouched = table.join(F.broadcast(changes.select(f"row.{ID}")), ID, "anti")
+    return untouched.unionByName(changes.select("row.*"))
+
+
+def _paired(latest: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    new, old = F.struct("*").alias("new"), F.struct("*").alias("old")
+    return latest.select(ID, new).join(table.select(ID, old), ID, how)
+
+
+def _is_newer() -> Column:
+    new, old = (F.struct(*(f"{side}.{name}" for name in REVISION)) for side in ("new", "old"))
+    return F.col("old").isNull() | (new > old)
+
+
+def _changed() -> Column:
+    origin = F.when(F.col("old.origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    answers, revision = ([f"new.{name}" for name in names] for names in (RAW_TYPES, REVISION))
+    return F.struct(*answers, origin.alias("origin"), *revision).alias("row")

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlens.functions.frames import stack
-from paxlens.operators.corrections import apply_changes, as_merged_table, pending_changes
+from paxlens.operators.corrections import as_merged_table, merge_feed
 from paxlens.operators.preprocessing import Moments, Scaler
-from paxlens.schema import ID, RAW_TYPES, SPLITS, TRAIN
+from paxlens.schema import FEED_TYPES, ID, RAW_TYPES, SPLITS, TRAIN, ddl
 from paxlens.session import output_folder, small_frame, spread
 from paxlens.sources import files, snapshots
 from paxlens.sources.csv_lines import parse_lines, read_lines
-from paxlens.sources.tables import read_features, read_feed, read_raw, table_path
+from paxlens.sources.tables import read_features, read_feed, read_raw, table_digest, table_path
 from paxlens.streaming.feed import first_deliveries
 from paxlens.streaming.monitors import response_features
-from paxlens.versions import V2_1, ModelVersion
+from paxlens.versions import V2_1, ModelVersion, accepts_version_names
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,22 +61,24 @@ def upsert_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge the feed into ``train_merged``, a stored copy of the train split, one row per id.
 
     An id's latest response replaces its whole row, and ``origin`` says whether a row was kept,
-    updated or inserted. Responses without an id go to ``responses_without_id``. A run with
-    nothing new writes nothing.
+    updated or inserted. Responses without an id go to ``responses_without_id``. A rerun on the
+    same feed writes nothing.
     """
     folder = output_folder(spark, out_dir, "merged")
+    location, feed_state = f"{folder}/train_merged", table_digest(spark, data_dir, "survey_feed")
+    if snapshots.note(spark, location, "feed") == feed_state:
+        return snapshots.read(spark, location).select(*RAW_TYPES, "origin")
     feed = read_feed(spark, data_dir)
     _set_aside(first_deliveries(feed.where(F.col(ID).isNull())), f"{folder}/responses_without_id")
 
-    location = f"{folder}/train_merged"
     is_stored = bool(snapshots.current_paths(spark, location))
     if is_stored:
         table = snapshots.read(spark, location)
     else:
         table = as_merged_table(read_raw(spark, data_dir, TRAIN))
-    changes = pending_changes(table, feed)
-    if not (is_stored and changes.isEmpty()):
-        table = snapshots.publish(apply_changes(table, changes), location)
+    merged = merge_feed(table, feed)
+    if merged is not table or not is_stored:
+        table = snapshots.publish(merged, location, feed=feed_state)
     return table.select(*RAW_TYPES, "origin")
 
 
@@ -91,49 +93,66 @@ def _set_aside(deliveries: DataFrame, location: str) -> None:
         snapshots.publish(unknown, location, append=True)
 
 
+@accepts_version_names
 def incremental_scaler_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V2_1
 ) -> DataFrame:
     """Carry the train split's scaling statistics forward through each month of the feed.
 
-    The running statistics are saved per month of arrival. A later run reads neither the train
-    split nor any closed month again. The newest saved month may have been incomplete, so it is
-    worked out afresh from the month before it, which also makes a repeated run harmless.
+    Each month of arrival has its own statistics saved, and the running totals are chained from
+    those. A later run works out only the months that new feed files have deliveries for, however
+    long ago those months began, and never reads the train split again. A repeated run changes
+    nothing, and a stopped one goes on after the last month that it saved.
     """
     folder = output_folder(spark, out_dir, "scaler")
     features = version.features.numeric
-
-    def load(name: str) -> Scaler:
-        return Scaler.from_row(files.read_json(spark, f"{folder}/{name}.json"), features)
-
-    def save(name: str, scaler: Scaler) -> None:
-        files.write_json(spark, f"{folder}/{name}.json", scaler.moments)
-
     if not files.exists(spark, f"{folder}/train.json"):
-        save("train", Scaler.fit(read_features(spark, data_dir, TRAIN, version.view), features))
-    names = (name for name in files.list_names(spark, f"{folder}/months") if name.endswith(".json"))
-    months = (dt.date.fromisoformat(name.removesuffix(".json")) for name in names)
-    saved = {month: load(f"months/{month}") for month in months}
+        train = Scaler.fit(read_features(spark, data_dir, TRAIN, version.view), features)
+        files.write_json(spark, f"{folder}/train.json", train.moments)
+    _update_months(spark, table_path(spark, data_dir, "survey_feed"), folder, version)
+
+    running, rows = Scaler.from_row(files.read_json(spark, f"{folder}/train.json"), features), []
+    for month, saved in _saved_months(spark, folder).items():
+        running = running.merge(Scaler.from_row(saved["moments"], features))
+        rows += [(month, name, own.n, own.mean, own.std) for name, own in running.moments.items()]
+    files.write_json(spark, f"{folder}/current.json", running.moments)
+    schema = "month_start date, feature string, n bigint, running_mean double, running_std double"
+    return small_frame(spark, rows, schema)
+
+
+def _saved_months(spark: SparkSession, folder: str) -> dict[dt.date, dict]:
+    return {
+        dt.date.fromisoformat(name[:10]): files.read_json(spark, f"{folder}/months/{name}")
+        for name in files.list_names(spark, f"{folder}/months")
+        if name.endswith(".json")
+    }
 
-    feed = read_feed(spark, data_dir)
+
+def _update_months(spark: SparkSession, feed_path: str, folder: str, version: ModelVersion) -> None:
+    """Save the statistics of every month that a file not yet taken in has deliveries for."""
+    listing, record = files.listing(spark, feed_path), f"{folder}/files.json"
+    known = files.read_json(spark, record) if files.exists(spark, record) else {}
+    new_files = [path for path, state in listing.items() if known.get(path) != state]
+    if not new_files:
+        return
+    reader, feed_state = spark.read.schema(ddl(FEED_TYPES)), files.digest(listing)
+    month = F.trunc(F.col("received_at").cast("date"), "month").alias("month")
+    feed, saved = reader.parquet(feed_path), _saved_months(spark, folder)
     if saved:
-        feed = feed.where(f"received_at >= TIMESTAMP_NTZ '{max(saved)}'")
-    arrival_month = F.trunc(F.col("received_at").cast("date"), "month").alias("month")
-    arrivals = response_features(feed, version.view).select("delivery_id", arrival_month, *features)
+        touched = [own for (own,) in reader.parquet(*new_files).select(month).distinct().collect()]
+        spans = (
+            f"received_at >= TIMESTAMP_NTZ '{first}' "
+            f"AND received_at < TIMESTAMP_NTZ '{first}' + INTERVAL 1 MONTH"
+            for first in touched
+            if saved.get(first, {}).get("feed") != feed_state
+        )
+        feed = feed.where(" OR ".join(spans) or "false")
+
+    features = version.features.numeric
+    arrivals = response_features(feed, version.view).select("delivery_id", month, *features)
     # Copies are equal in all columns, so distinct rows are distinct deliveries.
     monthly = arrivals.distinct().groupBy("month").agg(*map(Moments.of, features))
     for row in sorted(monthly.collect()):
-        previous = max((month for month in saved if month < row.month), default=None)
-        before = saved[previous] if previous else load("train")
-        saved[row.month] = before.merge(Scaler.from_row(row, features))
-        save(f"months/{row.month}", saved[row.month])
-
-    return small_frame(
-        spark,
-        [
-            (month, name, moments.n, moments.mean, moments.std)
-            for month, scaler in saved.items()
-            for name, moments in scaler.moments.items()
-        ],
-        "month_start date, feature string, n bigint, running_mean double, running_std double",
-    )
+        own = {"moments": Scaler.from_row(row, features).moments, "feed": feed_state}
+        files.write_json(spark, f"{folder}/months/{row.month}.json", own)
+    files.write_json(spark, record, listing, indent=None)

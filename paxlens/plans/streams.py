@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxlens.operators.corrections import latest_per_id
+from paxlens.operators.corrections import REVISION
 from paxlens.operators.preprocessing import Scaler
-from paxlens.schema import TRAIN
+from paxlens.schema import ID, TRAIN
 from paxlens.session import output_folder
 from paxlens.sources.tables import read_features, read_saved_model, table_path
 from paxlens.streaming import feed, monitors
-from paxlens.versions import V3_0, ModelVersion
+from paxlens.versions import V3_0, ModelVersion, accepts_version_names
 
 
 def _arrivals(spark: SparkSession, data_dir: str, version: ModelVersion) -> DataFrame:
@@ -26,6 +26,7 @@ def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, out_dir, 'streams')}/{name}"
 
 
+@accepts_version_names
 def stream_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V3_0
 ) -> DataFrame:
@@ -34,6 +35,7 @@ def stream_feature_table(
     return feed.append_rows(rows, _folder(spark, out_dir, f"{version.name}/features"))
 
 
+@accepts_version_names
 def stream_current_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V3_0
 ) -> DataFrame:
@@ -42,7 +44,8 @@ def stream_current_scores(
     current = feed.keep_latest(
         _arrivals(spark, data_dir, version),
         prepare=lambda responses: monitors.score_rows(responses, model),
-        latest=latest_per_id,
+        key=ID,
+        revision=REVISION,
         folder=_folder(spark, out_dir, f"{version.name}/current_scores"),
     )
     return current.drop("submitted_at")
@@ -56,6 +59,7 @@ def stream_daily_satisfaction(
     return feed.keep_summary(daily, _folder(spark, out_dir, "daily_satisfaction"))
 
 
+@accepts_version_names
 def stream_model_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V3_0
 ) -> DataFrame:
@@ -65,6 +69,7 @@ def stream_model_quality(
     return feed.keep_summary(weekly, _folder(spark, out_dir, f"{version.name}/weekly_quality"))
 
 
+@accepts_version_names
 def stream_input_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V3_0
 ) -> DataFrame:

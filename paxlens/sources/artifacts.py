@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
@@ -16,6 +14,7 @@ from paxlens.sources import files
 from paxlens.versions import ModelVersion
 
 PARAMS_FILE = "best_params.json"
+SEARCH_FILE = "search.json"
 MODEL_FILE = "model.json"
 METRICS_FILE = "metrics.json"
 
@@ -29,7 +28,8 @@ _WRITTEN_BY = {
 class ModelStore:
     """One version's parameters, model and metrics, as JSON files in the version's own folder.
 
-    Each file appears all at once, so a stopped job never leaves half of one.
+    Each file appears all at once, so a stopped job never leaves half of one. Each stage also
+    records its ``inputs``, so that a restart can tell whether its output is still current.
     """
 
     def __init__(self, spark: SparkSession, models_dir: str, version: ModelVersion):
@@ -39,12 +39,16 @@ class ModelStore:
     def save_params(self, params: BoostingParams) -> None:
         files.write_json(self.spark, f"{self.folder}/{PARAMS_FILE}", asdict(params))
 
+    def record_search(self, inputs: Mapping[str, Any] | None) -> None:
+        """Note what the parameters were searched with, or None while a search replaces them."""
+        files.write_json(self.spark, f"{self.folder}/{SEARCH_FILE}", {"inputs": inputs})
+
     def load_params(self) -> BoostingParams:
         return BoostingParams(**self._load(PARAMS_FILE))
 
-    def save_model(self, classifier: Classifier) -> None:
+    def save_model(self, classifier: Classifier, inputs: str | None = None) -> None:
         content = classifier.to_dict()
-        content["fingerprint"] = hashlib.sha256(json.dumps(content).encode()).hexdigest()
+        content |= {"fingerprint": files.digest(content), "inputs": inputs}
         files.write_json(self.spark, f"{self.folder}/{MODEL_FILE}", content, indent=None)
 
     def load_model(self) -> Classifier:
@@ -54,24 +58,30 @@ class ModelStore:
         """A digest that changes whenever the stored model does."""
         return self._load(MODEL_FILE)["fingerprint"]
 
-    def save_metrics(self, metrics: Mapping[str, Any], model: str) -> None:
+    def save_metrics(
+        self, metrics: Mapping[str, Any], model: str, inputs: str | None = None
+    ) -> None:
         """Store ``metrics`` with a note of which ``model`` they measure."""
-        content = {"model_version": self.version.name, "model": model, **metrics}
+        content = {"model_version": self.version.name, "model": model, "inputs": inputs, **metrics}
         files.write_json(self.spark, f"{self.folder}/{METRICS_FILE}", content)
 
     def load_metrics(self) -> dict[str, Any]:
         return self._load(METRICS_FILE)
 
-    def has_params(self) -> bool:
-        return bool(self._peek(PARAMS_FILE))
+    def has_current_params(self, inputs: Mapping[str, Any]) -> bool:
+        """Whether parameters are stored that were searched with ``inputs``, or set by hand."""
+        searched_with = self._peek(SEARCH_FILE).get("inputs", inputs)
+        return bool(self._peek(PARAMS_FILE)) and searched_with == inputs
 
-    def has_current_model(self) -> bool:
-        """Whether a model is stored that was trained with the stored parameters."""
-        return self._peek(MODEL_FILE).get("params") == asdict(self.load_params())
+    def has_current_model(self, inputs: str) -> bool:
+        """Whether a model is stored that was trained on ``inputs`` with the stored parameters."""
+        model = self._peek(MODEL_FILE)
+        return model.get("inputs") == inputs and model["params"] == asdict(self.load_params())
 
-    def has_current_metrics(self) -> bool:
-        """Whether metrics are stored that measure the stored model."""
-        return self._peek(METRICS_FILE).get("model") == self.model_fingerprint()
+    def has_current_metrics(self, inputs: str) -> bool:
+        """Whether metrics are stored that measure the stored model on ``inputs``."""
+        metrics = self._peek(METRICS_FILE)
+        return metrics.get("inputs") == inputs and metrics["model"] == self.model_fingerprint()
 
     def _load(self, name: str) -> dict[str, Any]:
         try:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
 from typing import Any
 
@@ -37,6 +39,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of change of each data file at or under ``path``, by its address."""
+    system, location = _locate(spark, path)
+    found, entries, root = {}, system.listFiles(location, True), location.toString()
+    while entries.hasNext():
+        status = entries.next()
+        address = status.getPath().toString()
+        if not re.search("/[._]", address.removeprefix(root)):
+            found[address] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
+def digest(content: Any) -> str:
+    """A short text that changes whenever the JSON form of ``content`` does."""
+    return hashlib.sha256(json.dumps(content, sort_keys=True).encode()).hexdigest()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):

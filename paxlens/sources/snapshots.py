@@ -2,9 +2,9 @@
 
 A table is a folder of numbered Parquet snapshots. A snapshot counts once its commit file
 exists, and readers take the newest one. A job that stops halfway thus leaves the old table in
-place, and a job may read the table that it is replacing. Nothing is deleted here: how long
-superseded snapshots are kept is for the storage's retention rules. A table has one writer at
-a time.
+place, and a job may read the table that it is replacing. Nothing is deleted here:
+``superseded_paths`` names the folders that their owner can remove safely. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paxlens.functions.frames import newest_per_key
 from paxlens.session import concurrently
 from paxlens.sources import files
 
@@ -31,19 +32,32 @@ def _snapshot_paths(spark: SparkSession, table: str) -> list[str]:
     return [f"{table}/snapshot-{number:06d}" for number in (*numbers, max(numbers, default=0) + 1)]
 
 
-def _commit(frame: DataFrame, snapshot: str, append: bool = False, data: str = "") -> DataFrame:
+def _commit(
+    frame: DataFrame, snapshot: str, append: bool = False, data: str = "", **notes
+) -> DataFrame:
     """Make a snapshot count. ``data`` leads from it to its files if they lie elsewhere."""
     spark, schema = frame.sparkSession, frame.schema
-    commit = {"append": append, "data": data, "schema": schema.jsonValue()}
+    commit = {"append": append, "data": data, "schema": schema.jsonValue(), **notes}
     files.write_json(spark, f"{snapshot}/{COMMIT_FILE}", commit)
     return spark.read.schema(schema).parquet(snapshot + data)
 
 
-def publish(frame: DataFrame, table: str, *, append: bool = False) -> DataFrame:
-    """Replace ``table`` by ``frame``, or add to it, and return the stored rows of ``frame``."""
+def publish(frame: DataFrame, table: str, *, append: bool = False, **notes) -> DataFrame:
+    """Replace ``table`` by ``frame``, or add to it, and return the stored rows of ``frame``.
+
+    ``notes`` are committed together with the rows.
+    """
     snapshot = _snapshot_paths(frame.sparkSession, table)[-1]
     frame.write.parquet(snapshot)
-    return _commit(frame, snapshot, append)
+    return _commit(frame, snapshot, append, **notes)
+
+
+def upsert(changes: DataFrame, table: str, key: str, revision: Sequence[str]) -> None:
+    """Add rows, one per ``key``, at a cost that follows their number and not the table's size.
+
+    Of all rows of a key, ``read`` gives the one with the highest ``revision``.
+    """
+    publish(changes, table, append=True, key=key, revision=list(revision))
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -97,4 +111,19 @@ def read(spark: SparkSession, table: str) -> DataFrame:
     if not commits:
         raise FileNotFoundError(f"no table has been published at {table}")
     newest = next(iter(commits.values()))
-    return spark.read.schema(StructType.fromJson(newest["schema"])).parquet(*commits)
+    rows = spark.read.schema(StructType.fromJson(newest["schema"])).parquet(*commits)
+    if "key" in newest and len(commits) > 1:
+        return newest_per_key(rows, newest["key"], newest["revision"])
+    return rows
+
+
+def note(spark: SparkSession, table: str, name: str):
+    """What was noted under ``name`` when ``table`` was last published, or None."""
+    return next(iter(_current_commits(spark, table).values()), {}).get(name)
+
+
+def superseded_paths(spark: SparkSession, table: str) -> list[str]:
+    """The snapshot folders that neither the table as it is now nor a running writer needs."""
+    oldest_in_use = min(current_paths(spark, table), default="")
+    earlier = (path for path in _snapshot_paths(spark, table) if path < oldest_in_use)
+    return [path for path in earlier if not oldest_in_use.startswith(path)]

@@ -15,6 +15,7 @@ from paxlens.operators.views import clean, feature_view
 from paxlens.schema import FEED_TYPES, ID, RAW_TYPES, SPLITS, TREE_TYPES, ddl
 from paxlens.session import small_frame
 from paxlens.sources import files, snapshots
+from paxlens.sources.artifacts import ModelStore
 from paxlens.versions import ModelVersion
 
 # The levels that count among a saved model's inputs even if none of its trees splits on them.
@@ -32,6 +33,11 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
+def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever a file of the table is added, removed or rewritten."""
+    return files.digest(files.listing(spark, table_path(spark, data_dir, name)))
+
+
 def read_raw(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """The 24 raw columns of a split."""
     raw = spark.read.parquet(table_path(spark, data_dir, f"{split}_raw"))
@@ -63,8 +69,12 @@ def _model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(TREE_TYPES)).parquet(table_path(spark, data_dir, "model_trees"))
 
 
-def read_saved_model(spark: SparkSession, data_dir: str, version: ModelVersion) -> TreeEnsemble:
-    """Load a version from the ``model_trees`` table, which holds one row per tree."""
+def read_saved_model(
+    spark: SparkSession, data_dir: str, version: ModelVersion, model_dir: str | None = None
+) -> TreeEnsemble:
+    """Load a version: the one in use from ``model_trees``, or one trained into ``model_dir``."""
+    if model_dir is not None:
+        return ModelStore(spark, model_dir, version).load_model().unscaled()
     wanted = _model_trees(spark, data_dir).where(F.col("model_version") == version.name)
     trees = wanted.select("tree_no", "nodes").limit(MAX_TREES + 1).toArrow().to_pylist()
     if not trees:

@@ -7,13 +7,14 @@ folder, it goes on where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paxlens.functions.frames import newest_per_key
 from paxlens.schema import FEED_TYPES, ddl
 from paxlens.sources import files, snapshots
 
@@ -80,24 +81,24 @@ def keep_summary(summary: DataFrame, folder: str) -> DataFrame:
 def keep_latest(
     stream: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
-    latest: Callable[[DataFrame], DataFrame],
+    key: str,
+    revision: Sequence[str],
     folder: str,
 ) -> DataFrame:
     """Upsert into a keyed table, at a cost per batch that follows the batch and not the table.
 
-    ``latest`` reduces rows to the current one of each key, and ``prepare`` turns a batch's
-    current rows into rows of the table. These are added as a snapshot of changes, and reading
-    applies ``latest`` again. A batch that is repeated after a failure thus changes nothing.
+    ``prepare`` turns a batch's rows with the highest ``revision`` of each ``key`` into rows of the
+    table. An older revision replaces nothing, so a batch repeated after a failure is harmless.
     """
     spark, table = stream.sparkSession, f"{folder}/table"
 
     def upsert(batch: DataFrame, _batch: int) -> None:
-        snapshots.publish(prepare(latest(batch)), table, append=True)
+        snapshots.upsert(prepare(newest_per_key(batch, key, revision)), table, key, revision)
         if len(snapshots.current_paths(spark, table)) >= MAX_SNAPSHOTS:
-            snapshots.publish(latest(snapshots.read(spark, table)), table)
+            snapshots.publish(snapshots.read(spark, table), table)
 
     _catch_up(spark, stream.writeStream.foreachBatch(upsert), folder)
-    return latest(_stored(prepare(stream), folder))
+    return _stored(prepare(stream), folder)
 
 
 def _stored(stream: DataFrame, folder: str) -> DataFrame:

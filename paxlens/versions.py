@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -128,3 +130,16 @@ def parse_version(text: str) -> ModelVersion:
     if name not in VERSIONS:
         raise ValueError(f"unknown model version {text!r}; choose from {', '.join(VERSIONS)}")
     return VERSIONS[name]
+
+
+def accepts_version_names(job: Callable) -> Callable:
+    """Let a job take its ``version`` as any spelling that ``parse_version`` knows."""
+
+    @functools.wraps(job)
+    def with_parsed_version(*arguments, **options):
+        call = inspect.signature(job).bind(*arguments, **options)
+        if isinstance(call.arguments.get("version"), str):
+            call.arguments["version"] = parse_version(call.arguments["version"])
+        return job(*call.args, **call.kwargs)
+
+    return with_parsed_version

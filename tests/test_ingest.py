@@ -1,6 +1,7 @@
 """Stored tables, file loading, corrections and running statistics across reruns and stops."""
 
 import random
+import shutil
 from collections import Counter
 
 import pytest
@@ -29,6 +30,19 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert_same_rows(snapshots.read(spark, table), [(1,), (2,), (8,)])
 
 
+def test_superseded_snapshots_are_exactly_those_that_can_go(spark, tmp_path):
+    table = f"{tmp_path}/numbers"
+    assert snapshots.superseded_paths(spark, table) == []
+    for number, append in enumerate([False, True, False, True]):
+        snapshots.publish(spark.range(number, number + 1), table, append=append)
+    (tmp_path / "numbers" / "snapshot-000005").mkdir()
+    superseded = snapshots.superseded_paths(spark, table)
+    assert superseded == [f"{table}/snapshot-000001", f"{table}/snapshot-000002"]
+    for path in superseded:
+        shutil.rmtree(path)
+    assert_same_rows(snapshots.read(spark, table), [(2,), (3,)])
+
+
 def test_each_bad_line_is_quarantined_with_its_reason(spark, awkward_dir, tmp_path):
     for _ in range(2):
         good = ingest.load_survey_files(spark, awkward_dir, str(tmp_path))
@@ -102,3 +116,18 @@ def test_scaler_resumes_within_a_month_and_needs_no_earlier_data(spark, tmp_path
     statistics = ingest.incremental_scaler_update(spark, f"{tmp_path}/april", out_dir)
     assert_matches_statement(statistics, "incremental_scaler_update", data_dir)
     assert len(files.list_names(spark, f"{out_dir}/months")) == 3
+
+
+def test_scaler_takes_in_a_late_file_for_an_earlier_month(spark, tmp_path):
+    data_dir, out_dir = f"{tmp_path}/data", tmp_path / "scaler"
+    write_table(data_dir, "train_raw", [respondent(1)])
+    on_time = [delivery(1, 5, "2025-01-30 12:00"), delivery(2, 6, "2025-02-01 00:00")]
+    deliver(data_dir, "on-time", on_time)
+    ingest.incremental_scaler_update(spark, data_dir, str(out_dir))
+    february = (out_dir / "months" / "2025-02-01.json").read_text()
+
+    deliver(data_dir, "late", [delivery(3, 7, "2025-01-31 23:59", online_boarding=1), on_time[0]])
+    statistics = ingest.incremental_scaler_update(spark, data_dir, str(out_dir))
+    assert_matches_statement(statistics, "incremental_scaler_update", data_dir)
+    assert set(rows_of(statistics.select("n"))) == {(3,), (4,)}
+    assert (out_dir / "months" / "2025-02-01.json").read_text() == february

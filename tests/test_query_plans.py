@@ -1,11 +1,13 @@
 """Properties of the physical plans that large inputs depend on."""
 
+import itertools
 import re
 
 import pytest
 
 from paxlens.catalog import JOBS
 from paxlens.operators import corrections
+from paxlens.session import checkpoint
 from paxlens.sources.tables import read_feed, read_raw
 from tests.support import assert_matches_statement, plan_of
 
@@ -43,16 +45,23 @@ def test_a_hot_id_is_reduced_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_changed_ids_are_broadcast_only_if_few(spark, sample_dir, monkeypatch, limit, join):
+@pytest.mark.parametrize("limit", [10**6, 10])
+def test_a_stored_table_is_shuffled_only_for_a_large_feed(spark, sample_dir, monkeypatch, limit):
+    plans = []
     monkeypatch.setattr(corrections, "MAX_BROADCAST_IDS", limit)
+    monkeypatch.setattr(
+        corrections, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame)
+    )
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     table = corrections.as_merged_table(read_raw(session, sample_dir, "train"))
-    changes = corrections.pending_changes(table, read_feed(session, sample_dir))
-    merged = corrections.apply_changes(table, changes).drop(*corrections.REVISION)
-    assert join in plan_of(merged)
-    assert_matches_statement(merged, "upsert_responses", sample_dir)
+    merged = corrections.merge_feed(table, read_feed(session, sample_dir))
+    # For each scan of the table, the first join or shuffle that its rows meet.
+    pattern = r"BroadcastHashJoin|Exchange hash|FileScan parquet \[id"
+    steps = re.findall(pattern, "".join(plans) + plan_of(merged))
+    met = [above for above, step in itertools.pairwise(steps) if step.startswith("FileScan")]
+    assert met == (["BroadcastHashJoin"] * 2 if limit > 10 else ["Exchange hash"])
+    assert_matches_statement(merged.drop(*corrections.REVISION), "upsert_responses", sample_dir)
 
 
 def test_sampling_does_not_sort_the_table(spark, sample_dir):

@@ -43,6 +43,14 @@ def test_table_is_right_after_every_restart(spark, data_dir, batches, tmp_path,
     assert_matches_statement(STREAMS[name](spark, data_dir, str(tmp_path)), name, data_dir)
 
 
+def test_stored_scores_have_one_row_per_id_after_every_run(spark, data_dir, batches, tmp_path):
+    for number, rows in enumerate(batches):
+        made_up.deliver(data_dir, f"batch-{number}", rows)
+        streams.stream_current_scores(spark, data_dir, str(tmp_path))
+        stored = snapshots.read(spark, f"{tmp_path}/v3.0/current_scores/table")
+        assert_matches_statement(stored.drop("submitted_at"), "stream_current_scores", data_dir)
+
+
 @pytest.mark.parametrize("name", ["stream_current_scores", "stream_daily_satisfaction"])
 def test_a_batch_that_fails_after_storing_is_not_counted_twice(
     spark, data_dir, batches, tmp_path, monkeypatch, name
