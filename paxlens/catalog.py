@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from paxlens.plans import (
     assessment,
+    decisions,
     experiments,
     explanation,
     exploration,
     features,
     ingest,
+    inspection,
     quality,
     report,
     resampling,
@@ -35,8 +37,10 @@ TOPICS = (
     stages,
     studies,
     experiments,
+    inspection,
     assessment,
     explanation,
+    decisions,
     streams,
 )
 

@@ -30,9 +30,17 @@ def _explained(parse: Callable[[str], object]) -> Callable[[str], object]:
     return checked
 
 
+def _number_or_text(text: str) -> float | str:
+    try:
+        return float(text)
+    except ValueError:
+        return text
+
+
 OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "out_dir": {"help": "folder for what the job stores; give the same one to rerun or resume"},
+    "model_dir": {"help": "folder that a training job saved the model in"},
     "version": {"type": _explained(parse_version), "help": "model version"},
     "view": {"type": int, "help": "number of the feature view"},
     "n_trials": {"type": int, "help": "parameter sets to try"},
@@ -41,6 +49,13 @@ OPTIONS = {
         "help": "boosting parameters as a JSON object",
     },
     "n_final_features": {"type": int, "help": "features in the last model"},
+    "control": {"action": argparse.BooleanOptionalAction, "help": "also fit on shuffled labels"},
+    "n_bars": {"type": int, "help": "features to show"},
+    "sample_size": {"type": int, "help": "rows to explain"},
+    "split_feature": {"help": "feature that defines a group of respondents"},
+    "split_value": {"type": _number_or_text, "help": "its value inside the group"},
+    "pair": {"nargs": 2, "metavar": "INPUT", "help": "two inputs to vary together"},
+    "repeats": {"type": int, "help": "permutations of each feature"},
     "seed": {"type": int, "help": "seed of the random draw"},
     "database": {"help": "database that keeps the views beyond this session"},
     "strict": {"action": "store_true", "help": "fail on odd input instead of reporting it"},
@@ -52,6 +67,8 @@ def _add_job(commands, name: str, job: Job) -> None:
     summary = description.partition("\n")[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         option, default = dict(OPTIONS[parameter.name]), parameter.default
         required = default is parameter.empty
         if default and not required:

@@ -11,10 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxlens.functions.columns import literal_array, ratio_or_zero
+from paxlens.functions.columns import elements, literal_array, ratio_or_zero
 from paxlens.operators.ordering import SLICE, running_totals, sliced, with_tallies
 from paxlens.operators.profile import MAX_SKETCHES
-from paxlens.schema import TARGET
+from paxlens.schema import ID, TARGET
+from paxlens.session import checkpoint
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc")
 METRIC_TYPES = {**dict.fromkeys(METRICS, "double"), "support": "bigint"}
@@ -83,6 +84,36 @@ def ranking_summary(
     )
 
 
+def paired_auc_changes(scored: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per ``pair`` number of two models: ``auc_change`` and its ``standard_error`` (DeLong, 1988).
+
+    ``scored`` has an id, the label and the ``margins`` of all models. A row's *standing* under a
+    model is the share of the other class that it is ranked rightly against. It is worked out once
+    per distinct margin, and adaptive execution splits the join where many rows have the same one.
+    """
+    rows = checkpoint(scored).select(ID, TARGET, elements("margins", "model", "margin"))
+    outcomes = rows.selectExpr("*", f"{TARGET} AS positives", f"1 - {TARGET} AS negatives")
+    classes = ["positives", "negatives"]
+    ranked = running_totals(by_margin(outcomes, ["model"]), ["model"], ["margin"], classes)
+    below = (f"try_divide({c}_before + {c} / 2, {c}_total) AS {c}_below" for c in classes)
+    standing = f"if({TARGET} = 1, negatives_below, 1 - positives_below)"
+    models = sorted({model for pair in pairs for model in pair})
+    changes = F.array(*(F.expr(f"standing_{b} - standing_{a}") for a, b in pairs))
+    return (
+        rows.join(ranked.selectExpr("model", "margin", *below), ["model", "margin"])
+        .groupBy(ID, TARGET)
+        .agg(*(F.expr(f"max({standing}) FILTER (WHERE model = {m}) standing_{m}") for m in models))
+        .select(TARGET, F.posexplode(changes).alias("pair", "change"))
+        .groupBy("pair", TARGET)
+        .agg(F.expr("avg(change) AS mean"), F.expr("var_samp(change) / count(*) AS noise"))
+        .groupBy("pair")
+        .agg(
+            F.expr(f"max(mean) FILTER (WHERE {TARGET} = 1) AS auc_change"),
+            F.expr("if(count(noise) = 2, sqrt(sum(noise)), NULL) AS standard_error"),
+        )
+    )
+
+
 def support() -> Column:
     """The rows behind a group's confusion counts."""
     return F.expr("n_positive + n_negative")

@@ -1,7 +1,11 @@
-"""Scoring with the saved models and measuring how good they are."""
+"""Scoring with the saved models and measuring how good they are.
+
+A job with the option ``model_dir`` can take a version trained into that folder instead.
+"""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,24 +27,30 @@ from paxlens.schema import ID, SPLITS, TARGET, TEST, TRAIN
 from paxlens.session import concurrently, output_folder, small_frame, spread
 from paxlens.sources import snapshots
 from paxlens.sources.tables import for_both_splits, read_cleaned, read_features, read_saved_model
-from paxlens.versions import V1_0, V1_1, V3_0, VERSIONS, ModelVersion
+from paxlens.versions import V1_0, V1_1, V3_0, VERSIONS, ModelVersion, accepts_version_names
 
 SEGMENT = ("is_personal_travel", "is_business_class")
 
 
 def _test_outcomes(
-    spark: SparkSession, data_dir: str, version: ModelVersion, keys: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    version: ModelVersion,
+    model_dir: str | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     rows = read_features(spark, data_dir, TEST, version.view)
-    return scored_outcomes(rows, read_saved_model(spark, data_dir, version), keys)
+    return scored_outcomes(rows, read_saved_model(spark, data_dir, version, model_dir), keys)
 
 
-def _outcomes_by_split(spark: SparkSession, data_dir: str, version: ModelVersion) -> DataFrame:
+def _outcomes_by_split(
+    spark: SparkSession, data_dir: str, version: ModelVersion, model_dir: str | None
+) -> DataFrame:
     rows = labelled_features(spark, data_dir, version.view)
-    return scored_outcomes(rows, read_saved_model(spark, data_dir, version), ["split"])
+    return scored_outcomes(rows, read_saved_model(spark, data_dir, version, model_dir), ["split"])
 
 
-def _margins_of_cleaned(
+def margins_of_cleaned(
     spark: SparkSession, data_dir: str, versions: Sequence[ModelVersion]
 ) -> Column:
     """Several versions' margins for a cleaned row, so that one scan serves all their views."""
@@ -52,61 +62,91 @@ def _margins_of_cleaned(
     return F.array(*concurrently(spark, margin, versions))
 
 
+def _padded(report: DataFrame, key: str, count: int) -> DataFrame:
+    """Give ``report`` a row for each split, even an empty one, and each number of ``key``."""
+    pairs = itertools.product(range(count), SPLITS)
+    wanted = small_frame(report.sparkSession, pairs, f"{key} int, split string")
+    return wanted.join(report, [key, "split"], "left")
+
+
+@accepts_version_names
 def score_respondents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: ModelVersion = V3_0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: ModelVersion = V3_0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score both splits and store margin, probability and class as the version's ``scores``."""
     rows = labelled_features(spark, data_dir, version.view)
-    scored = with_scores(rows, read_saved_model(spark, data_dir, version))
+    scored = with_scores(rows, read_saved_model(spark, data_dir, version, model_dir))
     table = f"{output_folder(spark, out_dir, 'scores')}/{version.name}/scores"
     return snapshots.publish(scored.select("split", ID, *SCORES), table)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, version: ModelVersion = V3_0) -> DataFrame:
+@accepts_version_names
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, version: ModelVersion = V3_0, model_dir: str | None = None
+) -> DataFrame:
     """Right and wrong predictions by true and predicted class, on both splits."""
     # Rows without counts, so that an empty split has its four cells too.
     splits = small_frame(spark, [(split,) for split in SPLITS], "split string")
-    outcomes = _outcomes_by_split(spark, data_dir, version)
+    outcomes = _outcomes_by_split(spark, data_dir, version, model_dir)
     padded = outcomes.unionByName(splits, allowMissingColumns=True)
     return evaluation.confusion_table(padded, ["split"])
 
 
-def per_class_scores(spark: SparkSession, data_dir: str, version: ModelVersion = V1_1) -> DataFrame:
+@accepts_version_names
+def per_class_scores(
+    spark: SparkSession, data_dir: str, version: ModelVersion = V1_1, model_dir: str | None = None
+) -> DataFrame:
     """Precision, recall and F1 of each class on the test split, with their two averages."""
-    return evaluation.class_report(_test_outcomes(spark, data_dir, version))
+    return evaluation.class_report(_test_outcomes(spark, data_dir, version, model_dir))
 
 
-def exact_roc_auc(spark: SparkSession, data_dir: str, version: ModelVersion = V1_0) -> DataFrame:
+@accepts_version_names
+def exact_roc_auc(
+    spark: SparkSession, data_dir: str, version: ModelVersion = V1_0, model_dir: str | None = None
+) -> DataFrame:
     """The exact ROC AUC on both splits, however many distinct margins there are."""
-    summary = evaluation.ranking_summary(_outcomes_by_split(spark, data_dir, version), ["split"])
+    outcomes = _outcomes_by_split(spark, data_dir, version, model_dir)
+    summary = evaluation.ranking_summary(outcomes, ["split"])
     counts = ["n_positive", "n_negative", "n_margins"]
     return for_each(summary.select("split", *counts, "auc"), "split", SPLITS, zero=counts)
 
 
-def roc_curve(spark: SparkSession, data_dir: str, version: ModelVersion = V1_1) -> DataFrame:
+@accepts_version_names
+def roc_curve(
+    spark: SparkSession, data_dir: str, version: ModelVersion = V1_1, model_dir: str | None = None
+) -> DataFrame:
     """The corner points of the exact ROC curve on the test split."""
-    return evaluation.roc_points(_test_outcomes(spark, data_dir, version))
+    return evaluation.roc_points(_test_outcomes(spark, data_dir, version, model_dir))
 
 
-def approx_roc_curve(spark: SparkSession, data_dir: str, version: ModelVersion = V1_0) -> DataFrame:
+@accepts_version_names
+def approx_roc_curve(
+    spark: SparkSession, data_dir: str, version: ModelVersion = V1_0, model_dir: str | None = None
+) -> DataFrame:
     """The train split's ROC curve in 101 points and its AUC within 0.0004, without a sort."""
     rows = spread(read_features(spark, data_dir, TRAIN, version.view))
-    margin = read_saved_model(spark, data_dir, version).margin()
+    margin = read_saved_model(spark, data_dir, version, model_dir).margin()
     return evaluation.sketched_roc(rows.select(TARGET, margin.alias("margin")))
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved versions on both splits: what fewer features cost, and the train-test gap."""
     rows = spread(for_both_splits(lambda split: read_cleaned(spark, data_dir, split)))
-    margins = _margins_of_cleaned(spark, data_dir, list(VERSIONS.values()))
+    margins = margins_of_cleaned(spark, data_dir, list(VERSIONS.values()))
     outcomes = rows.select(elements(margins, "model", "margin"), "split", *label_counts())
-    report = evaluation.score_report(outcomes, ["model", "split"])
+    scores = evaluation.score_report(outcomes, ["model", "split"])
+    zero = [name for name in scores.columns if name.startswith(("weighted", "support"))]
+    report = _padded(scores, "model", len(VERSIONS)).fillna(0, subset=zero)
     return report.select(name_at(list(VERSIONS), "model").alias("model_version"), "*").drop("model")
 
 
 def scores_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the final model works: its test scores by travel type and business class."""
-    outcomes = _test_outcomes(spark, data_dir, V3_0, SEGMENT).withColumn(
+    outcomes = _test_outcomes(spark, data_dir, V3_0, keys=SEGMENT).withColumn(
         "expected", probability("margin") * F.expr("positives + negatives")
     )
     n = evaluation.support()
@@ -124,7 +164,7 @@ def scores_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dropping features hurts some routes: baseline against final model on train."""
     route = "flight_distance"
     rows = spread(read_cleaned(spark, data_dir, TRAIN).where(F.col(route).isNotNull()))
-    scored = rows.withColumn("margins", _margins_of_cleaned(spark, data_dir, [V1_1, V3_0]))
+    scored = rows.withColumn("margins", margins_of_cleaned(spark, data_dir, [V1_1, V3_0]))
     outcomes = scored.select(
         route,
         elements("margins", "model", "margin"),
@@ -140,15 +180,17 @@ def scores_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@accepts_version_names
 def boosting_round_curve(
-    spark: SparkSession, data_dir: str, version: ModelVersion = V3_0
+    spark: SparkSession, data_dir: str, version: ModelVersion = V3_0, model_dir: str | None = None
 ) -> DataFrame:
     """Accuracy and AUC on both splits after each tree, to show how many trees are needed."""
-    model = read_saved_model(spark, data_dir, version)
+    model = read_saved_model(spark, data_dir, version, model_dir)
     cells = labelled_cells(labelled_features(spark, data_dir, version.view), model, ["split"])
     by_stage = elements(model.staged_margins(), "stage", "margin")
     outcomes = cells.select("split", by_stage, "positives", "negatives")
-    return evaluation.ranking_summary(outcomes, ["split", "stage"]).select(
+    summary = evaluation.ranking_summary(outcomes, ["split", "stage"])
+    return _padded(summary, "stage", len(model.tree_numbers)).select(
         "split",
         literal_array(model.tree_numbers, "int")[F.col("stage")].alias("tree_no"),
         evaluation.accuracy().alias("accuracy"),

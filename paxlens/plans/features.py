@@ -23,7 +23,7 @@ from paxlens.sources.tables import (
     read_raw,
     table_path,
 )
-from paxlens.versions import V1_1, V2_1, ModelVersion
+from paxlens.versions import V1_1, V2_1, ModelVersion, accepts_version_names
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,7 @@ def build_views(spark: SparkSession, data_dir: str, database: str | None = None)
     return totals.select("view_name", "column_name", "n_rows", "n_filled", "total")
 
 
+@accepts_version_names
 def load_typed_view(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +115,7 @@ def _of_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
+@accepts_version_names
 def standardize_features(
     spark: SparkSession, data_dir: str, version: ModelVersion = V2_1
 ) -> DataFrame:
@@ -145,6 +147,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen.withColumnRenamed("value", "level")
 
 
+@accepts_version_names
 def preprocess_model_input(
     spark: SparkSession, data_dir: str, version: ModelVersion = V1_1
 ) -> DataFrame:

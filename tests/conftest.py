@@ -38,16 +38,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the supplied data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """A supplied data set with more rows than any sample or sketch holds."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

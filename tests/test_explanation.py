@@ -1,5 +1,6 @@
 """Shapley values, partial dependence and permutation importance, against brute force."""
 
+import itertools
 from functools import cache
 
 import numpy as np
@@ -119,10 +120,62 @@ def test_a_model_without_splits_attributes_nothing(spark):
     assert rows_of(explainer.importance()) == [("id", 0.0, 1)]
 
 
-def test_a_model_too_deep_to_summarize_is_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(games, "MAX_PATTERNS", 10)
-    with pytest.raises(ValueError, match="too deep"):
-        explanation.shapley_importance(spark, awkward_dir)
+def test_a_model_with_many_patterns_is_explained_in_portions(spark, awkward_dir, monkeypatch):
+    whole = games.TermGames(read_saved_model(spark, awkward_dir, V3_0))
+    monkeypatch.setattr(games, "PATTERNS_PER_PORTION", whole.n_patterns // 8)
+    assert len(whole.portions()) > 1
+    found = explanation.shapley_values(spark, awkward_dir).toPandas().set_index("id").sort_index()
+    expected = _exact_values(spark, awkward_dir, "v3.0").add_prefix("shapley_")
+    np.testing.assert_allclose(found[expected.columns], expected, atol=1e-12)
+
+
+def test_importance_inside_and_outside_any_feature_value(spark, awkward_dir):
+    values = _exact_values(spark, awkward_dir, "v3.0").abs()
+    own = _trees_and_inputs(spark, awkward_dir, "v3.0")[1].wifi_service == 3
+    found = explanation.shapley_by_group(spark, awkward_dir, "3.0", None, "wifi_service", 3)
+    means = pd.concat([values[own].mean(), values[~own].mean(), values.mean()], axis=1)
+    expected = [(name, own.sum(), (~own).sum(), *rest) for name, *rest in means.itertuples()]
+    assert_same_rows(found, expected)
+
+
+def test_bars_sample_size_and_repeats_are_options(spark, awkward_dir):
+    assert explanation.shapley_top_features(spark, awkward_dir, V3_0, n_bars=2).count() == 2
+    swarm = explanation.shapley_beeswarm(spark, awkward_dir, V3_0, n_bars=2)
+    assert set(rows_of(swarm.select("place"))) == {(1,), (2,)}
+    sampled = explanation.shapley_sampled_importance(spark, awkward_dir, V3_0, sample_size=40)
+    assert sampled.first().n_sampled == 40
+    once = explanation.permutation_importance(spark, awkward_dir, repeats=1).toPandas()
+    rows_lost = once.mean_importance * read_features(spark, awkward_dir, "test", 4).count()
+    np.testing.assert_allclose(rows_lost, rows_lost.round(), atol=1e-9)
+
+
+def test_dependence_on_any_pair(spark, awkward_dir):
+    trees, inputs = _trees_and_inputs(spark, awkward_dir, "v3.0")
+    a, b = pair = "cabin_rating", "is_business_class"
+    grids = (enumerate(brute_force.grid(inputs[name], 20)) for name in pair)
+    expected = [
+        (i, j, x, y, np.mean(brute_force.probabilities(trees, {**inputs, a: x, b: y})))
+        for (i, x), (j, y) in itertools.product(*grids)
+    ]
+    assert_same_rows(explanation.partial_dependence_2d(spark, awkward_dir, pair=pair), expected)
+
+
+def test_interaction_strength(spark, awkward_dir):
+    trees, inputs = _trees_and_inputs(spark, awkward_dir, "v3.0")
+
+    @cache
+    def effect(*names):
+        mixed = {**inputs, **{name: inputs[[name]].to_numpy() for name in names}}
+        pairs = np.broadcast_to(brute_force.probabilities(trees, mixed), (len(inputs),) * 2)
+        return pairs.mean(axis=1) - pairs.mean()
+
+    expected = [
+        (a, b, effect(a, b).std(), (effect(a, b) - effect(a) - effect(b)).std())
+        for a, b in itertools.combinations(sorted(inputs), 2)
+    ]
+    expected.sort(key=lambda row: -round(row[3], 9))
+    found = explanation.feature_interaction_strength(spark, awkward_dir)
+    assert_same_rows(found, [(*row, place) for place, row in enumerate(expected, 1)])
 
 
 def _curves(trees, inputs, features):
