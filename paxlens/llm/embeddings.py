@@ -168,7 +168,8 @@ def _verified(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
 def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Lots of row numbers: searchers, and the close members of the cells that they probe."""
     nodes, cells = tile["node"].to_numpy(), tile["cell"].to_numpy()
-    units, sizes = unit_vectors(tile["embedding"]), pc.list_value_length(tile["embedding"]).to_numpy()
+    units = unit_vectors(tile["embedding"])
+    sizes = pc.list_value_length(tile["embedding"]).to_numpy()
     is_member = tile["probes"].is_null().to_numpy()
     probed = pc.list_flatten(tile["probes"]).to_numpy()
     probers = pc.list_parent_indices(tile["probes"].combine_chunks()).to_numpy()

@@ -90,7 +90,8 @@ class Mixture:
         return (copies.repartition("uniform", "copy") if shuffle else copies).select("row.*")
 
     def _measure(self, *carried: Column) -> DataFrame:
-        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), doc_id(), whole_text()), 12)
+        lot = F.xxhash64(F.lit(self._seed), doc_id(), whole_text())
+        random_bits = F.shiftrightunsigned(lot, 12)
         given = F.lit(None) if self._priority is None else self._priority
         rows = self._docs.select(
             *carried,
@@ -172,7 +173,8 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         full_words, open_weight = sources.agg(
             F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, F.col("weight")))
         ).first()
-        if not open_weight or (raised := (budget - (full_words or 0)) / float(open_weight)) <= level:
+        raised = (budget - (full_words or 0)) / float(open_weight) if open_weight else level
+        if raised <= level:
             break
         level = raised
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

@@ -45,7 +45,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """
     with Scratch(docs.sparkSession) as scratch:
         mentions = skew.in_lanes(scratch.store(_mentions(docs)), "document")
-        entities = mentions.groupBy("entity").agg(F.min("gender").alias("gender"), skew.lanes_in_use())
+        gender = F.min("gender").alias("gender")
+        entities = mentions.groupBy("entity").agg(gender, skew.lanes_in_use())
         assigned = _with_surrogates(scratch.store(entities), key, scratch)
         by_document = checkpoint(_replacements(skew.join_by_lane(mentions, assigned, "entity")))
     joined = keyed_rows(docs.select("doc_id", "text")).join(by_document, "document", "left")
@@ -88,7 +89,8 @@ def _with_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataF
         surrogate = proposed("entity.kind", "entity.value", "gender", F.lit(attempt))
         claims = waiting.withColumn("claim", F.struct("entity.kind", surrogate.alias("value")))
         strongest = claims.groupBy("claim").agg(F.min(F.struct("entity", "lanes")).alias("winner"))
-        free = strongest.join(union_all(taken), "claim", "left_anti").where("claim != winner.entity")
+        changed = strongest.where("claim != winner.entity")
+        free = changed.join(union_all(taken), "claim", "left_anti")
         won = scratch.store(free.select("claim", "winner.*"))
         taken.append(won.select("claim"))
         settled.append(won.select("entity", "lanes", F.col("claim.value").alias("surrogate")))

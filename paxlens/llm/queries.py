@@ -72,11 +72,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All texts with surrogates for their personal data, under the key in the session's settings."""
+    """All texts with surrogates for their personal data, under the session's key setting."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, "")
     if not key:
         logging.getLogger(__name__).warning(
-            "%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING
+            "%s is not set, so anyone can work out the surrogates", SURROGATE_KEY_SETTING
         )
     return pii.pseudonymize(read_table(spark, data_dir, "documents"), key.encode())
 

@@ -35,7 +35,7 @@ def marked(word: str) -> str:
 
 
 def _occurrences(n_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix that turns characters into the hashes of their subsequences, and each one's skips."""
+    """A matrix that turns characters into hashes of their subsequences, and each one's skips."""
     places = [
         (first, *rest)
         for length, first in itertools.product(LENGTHS, range(n_chars))

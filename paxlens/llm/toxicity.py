@@ -132,7 +132,8 @@ def _margin(machine: KernelMachine, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def worst_margin(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo, floor = WordMemo(lambda words: shared.value.margins(words).tolist()), shared.value.bias
+        memo = WordMemo(lambda words: shared.value.margins(words).tolist())
+        floor = shared.value.bias
         for texts in columns:
             margins = []
             for split in chunks((words_of(own or "") for own in values_of(texts)), len):
@@ -157,7 +158,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _cues(vocabulary: DataFrame) -> dict[str, float]:
-    """Character runs, each with the log-likelihood that it belongs to an insult and not to chance."""
+    """Character runs, each with the log-likelihood that it is part of an insult and not chance."""
     n_toxic, n_clean = (n or 0 for n in vocabulary.agg(F.sum("n_toxic"), F.sum("n_clean")).first())
     chance = min((n_toxic + 1) / (n_toxic + n_clean + 2), CUE_PRECISION**8)
     word = F.concat(F.lit("^"), "word", F.lit("$"))
