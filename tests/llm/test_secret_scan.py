@@ -58,8 +58,9 @@ def test_verdicts_follow_owners_and_not_repeats(spark):
 
 
 def test_redaction_masks_the_findings_and_nothing_else(spark):
+    odd = "\ufeff\U0001f642"
     texts = {
-        f"\ufeff\U0001f642 token={HEX_KEY}z.{HEX_KEY}\ufeff!": "\ufeff\U0001f642 [CREDENTIAL]\ufeff!",
+        f"{odd} token={HEX_KEY}z.{HEX_KEY}{odd}": f"{odd} [CREDENTIAL]{odd}",
         f"{ACCESS_KEY}{HEX_KEY[10:] * 2} passwd=xxxxxxxx": "[CREDENTIAL] [EXAMPLE]",
         f"{HEX_KEY} {HEX_KEY}": "[CREDENTIAL] [CREDENTIAL]",
     }
