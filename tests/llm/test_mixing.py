@@ -88,7 +88,8 @@ def test_priority_tilts_the_draw_and_a_source_without_weight_is_left_out(spark):
     mixture = mixing.Mixture(docs, weights, 0.25, priority=F.col("doc_id") >= 2000)
     taken = np.array(rows_of(mixture.documents().select("doc_id")))
     assert len(taken) == 1000 and not (taken % 2).any()
-    assert (taken >= 2000).mean() == pytest.approx(0.75, abs=0.04)
+    # Half are drawn, so the probabilities are 1/2 plus or minus 1/2 * 1/2 * 1/2.
+    assert (taken >= 2000).mean() == pytest.approx(0.625, abs=0.04)
 
 
 def test_no_documents(spark):
