@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlens.llm import embeddings, mixing, packing, pii, secret_scan, simhash, substrings, toxicity
-from paxlens.llm.string_kernel import KernelMachine
 from paxlens.sources.tables import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -53,7 +52,7 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> KernelMachine:
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Train on the labelled documents, except for a fixed quarter that is held out for testing."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels.where(~_is_held_out())))

@@ -1,10 +1,12 @@
 """Toxicity scores from a string-kernel support vector machine that is trained on sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so an insult is
-never diluted by the text around it. That makes training a multiple-instance problem (Andrews et
-al., 2002): a toxic sentence needs one *witness* word on the toxic side of the margin, and a clean
-sentence needs all its words on the other. Spark finds the witnesses and, pass after pass, the clean
-words that come closest to the margin. Only these bounded lists reach the solver.
+A sentence is as toxic as its worst word. That makes training a multiple-instance problem (Andrews
+et al., 2002): a toxic sentence needs one *witness* word on the toxic side of the margin, and a
+clean one needs all its words on the other. Spark finds the witnesses and, pass after pass, the
+clean words that come closest to the margin. Only these bounded lists reach the solver.
+
+A text is scored by the margins of its few worst words, so an insult is never diluted by the text
+around it, and a doubtful word counts for more if others back it up.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 
 from paxlens.llm.string_kernel import KernelMachine, marked
 from paxlens.llm.text import WordMemo, chunks, doc_id, values_of, whole_text
+from paxlens.models.leaves import sigmoid, to_vectors
 from paxlens.operators.sampling import sample_exactly
 from paxlens.session import Shared
 from paxlens.sources.scratch import Scratch
 
 THRESHOLD = 0.3
-# Log-odds per unit of margin. The score passes the threshold where the margin passes 0.
-SCORE_SLOPE = 5.0
+# The score is logistic in the largest margins, each cut off at -1 and 1. These penalties on the
+# weights let the worst word decide unless the labels show that the next ones matter.
+WEIGHT_PENALTIES = (0.02, 0.2, 0.2)
 VIOLATION_COST = 10.0
 
 # Longer words are read in overlapping pieces, and longer sentences as several.
@@ -51,7 +56,15 @@ _LETTERS = re.compile(r"[^\W_]+")
 _SPACED_OUT = re.compile(r" \w(?: \w\b){2,}")
 
 
-def words_of(text: str) -> list[str]:
+class ToxicityModel(NamedTuple):
+    """The machine that gives words their margins, and the log-odds that the largest ones mean."""
+
+    machine: KernelMachine
+    weights: Sequence[float]
+    intercept: float
+
+
+def words_of(text: str) -> set[str]:
     """A text's lower-case words; one that signs or spaces break up is also read in one piece."""
     lowered, words = text.lower(), []
     for token in {*lowered.split(), *_SPACED_OUT.findall(" " + lowered)}:
@@ -62,9 +75,9 @@ def words_of(text: str) -> list[str]:
         else:
             words += parts
     if max(map(len, words), default=0) <= MAX_WORD_CHARS:
-        return words
+        return set(words)
     step = MAX_WORD_CHARS // 2
-    return [w[at : at + 2 * step] for w in words for at in range(0, max(1, len(w) - step), step)]
+    return {w[at : at + 2 * step] for w in words for at in range(0, max(1, len(w) - step), step)}
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
@@ -78,19 +91,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     return docs.select(doc_id(), "text").join(chosen, "doc_id").drop("doc_id")
 
 
-def fit_toxicity(examples: DataFrame, n_landmarks: int = 512) -> KernelMachine:
+def fit_toxicity(examples: DataFrame, n_landmarks: int = 512) -> ToxicityModel:
     """Train on rows of ``text`` and 0/1 ``toxic``, which are sentences or whole documents.
 
     Every sentence of a clean text is labelled clean. Of a toxic text, the sentences with the
     strongest cues are labelled toxic and the others are not used. Without any toxic sentence the
-    machine finds nothing toxic. The result does not depend on the order of the rows.
+    model finds nothing toxic. The result does not depend on the order of the rows.
     """
     with Scratch(examples.sparkSession) as scratch:
         texts = scratch.store(examples.select(whole_text().alias("text"), "toxic"))
         vocabulary = scratch.store(_word_counts(texts))
         sentences = _toxic_sentences(texts.where("toxic = 1"), _cues(vocabulary))
         if not sentences:
-            return KernelMachine.constant(-1.0)
+            return ToxicityModel(KernelMachine.constant(-1.0), [1.0] * len(WEIGHT_PENALTIES), 0.0)
         clean_words = vocabulary.where("n_clean > 0")
         witnesses, clean = Counter(words[0] for words in sentences), []
         difficulty = F.col("n_clean")
@@ -99,49 +112,71 @@ def fit_toxicity(examples: DataFrame, n_landmarks: int = 512) -> KernelMachine:
             found = hardest.orderBy(F.desc("difficulty"), "word").limit(CLEAN_WORDS_PER_PASS)
             clean.append([row.word for row in found.collect()])
             machine = _fit_words(witnesses, clean, n_landmarks)
-            witnesses, difficulty = _witnesses(machine, sentences), _margin(machine, F.col("word"))
-    return machine
+            witnesses = _witnesses(machine, sentences)
+            difficulty = _worst_margins(machine, F.col("word"))[0]
+        return _calibrated(machine, texts)
 
 
-def toxicity_score(machine: KernelMachine, text: Column) -> Column:
+def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """From 0 to 1. A text without words, or null, scores like a word that resembles nothing."""
-    log_odds = SCORE_SLOPE * _margin(machine, text) + math.log(THRESHOLD / (1 - THRESHOLD))
-    return 1 / (1 + F.exp(-log_odds))
+    margins = F.transform(_worst_margins(model.machine, text), _cut_off)
+    terms = F.zip_with(margins, F.lit(list(model.weights)), lambda margin, weight: margin * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
 
 
 def score_documents(
-    docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``doc_id``, ``score`` and 0/1 ``predicted`` of every row, from its whole text alone.
 
     There is no shuffle. Null ids and repeated rows are scored like any other, and other columns
     are ignored.
     """
-    scored = docs.select(doc_id(), toxicity_score(machine, whole_text()).alias("score"))
+    scored = docs.select(doc_id(), toxicity_score(model, whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
-    return docs.where(toxicity_score(machine, whole_text()) < threshold)
+    return docs.where(toxicity_score(model, whole_text()) < threshold)
 
 
-def _margin(machine: KernelMachine, text: Column) -> Column:
-    """The largest margin of any word in the text."""
-    shared = Shared(machine)
+def _worst_margins(machine: KernelMachine, text: Column) -> Column:
+    """The largest margins of the text's distinct words, in descending order."""
+    shared, n_worst = Shared(machine), len(WEIGHT_PENALTIES)
+    floor = [machine.bias] * n_worst
 
-    @F.arrow_udf("double")
-    def worst_margin(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<double>")
+    def worst_margins(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordMemo(lambda words: shared.value.margins(words).tolist())
-        floor = shared.value.bias
         for texts in columns:
             margins = []
             for split in chunks((words_of(own or "") for own in values_of(texts)), len):
                 margin_of = memo.lookup(split)
-                margins += [max(floor, max(map(margin_of, own), default=floor)) for own in split]
-            yield pa.array(margins, pa.float64())
+                margins += [heapq.nlargest(n_worst, [*floor, *map(margin_of, w)]) for w in split]
+            yield to_vectors(np.reshape(margins, (-1, n_worst)))
+
+    return worst_margins(text)
+
+
+def _cut_off(margin: Column) -> Column:
+    return F.least(F.greatest(margin, F.lit(-1.0)), F.lit(1.0))
+
 
-    return worst_margin(text)
+def _calibrated(machine: KernelMachine, texts: DataFrame) -> ToxicityModel:
+    """Logistic regression of the labels on the worst margins, counted on a grid of tenths."""
+    margins = _worst_margins(machine, F.col("text")).alias("margins")
+    scored = texts.where("toxic IN (0, 1)").select(margins, "toxic")
+    on_grid = F.transform("margins", lambda margin: F.rint(10 * _cut_off(margin)))
+    cells = scored.groupBy(on_grid, "toxic").count()
+    tenths, labels, counts = map(np.array, zip(*sorted(cells.collect())))
+    points = np.column_stack([tenths / 10, np.ones(len(counts))])
+    penalties, weights = np.diag([*WEIGHT_PENALTIES, 0.02]), np.zeros(points.shape[1])
+    for _ in range(30):
+        p = sigmoid(points @ weights)
+        curvature = (points.T * counts * p * (1 - p)) @ points + penalties
+        weights += np.linalg.solve(curvature, counts * (labels - p) @ points - penalties @ weights)
+    return ToxicityModel(machine, weights[:-1].tolist(), float(weights[-1]))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -149,7 +184,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def distinct_words(column: pa.Array) -> pa.Array:
-        found = (list(set(words_of(text))) for text in values_of(column))
+        found = (list(words_of(text)) for text in values_of(column))
         return pa.array(found, pa.list_(pa.string()), size=len(column))
 
     words = texts.select("toxic", F.explode_outer(distinct_words("text")).alias("word")).dropna()
@@ -175,7 +210,7 @@ def _cues(vocabulary: DataFrame) -> dict[str, float]:
 
 def _sentences_of(text: str) -> Iterator[list[str]]:
     for sentence in _SENTENCE_BREAK.split(text):
-        words = sorted(set(words_of(sentence)))
+        words = sorted(words_of(sentence))
         for first in range(0, len(words), MAX_SENTENCE_WORDS):
             yield words[first : first + MAX_SENTENCE_WORDS]
 
