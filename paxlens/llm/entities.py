@@ -65,10 +65,7 @@ def _bare(text: str) -> str:
 
 
 def _card(text: str) -> str | None:
-    """Sixteen digits from a major scheme count even with a typing error; others must add up."""
-    digits = _bare(text)
-    is_usual = len(digits) == 16 and digits[0] in "45"
-    return digits if is_usual or luhn_remainder(digits) == 0 else None
+    return _bare(text) if luhn_remainder(_bare(text)) == 0 else None
 
 
 def _iban(text: str) -> str | None:
