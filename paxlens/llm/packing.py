@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paxlens.llm.text import chunks, doc_id, values_of, whole_text
-from paxlens.llm.tokenizing import TOKEN, TextEncoder, default_tokenizer_path
+from paxlens.llm.text import doc_id, values_of, whole_text
+from paxlens.llm.tokenizing import TOKEN, default_tokenizer_path, text_encoder
 from paxlens.session import Shared
 
 SEQUENCE_SCHEMA = (
@@ -130,12 +130,10 @@ def pack_documents(
     end = np.array([end_id], TOKEN).tobytes()
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = TextEncoder(vocabulary.value)
-        rows = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
-        for chunk in chunks(rows, lambda row: len(row[1]) // 6):
-            numbers, texts = zip(*chunk)
-            for number, encoded in zip(numbers, encoder.encode(texts)):
-                ids = np.frombuffer(encoded + end, TOKEN)
+        encode = text_encoder(vocabulary.value)
+        for batch in batches:
+            for number, text in zip(*map(values_of, batch.columns)):
+                ids = np.frombuffer(encode(text) + end, TOKEN)
                 yield Piece(number, len(ids), 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

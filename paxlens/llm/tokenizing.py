@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from paxlens.llm.text import WordMemo
-
 TOKEN = np.dtype("<u4")
-WORDS_PER_CALL = 1_000
-# A tokenizer that encodes this like its single words drops white space and never looks across it.
-_PROBE = " It's a  New\tYork e-mail:\r\n\n12 3 . . déjà ́vu 語 語 's "
+MAX_REMEMBERED_WORDS = 690_000
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130)])))
+_CLOSING_SIGNS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_CLOSING_SIGNS}]?)")
+# Shortcuts are taken only with a tokenizer that gives this text the same ids with and without.
+_PROBE = " ".join(
+    [
+        " It's a  New\tYork e-mail:\r\n\n12 3 . . déjà \u0301vu 語 語 's camelCase",
+        *(_LATIN_LETTERS[first : first + 9] for first in range(0, len(_LATIN_LETTERS), 4)),
+        *(f"the{sign} " for sign in _CLOSING_SIGNS),
+    ]
+)
 
 
 def default_tokenizer_path() -> str:
@@ -24,35 +32,56 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class TextEncoder:
-    """Encodes UTF-8 texts to little-endian 32-bit ids, adding no special tokens.
+def text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+    """A function from UTF-8 text to little-endian 32-bit ids, with no special tokens added.
 
-    Where the tokenizer treats words independently, a task encodes each distinct word once,
-    which gives the same ids several times faster.
+    Where the tokenizer drops white space and treats words independently, each distinct word is
+    encoded once, which gives the same ids many times faster.
     """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    ids = _WordIds(tokenizer)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    agrees = ids.by_word(_PROBE.encode()) == ids.in_full(_PROBE.encode())
+    return ids.by_word if agrees and not any(map(_PLAIN_WORD.fullmatch, added)) else ids.in_full
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return np.array(ids, TOKEN).tobytes()
+
+
+class _WordIds(dict):
+    """The ids of the words seen so far. A word of plain letters goes straight to the model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): self._as_prepared(letter) for letter in _LATIN_LETTERS}
+
+    def in_full(self, text: bytes) -> bytes:
+        decoded = text.decode(errors="replace")
+        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+
+    def by_word(self, text: bytes) -> bytes:
+        if len(self) > MAX_REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self.in_full(word)
+        elif plain[2]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
+        self[word] = ids
+        return ids
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words)
-        by_word = b"".join(self._encode_words(_PROBE.encode().split()))
-        self._words_stand_alone = by_word == self._encode_whole(_PROBE)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self._words_stand_alone:
-            return [self._encode_whole(text.decode(errors="replace")) for text in texts]
-        split = [text.split() for text in texts]
-        ids_of = self._memo.lookup(split)
-        return [b"".join(map(ids_of, words)) for words in split]
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-            yield from (ids[start:end] for start, end in pairwise(edges.tolist()))
+    def _as_prepared(self, letter: str) -> str:
+        """What the tokenizer's normalizer and splitter make of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(normal, ())] if splitter is None else splitter.pre_tokenize_str(normal)
+        return "".join(piece for piece, _ in pieces)
