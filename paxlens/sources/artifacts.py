@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
@@ -93,6 +94,6 @@ class ModelStore:
     def _peek(self, name: str) -> dict[str, Any]:
         """A file's content; nothing if it is missing or was cut short by another writer."""
         try:
-            return self._load(name)
+            return files.read_json(self.spark, f"{self.folder}/{name}")
         except (FileNotFoundError, json.JSONDecodeError):
             return {}
