@@ -7,7 +7,6 @@ one projection on the scan, so a report reads only the raw columns that it needs
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,26 +133,17 @@ def publish_views(
     return names
 
 
-class TypedRows(NamedTuple):
-    """A view cut in two; ``quarantined`` has the extra column ``null_columns``."""
-
-    accepted: DataFrame
-    quarantined: DataFrame
-
-
 def cast_registered(frame: DataFrame, types: Mapping[str, str] = VIEW_TYPES) -> DataFrame:
     """Cast the columns that ``types`` names, by exact spelling, and leave the others alone."""
     casts = {name: F.col(name).cast(types[name]) for name in frame.columns if name in types}
     return frame.withColumns(casts)
 
 
-def enforce_types(frame: DataFrame, types: Mapping[str, str] = VIEW_TYPES) -> TypedRows:
-    """Cast the registered columns and set aside rows that hold a null in an integer column."""
+def enforce_types(frame: DataFrame, types: Mapping[str, str] = VIEW_TYPES) -> DataFrame:
+    """Cast the registered columns, and list in ``null_columns`` the integer ones that are null."""
     typed = cast_registered(frame, types)
     required = sorted(name for name in frame.columns if types.get(name) == "bigint")
     incomplete = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in required) or "false")
     culprits = F.array(*(F.when(F.isnull(name), name) for name in required))
     null_columns = F.array_compact(culprits.cast("array<string>"))
-    return TypedRows(
-        typed.where(~incomplete), typed.where(incomplete).withColumn("null_columns", null_columns)
-    )
+    return typed.withColumn("null_columns", F.when(incomplete, null_columns).otherwise(F.array()))

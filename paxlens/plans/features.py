@@ -93,13 +93,17 @@ def load_typed_view(
     ``strict`` such a row fails the job before anything is stored.
     """
     names = {split: FEATURE_VIEW_NAME.format(split=split, view=version.view) for split in SPLITS}
-    tables = {}
-    for split, name in names.items():
-        typed = enforce_types(read_features(spark, data_dir, split, version.view))
-        if strict and (row := typed.quarantined.first()):
-            raise ValueError(f"{name}: id {row[ID]} has no {', '.join(row.null_columns)}")
-        tables[name], tables[f"{name}_quarantine"] = typed
-    stored = snapshots.publish_all(tables, output_folder(spark, out_dir, "typed"))
+    typed = enforce_types(labelled_features(spark, data_dir, version.view))
+    is_incomplete = F.size("null_columns") > 0
+    if strict and (row := typed.where(is_incomplete).first()):
+        raise ValueError(f"{names[row.split]}: id {row[ID]} has no {', '.join(row.null_columns)}")
+    view_name = F.when(F.col("split") == TRAIN, names[TRAIN]).otherwise(names[TEST])
+    destination = F.concat(view_name, F.when(is_incomplete, "_quarantine").otherwise(""))
+    own = typed.drop("split").columns
+    columns = {name: own[:-1] for name in names.values()}
+    columns |= {f"{name}_quarantine": own for name in names.values()}
+    folder = output_folder(spark, out_dir, "typed")
+    stored = snapshots.publish_routed(typed, destination, columns, folder)
 
     def verdicts(split: str) -> DataFrame:
         accepted = stored[names[split]].selectExpr(

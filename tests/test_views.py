@@ -82,10 +82,11 @@ def test_only_registered_columns_are_cast_and_checked(spark):
         [(30, 1, None, None), (None, None, 1.5, "Eco")],
         "wifi_service int, age int, weight float, class string",
     )
-    accepted, quarantined = views.enforce_types(frame)
-    assert [kind for _, kind in accepted.dtypes] == ["bigint", "bigint", "float", "string"]
-    assert rows_of(accepted) == [(30, 1, None, None)]
-    assert rows_of(quarantined) == [(None, None, 1.5, "Eco", ["age", "wifi_service"])]
+    typed = views.enforce_types(frame)
+    assert [kind for _, kind in typed.dtypes[:-1]] == ["bigint", "bigint", "float", "string"]
+    complete, incomplete = rows_of(typed)
+    assert complete == (30, 1, None, None, [])
+    assert incomplete == (None, None, 1.5, "Eco", ["age", "wifi_service"])
 
 
 def test_typed_view_stores_accepted_and_quarantined_rows(spark, awkward_dir, tmp_path):
