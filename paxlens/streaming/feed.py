@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paxlens.functions.frames import newest_per_key
 from paxlens.schema import FEED_TYPES, ddl
+from paxlens.session import default_settings
 from paxlens.sources import files, snapshots
 
 # A backlog is worked off in batches of this size, so a failure repeats little work.
@@ -112,13 +113,7 @@ def _stored(stream: DataFrame, folder: str) -> DataFrame:
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run until all that has arrived is processed."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        # The query takes a copy of the settings when it starts.
+    # The query takes a copy of the settings when it starts.
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     query.awaitTermination()
