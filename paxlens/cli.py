@@ -9,7 +9,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from paxlens.catalog import JOBS, Job
 from paxlens.models.growth import BoostingParams
@@ -80,21 +80,21 @@ def _add_job(commands, name: str, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("paxlens", description="Passenger-satisfaction analytics.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("paxlens", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, table, n_shown = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paxlens").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"paxlens {name}"), **options)
+    result = jobs[name](build_session(f"paxlens {name}"), **options)
     if table:
         result = snapshots.publish(result, table)
     result.show(n_shown, truncate=40)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of ``path`` and the path as Hadoop spells it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,18 +22,18 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -41,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def listing(spark: SparkSession, path: str) -> dict[str, list[int]]:
     """The size and time of change of each data file at or under ``path``, by its address."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     found, entries, root = {}, system.listFiles(location, True), location.toString()
     while entries.hasNext():
         status = entries.next()
@@ -57,7 +57,7 @@ def digest(content: Any) -> str:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
@@ -70,7 +70,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Write under a hidden name and then rename, so ``path`` is never half written."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -81,9 +81,3 @@ def write_json(spark: SparkSession, path: str, content: Any, indent: int | None
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())
     context.rename(draft, target, options)
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a working folder that the caller itself made during this run."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)

@@ -22,13 +22,13 @@ class Scratch:
         self._spark = spark
         self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
         self._numbers = itertools.count()
-        self._state: str | None = None
+        self._state: int | None = None
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        files.remove(self._spark, self._folder)
+        self._remove()
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and return its stored rows."""
@@ -38,11 +38,17 @@ class Scratch:
         """Store an iteration's next state, which may be built on the last, and drop the last."""
         superseded = self._state
         self._state, stored = self._write(state)
-        if superseded:
-            files.remove(self._spark, superseded)
+        if superseded is not None:
+            self._remove(superseded)
         return stored
 
-    def _write(self, frame: DataFrame) -> tuple[str, DataFrame]:
-        path = f"{self._folder}/{next(self._numbers)}"
-        frame.write.parquet(path)
-        return path, self._spark.read.schema(frame.schema).parquet(path)
+    def _write(self, frame: DataFrame) -> tuple[int, DataFrame]:
+        number = next(self._numbers)
+        frame.write.parquet(f"{self._folder}/{number}")
+        return number, self._spark.read.schema(frame.schema).parquet(f"{self._folder}/{number}")
+
+    def _remove(self, number: int | None = None) -> None:
+        """Delete one of the tables written here, or all of them."""
+        own = self._folder if number is None else f"{self._folder}/{number}"
+        system, location = files.locate(self._spark, own)
+        system.delete(location, True)

@@ -38,9 +38,14 @@ def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
     return files.digest(files.listing(spark, table_path(spark, data_dir, name)))
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of the data folder, as it is stored."""
+    return spark.read.parquet(table_path(spark, data_dir, name))
+
+
 def read_raw(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """The 24 raw columns of a split."""
-    raw = spark.read.parquet(table_path(spark, data_dir, f"{split}_raw"))
+    raw = read_table(spark, data_dir, f"{split}_raw")
     require_columns(raw, RAW_TYPES)
     return raw.selectExpr(*RAW_TYPES)
 
