@@ -17,30 +17,46 @@ from pyspark.sql import DataFrame, SparkSession
 from paxlens.llm import packing, queries, secret_scan, simhash, toxicity
 from paxlens.session import build_session, output_folder
 from paxlens.sources import snapshots
+from paxlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labelled documents, rejects."""
+    """Drop the documents that a model, trained on the folder's labelled documents, rejects.
+
+    Each row is judged by its whole text alone. Null and empty texts stay.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group whose SimHashes of 3-word shingles link within 3 bits."""
+    """Keep the first of every group whose SimHashes of 3-word shingles link within 3 bits.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with their credentials and example keys masked."""
+    """Keep all documents, with their credentials and example keys masked.
+
+    A row without a finding, such as one with a null text, is passed on unchanged.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources have their weights, and shuffle them."""
+    """Drop or repeat documents until the sources have their weights, and shuffle them.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn together.
+    """
     return queries.weighted_mixture(docs).documents(shuffle=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 4,096 tokens: one row per piece, with its place and its token ids."""
+    """Pack into sequences of 4,096 tokens: one row per piece, with its place and its token ids.
+
+    Every copy of a document is packed. A null or empty text is the end token alone.
+    """
     return packing.pieces_of(packing.pack_documents(docs))
 
 
@@ -56,7 +72,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``; ``out_dir`` gets a table per stage."""
     folder = output_folder(spark, out_dir, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = snapshots.publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
