@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paxlens.llm.text import doc_id, values_of, whole_text
+from paxlens.llm.batches import values_of
+from paxlens.llm.text import doc_id, whole_text
 from paxlens.llm.tokenizing import TOKEN, default_tokenizer_path, text_encoder
 from paxlens.session import Shared
 

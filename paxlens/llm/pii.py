@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from paxlens.functions.frames import union_all
 from paxlens.llm import skew, surrogates
+from paxlens.llm.batches import values_of
 from paxlens.llm.entities import FAMILY_NAME, GIVEN_NAME, find_mentions
-from paxlens.llm.text import document_key, keyed_rows, spliced, values_of, whole_text
+from paxlens.llm.text import document_key, keyed_rows, spliced, whole_text
 from paxlens.session import checkpoint
 from paxlens.sources.scratch import Scratch
 

@@ -7,8 +7,19 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlens.llm import embeddings, mixing, packing, pii, secret_scan, simhash, substrings, toxicity
-from paxlens.sources.tables import table_path
+from paxlens.llm import (
+    chat,
+    embeddings,
+    mixing,
+    packing,
+    pii,
+    secret_scan,
+    simhash,
+    substrings,
+    syncmers,
+    toxicity,
+)
+from paxlens.sources.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_RATIO = 1.5
@@ -17,8 +28,14 @@ MAX_COPIES = 2
 SURROGATE_KEY_SETTING = "spark.paxlens.surrogate.secret"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, data_dir, name))
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closed syncmers of five words, with their positions."""
+    return syncmers.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in the event log ``chat_events`` as training text with loss spans."""
+    return chat.format_chats(read_table(spark, data_dir, "chat_events"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

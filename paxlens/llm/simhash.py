@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.llm import skew
+from paxlens.llm.batches import values_of
 from paxlens.llm.bit_planes import BITS, bits_of, close_pairs
 from paxlens.llm.components import merge_roots, with_components
-from paxlens.llm.text import document_key, keyed_rows, values_of, whole_text
+from paxlens.llm.text import document_key, keyed_rows, whole_text
 from paxlens.session import checkpoint
 
 HASH_SEED = 42

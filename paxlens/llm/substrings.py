@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxlens.llm.batches import chunks, values_of
 from paxlens.llm.recompression import window_symbols
 from paxlens.llm.skew import with_group_values
-from paxlens.llm.text import chunks, doc_id, values_of, whole_text
+from paxlens.llm.text import doc_id, whole_text
 from paxlens.session import checkpoint
 from paxlens.sources.scratch import Scratch
 

@@ -1,23 +1,15 @@
-"""What the corpus operators share: words, document identity and batches of texts."""
+"""What the corpus operators share: words, document identity and text expressions."""
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
-from typing import Generic, TypeVar
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Item = TypeVar("Item")
-Word = TypeVar("Word")
-
 # Words lie between ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
-# Python steps work on about this many words at a time.
-WORDS_PER_CHUNK = 200_000
 
 
 def whole_text() -> Column:
@@ -79,37 +71,3 @@ def spliced(text: Column, spans: Column) -> Column:
     in_utf32 = F.encode(F.make_valid_utf8(text), "UTF-32")
     rebuilt = let(in_utf32, lambda wide: let(sorted_ends, lambda ends: rebuild(wide, ends)))
     return F.when(spans.isNull(), text).otherwise(rebuilt)
-
-
-def values_of(column: pa.Array) -> Iterator:
-    """An Arrow column's values one by one, without a second copy of a batch of long texts."""
-    return (value.as_py() for value in column)
-
-
-def chunks(items: Iterable[Item], n_words: Callable[[Item], int]) -> Iterator[list[Item]]:
-    """Gather consecutive items until they hold ``WORDS_PER_CHUNK`` words."""
-    chunk, size = [], 0
-    for item in items:
-        chunk.append(item)
-        size += 1 + n_words(item)
-        if size >= WORDS_PER_CHUNK:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
-
-
-class WordMemo(Generic[Word, Item]):
-    """Remembers a costly function of words within a task; starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[list[Word]], Iterable[Item]], capacity: int = 690_000):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[Word, Item] = {}
-
-    def lookup(self, texts: Iterable[Sequence[Word]]) -> Callable[[Word], Item]:
-        """Compute the unknown words of ``texts`` in one call; valid until the next lookup."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        if unknown := list(set(chain.from_iterable(texts)).difference(self._known)):
-            self._known.update(zip(unknown, self._compute(unknown), strict=True))
-        return self._known.__getitem__

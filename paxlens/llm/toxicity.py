@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paxlens.llm.batches import WordMemo, chunks, values_of
 from paxlens.llm.string_kernel import KernelMachine, marked
-from paxlens.llm.text import WordMemo, chunks, doc_id, values_of, whole_text
+from paxlens.llm.text import doc_id, whole_text
 from paxlens.models.leaves import sigmoid, to_vectors
 from paxlens.operators.sampling import sample_exactly
 from paxlens.session import Shared
