@@ -86,10 +86,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     fingerprint. Null and empty texts form one group.
     """
     groups = _grouped(docs, shingle_words, radius)
+    # With keys of the very same type, the window below reuses the join's shuffle of the texts.
+    never_null = F.coalesce(F.min("text_hash"), F.lit(0))
     keepers = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("doc_id", "fingerprint")
-        .agg(F.min("text_hash").alias("text_hash"))
+        .agg(never_null.alias("text_hash"))
         .select(F.struct("doc_id", "text_hash").alias("document"))
     )
     kept = keyed_rows(docs).join(keepers, "document", "left_semi")

@@ -12,7 +12,7 @@ from paxlens.llm import simhash
 from paxlens.llm.bit_planes import close_pairs
 from paxlens.llm.components import with_components
 from tests.llm.corpus import CLASHING, awkward_rows, components, documents, prose, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def _fingerprint(text):
@@ -84,5 +84,12 @@ def test_groups_and_survivors_of_an_awkward_corpus(spark):
     assert len(kept) == len(set(map(min, groups.values()))) < len(rows) - 20
 
 
+def test_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = simhash.drop_near_duplicates(documents(session, [(1, "a", ""), (None, "b", "")]))
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
