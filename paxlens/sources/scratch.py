@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxlens.session import shared_folder
+from paxlens.session import default_settings, shared_folder
 from paxlens.sources import files
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a step's shuffle files as soon as its result is stored."""
+    return default_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
 
 class Scratch:
     """A new folder of Parquet tables that lasts as long as a ``with`` block.
