@@ -25,15 +25,13 @@ from paxlens.llm.batches import chunks, values_of
 from paxlens.llm.recompression import window_symbols
 from paxlens.llm.skew import with_group_values
 from paxlens.llm.text import doc_id, whole_text
-from paxlens.session import checkpoint, default_settings
-from paxlens.sources.scratch import Scratch
+from paxlens.session import checkpoint
+from paxlens.sources.scratch import Scratch, prompt_shuffle_cleanup
 
 # ``doc`` is the id by which documents are ordered; with ``text_hash`` it identifies one.
 _DOCUMENT = ["doc", "text_hash"]
 _SPAN_SCHEMA = "doc bigint, text_hash bigint, start int, n_windows int, digest binary"
 _LAST_ID = 2**63 - 1
-# A step's shuffle files go as soon as its result is stored, and not at some later collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -54,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         whole_text().cast("binary").alias("text"),
     )
     spark = docs.sparkSession
-    with Scratch(spark) as scratch, default_settings(spark, _PROMPT_CLEANUP):
+    with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
         stretches = scratch.advance(_stretches(texts, window))
         candidates = scratch.advance(_with_shared_symbol(stretches))
         compared = checkpoint(_with_is_repeat(candidates).drop("digest"))
