@@ -25,6 +25,22 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+def merge_block(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, is_link: np.ndarray
+) -> np.ndarray:
+    """Like ``merge_roots``, for a matrix that says which of ``left`` link with which of ``right``.
+
+    One link per line and per column connects most of a dense group, whose other links are then
+    never listed.
+    """
+    lines, columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+    i = np.append(lines, is_link.argmax(axis=0)[columns])
+    j = np.append(is_link.argmax(axis=1)[lines], columns)
+    roots = merge_roots(roots, left[i], right[j])
+    i, j = np.nonzero(is_link & (roots[left, None] != roots[right]))
+    return merge_roots(roots, left[i], right[j])
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` that each ``node`` reaches by links.
 

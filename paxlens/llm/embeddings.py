@@ -2,8 +2,9 @@
 
 Equal vectors are merged first. Every distinct vector is then filed under its cell and searches its
 nearest cells. Of two cells only the lower searches the higher, so a pair is met once and links can
-be counted without listing them. Consecutive cells form a *shard*, to which a searching vector
-travels once; a crowded shard is cut into tiles on both sides, which bounds every task.
+be counted without listing them. A block of the grid forms a *shard*, to which a searching vector
+travels once; a crowded shard is cut into tiles on both sides, which bounds every task. Tiles are
+worked off in *waves*, which bounds the disk space however many shards a search touches.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxlens.functions.frames import union_all
 from paxlens.llm import skew
-from paxlens.llm.components import merge_roots, with_components
+from paxlens.llm.components import merge_block, with_components
 from paxlens.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_vectors
 from paxlens.operators.sampling import sample_exactly
 from paxlens.session import Shared, checkpoint
-from paxlens.sources.scratch import Scratch
+from paxlens.sources.scratch import Scratch, prompt_shuffle_cleanup
 
 VECTORS_PER_CELL = 16
 SAMPLE_ROWS_PER_CENTRE = 8
-MEMBERS_PER_SHARD = 1_024
-MEMBERS_PER_TILE = 2_048
-SEARCHERS_PER_TILE = 16_384
+# A tile holds about this many bytes of members at most, and as many of searchers.
+TILE_BYTES = 8 * 2**20
+# The upper limit bounds the broadcast table of shards; fuller shards just get more tiles.
+MIN_SHARDS_PER_SIDE, MAX_SHARDS_PER_SIDE = 4, 1_024
+# A wave shuffles about this many times the distinct vectors.
+COPIES_PER_WAVE = 2
 
 
 def near_duplicate_vectors(
@@ -70,14 +75,18 @@ def near_duplicate_vectors(
             skew.lanes_in_use(),
         )
     )
-    with Scratch(vectors.sparkSession) as scratch:
-        nodes = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    spark = vectors.sparkSession
+    with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
+        nodes = scratch.advance(distinct.withColumn("node", F.monotonically_increasing_id()))
         n_nodes = nodes.count()
         index = _fit_index(nodes, n_nodes, threshold, target_recall, sample_size, seed)
-        routes = scratch.store(_routes(nodes, index, n_nodes))
-        found = scratch.store(_verified(_in_tiles(routes), nodes, threshold))
+        shared, tile_rows = Shared(index), max(1, TILE_BYTES // (8 * index.width))
+        filed = scratch.advance(_filed(nodes, shared, _shards_per_side(n_nodes, tile_rows)))
+        waves = _waves(filed, scratch.store(_tilings(filed, tile_rows)), n_nodes)
+        found = union_all([scratch.store(_verified(own, shared, threshold)) for own in waves])
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        labelled = with_components(nodes.drop("embedding"), found.where("node != parent"))
+        named = filed.select("node", "digest", "first_id", "weight", "lanes")
+        labelled = with_components(named, found.where("node != parent"))
         groups = checkpoint(labelled.join(counts, "node", "left"))
 
     linked = skew.join_by_lane(rows.drop("embedding"), groups, "digest").selectExpr(
@@ -99,86 +108,108 @@ def _fit_index(
     return MultiIndex.fit(units, max(1, k), threshold, recall, seed)
 
 
-def _routes(nodes: DataFrame, index: MultiIndex, n_nodes: int) -> DataFrame:
-    """Per ``node`` and ``shard`` that it searches: its own ``cell`` and its ``probes`` there."""
-    cells_per_shard = max(1, index.n_cells * MEMBERS_PER_SHARD // max(1, n_nodes))
-    shared = Shared(index)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_AT_ONCE):
-                some = batch.slice(first, ROWS_AT_ONCE)
-                probes = shared.value.probes(unit_vectors(some["embedding"], shared.value.width))
-                own, ascending = probes[:, 0], np.sort(probes, axis=1)
-                owners, places = np.nonzero(ascending >= own[:, None])
-                cells = ascending[owners, places]
-                shards = cells // cells_per_shard
-                heads = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(shards, prepend=-1))
-                yield pa.record_batch(
-                    {
-                        "node": some["node"].take(owners[heads]),
-                        "cell": own[owners[heads]],
-                        "shard": shards[heads],
-                        "probes": pa.ListArray.from_arrays([*heads, len(cells)], cells),
-                    }
-                )
-
-    schema = "node bigint, cell bigint, shard bigint, probes array<bigint>"
-    return nodes.select("node", "embedding").mapInArrow(route, schema)
-
-
-def _in_tiles(routes: DataFrame) -> DataFrame:
-    """Give each tile of a shard's searchers each tile of its members, which have no ``probes``."""
-    is_home = F.col("probes")[0] == F.col("cell")
-    sized = skew.with_group_values(
-        routes,
-        "shard",
-        F.ceil(F.count_if(is_home) / MEMBERS_PER_TILE).alias("across"),
-        F.ceil(F.count("*") / SEARCHERS_PER_TILE).alias("down"),
-        spread_by="node",
-    )
+def _shards_per_side(n_nodes: int, tile_rows: int) -> int:
+    """A power of two with which the usual shard fills half a tile at most."""
+    per_side = MIN_SHARDS_PER_SIDE
+    while per_side < MAX_SHARDS_PER_SIDE and 2 * n_nodes > per_side**2 * tile_rows:
+        per_side *= 2
+    return per_side
+
+
+def _filed(nodes: DataFrame, index: Shared[MultiIndex], per_side: int) -> DataFrame:
+    """Add each node's ``cell``, its search's ``reach`` and the ``shards`` from its own upwards."""
+
+    def search(vectors: pa.Array) -> pa.Array:
+        units = unit_vectors(vectors, index.value.width)
+        probes = index.value.probes(units)
+        shards = index.value.blocks(probes, per_side)
+        ascending = np.sort(shards, axis=1)
+        is_needed = (ascending >= shards[:, :1]) & (np.diff(ascending, prepend=-1) > 0)
+        offsets = np.append(0, is_needed.sum(axis=1).cumsum())
+        listed = pa.ListArray.from_arrays(offsets, ascending[is_needed])
+        fields = probes[:, 0], index.value.reach(units, probes[:, -1]), listed
+        return pa.StructArray.from_arrays(fields, ["cell", "reach", "shards"])
+
+    @F.arrow_udf("struct<cell: bigint, reach: double, shards: array<bigint>>")
+    def searched(vectors: pa.Array) -> pa.Array:
+        firsts = range(0, len(vectors), ROWS_AT_ONCE)
+        return pa.concat_arrays([search(vectors.slice(first, ROWS_AT_ONCE)) for first in firsts])
+
+    return nodes.withColumn("search", searched("embedding")).select(*nodes.columns, "search.*")
+
+
+def _visits(filed: DataFrame) -> DataFrame:
+    """A row per node and ``shard`` that it searches, and whether that ``is_home`` to it."""
+    visits = filed.select("*", F.posexplode("shards").alias("place", "shard"))
+    return visits.withColumn("is_home", F.col("place") == 0)
+
+
+def _tilings(filed: DataFrame, tile_rows: int) -> DataFrame:
+    """Per ``shard`` with members: tiles ``across`` them and ``down`` its searchers, and rows."""
+    members, searchers = F.count_if("is_home"), F.count("*")
+    across, down = F.ceil(members / tile_rows), F.ceil(searchers / tile_rows)
+    n_rows = (members * down + searchers * across).alias("n_rows")
+    shards = _visits(filed).groupBy("shard").agg(across.alias("across"), down.alias("down"), n_rows)
+    return shards.where("across > 0")
+
+
+def _waves(filed: DataFrame, tilings: DataFrame, n_nodes: int) -> list[DataFrame]:
+    """Give each tile of a shard's searchers each tile of its members, and deal the tiles out."""
     across, down, lot = F.col("across"), F.col("down"), F.xxhash64("node")
     row_start = F.pmod(lot, down) * across
     as_searcher = F.sequence(row_start, row_start + across - 1)
-    as_member = F.when(is_home, F.sequence(F.pmod(lot, across), down * across - 1, across))
-    roles = sized.select("*", F.posexplode(F.array(as_searcher, as_member)).alias("role", "tiles"))
-    probes = F.when(F.col("role") == 0, F.col("probes")).alias("probes")
-    return roles.select("shard", F.explode("tiles").alias("tile"), "node", "cell", probes)
+    as_member = F.when(F.col("is_home"), F.sequence(F.pmod(lot, across), down * across - 1, across))
+    roles = F.posexplode(F.array(as_searcher, as_member)).alias("role", "tiles")
+    tiles = (
+        _visits(filed)
+        .join(F.broadcast(tilings), "shard")
+        .select("*", roles)
+        .select(
+            *("shard", "node", "weight", "embedding", "cell", "reach", "is_home"),
+            (F.col("role") == 1).alias("is_member"),
+            F.explode("tiles").alias("tile"),
+        )
+    )
+    n_rows = tilings.agg(F.sum("n_rows")).first()[0]
+    n_waves = math.ceil(n_rows / (COPIES_PER_WAVE * n_nodes)) if n_nodes else 1
+    wave = (F.col("shard") + F.col("tile")) % n_waves
+    return [tiles.where(wave == number) for number in range(n_waves)]
 
 
-def _verified(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _verified(tiles: DataFrame, index: Shared[MultiIndex], threshold: float) -> DataFrame:
     """Per tile and linked ``node``: the rows it links with, and the smallest node it reaches."""
 
     def verify(tile: pa.Table) -> pa.Table:
         names, number = np.unique(tile["node"].to_numpy(), return_inverse=True)
         weights = tile["weight"].to_numpy()
         roots, n_links = np.arange(len(names)), np.zeros(len(names), np.int64)
-        for searchers, members in _close_pairs(tile, threshold):
-            np.add.at(n_links, number[searchers], weights[members])
-            np.add.at(n_links, number[members], weights[searchers])
-            roots = merge_roots(roots, number[searchers], number[members])
+        for searchers, members, is_link in _links(tile, index.value, threshold):
+            n_links[number[searchers]] += is_link @ weights[members]
+            n_links[number[members]] += weights[searchers] @ is_link
+            roots = merge_block(roots, number[searchers], number[members], is_link)
         links = pa.table({"node": names, "parent": names[roots], "n_links": n_links})
         return links.filter(n_links > 0)
 
-    loaded = tiles.join(nodes.select("node", "weight", "embedding"), "node")
     schema = "node bigint, parent bigint, n_links bigint"
-    return loaded.groupBy("shard", "tile").applyInArrow(verify, schema)
+    return tiles.groupBy("shard", "tile").applyInArrow(verify, schema)
 
 
-def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lots of row numbers: searchers, and the close members of the cells that they probe."""
-    nodes, cells = tile["node"].to_numpy(), tile["cell"].to_numpy()
+def _links(tile: pa.Table, index: MultiIndex, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers of searchers and of the members of a cell that they visit, and who links."""
+    nodes, cells, reaches, is_home, is_member = (
+        tile[name].to_numpy() for name in ("node", "cell", "reach", "is_home", "is_member")
+    )
     units = unit_vectors(tile["embedding"])
     sizes = pc.list_value_length(tile["embedding"]).to_numpy()
-    is_member = tile["probes"].is_null().to_numpy()
-    probed = pc.list_flatten(tile["probes"]).to_numpy()
-    probers = pc.list_parent_indices(tile["probes"].combine_chunks()).to_numpy()
-    for cell in np.unique(cells[is_member]):
-        members, searchers = np.flatnonzero(is_member & (cells == cell)), probers[probed == cell]
-        for first in range(0, len(searchers), ROWS_AT_ONCE):
-            some = searchers[first : first + ROWS_AT_ONCE]
-            i, j = np.nonzero(units[some] @ units[members].T >= threshold)
-            a, b = some[i], members[j]
-            counts = ((cells[a] < cell) | (nodes[a] < nodes[b])) & (sizes[a] == sizes[b])
-            if counts.any():
-                yield a[counts], b[counts]
+    searchers, filed = np.flatnonzero(~is_member), np.flatnonzero(is_member)
+    filed = filed[cells[filed].argsort()]
+    filled, starts = np.unique(cells[filed], return_index=True)
+    points = unit_vectors(tile["embedding"].take(searchers), index.width)
+    visitors = (searchers[own] for own in index.visitors(points, reaches[searchers], filled))
+    for cell, members, visiting in zip(filled, np.split(filed, starts[1:]), visitors):
+        from_below = visiting[~is_home[visiting] | (cells[visiting] <= cell)]
+        for first in range(0, len(from_below), ROWS_AT_ONCE):
+            some = from_below[first : first + ROWS_AT_ONCE]
+            if (is_link := units[some] @ units[members].T >= threshold).any():
+                is_link &= (cells[some, None] != cell) | (nodes[some, None] < nodes[members])
+                yield some, members, is_link & (sizes[some, None] == sizes[members])

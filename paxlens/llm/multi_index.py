@@ -1,7 +1,8 @@
 """The inverted multi-index (Babenko and Lempitsky, 2012) over unit vectors.
 
 Each half of a vector has its own codebook of ``k`` centres, which together make a grid of
-``k * k`` *cells*. The distance to a cell is the sum of the two distances to its centres.
+``k * k`` *cells*. The distance to a cell is the sum of the two distances to its centres. Similar
+centres have close numbers, so the cells that a search visits fall into few blocks of the grid.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 K_MEANS_STEPS = 12
 N_CALIBRATION_QUERIES = 2_000
 ROWS_AT_ONCE = 256
+# Far more than two computations of one distance can differ by.
+ROUNDING = 1e-12
 
 
 def unit_vectors(vectors: pa.Array, width: int | None = None) -> np.ndarray:
@@ -49,7 +52,8 @@ class MultiIndex:
         """
         random = np.random.default_rng(seed)
         halves = np.array_split(sample, 2, axis=1)
-        index = cls(tuple(_k_means(half, min(k, len(sample)), random) for half in halves))
+        codebooks = (_k_means(half, min(k, len(sample)), random) for half in halves)
+        index = cls(tuple(map(_similar_together, codebooks)))
         queries = sample[:N_CALIBRATION_QUERIES]
         weakest = _weakest_links(queries, sample, threshold)
         is_linked = weakest != np.arange(len(queries))
@@ -67,9 +71,13 @@ class MultiIndex:
     def width(self) -> int:
         return sum(centres.shape[1] for centres in self.codebooks)
 
+    @property
+    def n_centres(self) -> int:
+        return len(self.codebooks[0])
+
     @property
     def n_cells(self) -> int:
-        return len(self.codebooks[0]) ** 2
+        return self.n_centres**2
 
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm for many vectors in step: yields each one's next cell.
@@ -95,6 +103,32 @@ class MultiIndex:
         """A line per vector with the cells that its search visits; the first is its own."""
         return np.column_stack(list(itertools.islice(self.traverse(vectors), self.n_probes)))
 
+    def reach(self, vectors: np.ndarray, last_cells: np.ndarray) -> np.ndarray:
+        """Each search in one number: the distance to the last cell that it visits."""
+        halves, places = np.array_split(vectors, 2, axis=1), np.divmod(last_cells, self.n_centres)
+        centres = (codebook[own] for codebook, own in zip(self.codebooks, places))
+        return sum((c * (c - 2 * half)).sum(axis=1) for c, half in zip(centres, halves)) + ROUNDING
+
+    def visitors(
+        self, vectors: np.ndarray, reaches: np.ndarray, cells: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each of the ascending ``cells``, the vectors that have it within their reach."""
+        first, second = np.array_split(vectors, 2, axis=1)
+        rows, columns = np.divmod(cells, self.n_centres)
+        used, columns = np.unique(columns, return_inverse=True)
+        to_column = _distances(second, self.codebooks[1][used])
+        to_nearest_column = to_column.min(axis=1, initial=np.inf)
+        for row in np.unique(rows):
+            left = reaches - _distances(first, self.codebooks[0][[row]])[:, 0]
+            near = np.flatnonzero(to_nearest_column <= left)
+            is_visited = to_column[near][:, columns[rows == row]].T <= left[near]
+            yield from (near[own] for own in is_visited)
+
+    def blocks(self, cells: np.ndarray, per_side: int) -> np.ndarray:
+        """Each cell's block when the grid is cut ``per_side`` times in both directions."""
+        rows, columns = (own * per_side // self.n_centres for own in divmod(cells, self.n_centres))
+        return rows * per_side + columns
+
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, up to a constant per point."""
@@ -115,6 +149,15 @@ def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndar
     return centres
 
 
+def _similar_together(centres: np.ndarray) -> np.ndarray:
+    """Order centres by halving them again and again along their principal axis."""
+    if len(centres) < 3:
+        return centres
+    axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.array_split(centres[np.argsort(centres @ axis, kind="stable")], 2)
+    return np.concatenate([_similar_together(half) for half in halves])
+
+
 def _weakest_links(queries: np.ndarray, sample: np.ndarray, threshold: float) -> np.ndarray:
     cosines = (block @ sample.T for block in _in_blocks(queries))
     return np.concatenate([np.where(own >= threshold, own, np.inf).argmin(1) for own in cosines])

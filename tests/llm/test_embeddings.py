@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from paxlens.llm import embeddings
+from paxlens.llm.components import merge_block, merge_roots
 from paxlens.llm.multi_index import MultiIndex
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import assert_same_rows
@@ -33,6 +34,25 @@ def test_cells_are_visited_nearest_first():
     assert index.recall >= 0.9 and index.n_probes < index.n_cells / 3
 
 
+def test_a_reach_stands_for_exactly_the_visited_cells():
+    vectors = _unit(np.random.default_rng(3).normal(size=(400, 9)))
+    index = MultiIndex.fit(vectors, k=12, threshold=0.9, target_recall=0.9)
+    probes, cells = index.probes(vectors), np.arange(0, index.n_cells, 5)
+    visitors = index.visitors(vectors, index.reach(vectors, probes[:, -1]), cells)
+    for cell, own in zip(cells, visitors, strict=True):
+        np.testing.assert_array_equal(own, np.flatnonzero((probes == cell).any(axis=1)))
+
+
+@pytest.mark.parametrize("density", [0, 0.03, 0.08, 0.9])
+def test_a_block_of_links_connects_what_its_pairs_connect(density):
+    draw = np.random.default_rng(4)
+    left, right = draw.permutation(90)[:40], draw.permutation(90)[:30]
+    is_link = draw.random((40, 30)) < density
+    i, j = np.nonzero(is_link)
+    expected = merge_roots(np.arange(90), left[i], right[j])
+    np.testing.assert_array_equal(merge_block(np.arange(90), left, right, is_link), expected)
+
+
 def test_recall_against_brute_force_on_links_near_the_threshold(spark):
     draw = np.random.default_rng(1)
     originals = _unit(draw.normal(size=(2500, 64)))
@@ -44,9 +64,7 @@ def test_recall_against_brute_force_on_links_near_the_threshold(spark):
 
 
 def test_a_full_search_over_many_tiles_finds_every_link_once(spark, monkeypatch):
-    sizes = {"MEMBERS_PER_SHARD": 50, "MEMBERS_PER_TILE": 20, "SEARCHERS_PER_TILE": 60}
-    for name, size in sizes.items():
-        monkeypatch.setattr(embeddings, name, size)
+    monkeypatch.setattr(embeddings, "TILE_BYTES", 20 * 6 * 8)
     fit = MultiIndex.fit
     monkeypatch.setattr(MultiIndex, "fit", lambda *given: MultiIndex(fit(*given).codebooks, 10**6))
     draw = np.random.default_rng(2)
