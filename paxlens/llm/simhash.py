@@ -3,13 +3,14 @@
 Equal fingerprints are merged before anything is compared. The others are bucketed by the
 pigeonhole rule (Manku et al., 2007), which loses no link: cut into ``radius + m`` fields, two
 close fingerprints agree in ``m`` of them. Tasks compare their buckets bit-sliced and report a
-spanning forest, never the pairs. A crowded bucket is cut into tiles for many tasks.
+spanning forest, never the pairs. A crowded bucket, as a large family of near copies makes, is split
+by the same rule on its other bits until it is a few tiles, whose pairs go to different tasks.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paxlens.functions.frames import union_all
 from paxlens.llm import skew
 from paxlens.llm.batches import values_of
 from paxlens.llm.bit_planes import BITS, bits_of, close_pairs
 from paxlens.llm.components import merge_roots, with_components
 from paxlens.llm.text import document_key, keyed_rows, whole_text
-from paxlens.session import checkpoint
+from paxlens.session import checkpoint, small_frame
+from paxlens.sources.scratch import Scratch
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_536
 FINGERPRINTS_PER_TILE = 2_048
+TILES_PER_BUCKET = 16
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -65,7 +69,9 @@ def fingerprint_components(rows: DataFrame, radius: int = 3) -> DataFrame:
     nodes = checkpoint(
         salted.groupBy("node").agg(F.min("doc_id").alias("first_id"), skew.lanes_in_use())
     )
-    labelled = with_components(nodes, _links(nodes, radius)).drop("first_id")
+    with Scratch(rows.sparkSession) as scratch:
+        links = _links(_shared_buckets(nodes, radius, scratch), radius)
+        labelled = with_components(nodes, links).drop("first_id")
     return skew.join_by_lane(salted, labelled, "node").withColumnRenamed("node", "fingerprint")
 
 
@@ -114,22 +120,53 @@ def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
         if n_fingerprints <= FINGERPRINTS_PER_TILE << BITS * n_equal // n_fields:
             break
     fields = [sum(1 << bit for bit in range(first, BITS, n_fields)) for first in range(n_fields)]
-    masks = [sum(chosen) for chosen in itertools.combinations(fields, n_equal)]
-    return np.array(masks, np.uint64).astype(np.int64).tolist()
+    return _signed(sum(chosen) for chosen in itertools.combinations(fields, n_equal))
 
 
-def _links(nodes: DataFrame, radius: int) -> DataFrame:
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Wider masks; close fingerprints that are equal under ``mask`` are so under one of them."""
+    free, n_fields = [1 << bit for bit in range(BITS) if not mask >> bit & 1], radius + 1
+    return _signed(mask % 2**BITS | sum(free[first::n_fields]) for first in range(n_fields))
+
+
+def _signed(masks: Iterable[int]) -> list[int]:
+    return np.fromiter(masks, np.uint64).astype(np.int64).tolist()
+
+
+def _shared_buckets(nodes: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
+    """Each ``node`` in every ``bucket`` that it shares with others, and that bucket's ``size``.
+
+    Only masks are collected and broadcast. Their number is bounded by the radius, not the data.
+    """
+    masks = F.lit(bucket_masks(nodes.count(), radius)).cast("array<bigint>")
+    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    # With fewer free bits than this, a split would make more copies than it saves comparisons.
+    bits_needed = (radius + 1) * ((radius + 1).bit_length() + 1)
+    is_crowded = F.col("size") > TILES_PER_BUCKET * FINGERPRINTS_PER_TILE
+    splits = is_crowded & (BITS - F.bit_count("mask") >= bits_needed)
+    members, settled = nodes.select("node", F.explode(masks).alias("mask")), []
+    while True:
+        counted = skew.with_group_values(
+            members.withColumn("bucket", bucket),
+            "bucket",
+            F.count("*").alias("size"),
+            spread_by="node",
+            having=F.col("size") > 1,
+        )
+        shared = scratch.store(counted)
+        settled.append(shared.where(~splits))
+        crowded = shared.where(splits).select("node", F.col("mask").alias("coarse"))
+        in_use = [row.coarse for row in crowded.select("coarse").distinct().collect()]
+        if not in_use:
+            return union_all(settled)
+        pairs = ((mask, finer) for mask in in_use for finer in finer_masks(mask, radius))
+        refinements = small_frame(nodes.sparkSession, pairs, "coarse bigint, mask bigint")
+        members = crowded.join(F.broadcast(refinements), "coarse").drop("coarse")
+
+
+def _links(shared: DataFrame, radius: int) -> DataFrame:
     """Links from ``node`` to ``parent`` that connect what all close pairs would connect."""
-    masks = [F.lit(mask).cast("bigint") for mask in bucket_masks(nodes.count(), radius)]
-    buckets = F.array(*(F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks))
-    shared = skew.with_group_values(
-        nodes.select("node", F.explode(buckets).alias("bucket")),
-        "bucket",
-        F.count("*").alias("size"),
-        spread_by="node",
-        having=F.col("size") > 1,
-    )
-    # A group is a whole bucket, or two tiles of a crowded one.
+    # A group is a whole bucket, or two tiles of a larger one.
     n_tiles = F.ceil(F.col("size") / FINGERPRINTS_PER_TILE)
     tile = F.pmod(F.xxhash64("node"), n_tiles)
     steps = F.explode(F.sequence(F.lit(1), F.greatest(n_tiles - 1, F.lit(1))))

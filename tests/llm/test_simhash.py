@@ -11,6 +11,7 @@ import xxhash
 from paxlens.llm import simhash
 from paxlens.llm.bit_planes import close_pairs
 from paxlens.llm.components import with_components
+from paxlens.sources.scratch import Scratch
 from tests.llm.corpus import CLASHING, awkward_rows, components, documents, prose, words_of
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -50,8 +51,19 @@ def test_no_three_bits_touch_every_mask(n_fingerprints, n_masks):
     assert len(masks) == n_masks and not any(all(own & mask for mask in masks) for own in flips)
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("mask", simhash.bucket_masks(10, radius=3))
+def test_no_three_other_bits_touch_every_finer_mask(mask):
+    finer = simhash.finer_masks(mask, radius=3)
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    flips = map(sum, itertools.combinations(free, 3))
+    assert all(own & mask == mask != own for own in finer)
+    assert not any(all(own & wider for wider in finer) for own in flips)
+
+
+@pytest.mark.parametrize("tiles_per_bucket", [5, 500], ids=["split", "only tiled"])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, tiles_per_bucket):
     monkeypatch.setattr(simhash, "FINGERPRINTS_PER_TILE", 4)
+    monkeypatch.setattr(simhash, "TILES_PER_BUCKET", tiles_per_bucket)
     values = _clustered(random.Random(7), 500)
     signed = np.array(values, np.uint64).astype(np.int64).tolist()
     rows = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
@@ -60,6 +72,14 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert_same_rows(found, [(id, min(own)) for id, own in groups.items()])
 
 
+def test_a_family_of_near_copies_is_split_into_buckets_of_a_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_TILE", 16)
+    family = spark.range(2**12).selectExpr("shiftleft(id, 52) AS node")
+    with Scratch(spark) as scratch:
+        sizes = simhash._shared_buckets(family, 3, scratch).toPandas()["size"]
+    assert len(sizes) == 4 * 4 * 2**12 and sizes.max() <= 16 * simhash.TILES_PER_BUCKET
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(300).selectExpr("id AS node", "1000 - id AS first_id")
     ends = "id * 77 % 257, (id + 1) * 77 % 257"
