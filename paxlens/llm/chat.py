@@ -65,16 +65,20 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
             "revision": F.count_if(~F.col("event.appends")).over(in_order),
         }
     )
-    history = F.sort_array(F.collect_list(F.struct("revision", "event.*")))
-    messages = revised.where(~F.col("is_repeat")).groupBy(*_PART, "turn").agg(history.alias("all"))
-    latest = F.element_at("all", -1)["revision"]
-    current = messages.withColumn("current", F.filter("all", lambda e: e["revision"] == latest))
-    role = F.try_element_at(F.array_compact(F.col("all.role")), F.lit(-1))
-    return current.where(F.col("current")[0]["kind"] != "delete").select(
+    # Windows spill, so of a message's history only the events of its final text are gathered.
+    message = Window.partitionBy(*_PART, "turn")
+    naming = F.when(F.col("event.role").isNotNull(), F.col("event").dropFields("text"))
+    current = revised.withColumns(
+        {"latest": F.max("revision").over(message), "role": F.max(naming).over(message)["role"]}
+    ).where("revision = latest AND NOT is_repeat")
+    messages = current.groupBy(*_PART, "turn", "role").agg(
+        F.sort_array(F.collect_list("event")).alias("events")
+    )
+    return messages.where(F.col("events")[0]["kind"] != "delete").select(
         *_PART,
         "turn",
-        F.coalesce(role, F.lit("")).alias("role"),
-        F.array_join("current.text", "").alias("text"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.array_join("events.text", "").alias("text"),
     )
 
 

@@ -50,6 +50,13 @@ def test_events_fold_into_final_messages_in_any_order(spark):
     )
 
 
+def test_of_endless_regenerations_the_last_counts_with_the_role_named_last(spark):
+    events = [(1, 0, 0, "create", "user", "first"), (1, 0, 1, "edit", "assistant", "second")]
+    events += [(1, 0, n, ("regenerate", "delta")[n % 2], None, f"{n};") for n in range(2, 5000)]
+    folded = chat.fold_events(_events(spark, events)).select("role", "text")
+    assert rows_of(folded) == [("assistant", "4998;4999;")]
+
+
 def test_the_template(spark):
     events = [(1, 0, 0, "create", "user", "<|x"), (1, 1, 1, "create", "assistant", "\U0001f642!")]
     (row,) = chat.format_chats(_events(spark, events)).collect()
