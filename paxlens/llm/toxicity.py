@@ -44,19 +44,28 @@ MAX_SENTENCE_WORDS = 40
 # Cues are runs of this many characters. An insult's are taken to lie in toxic texts this often.
 CUE_LENGTHS = (4, 6)
 CUE_PRECISION = 0.97
-MAX_CUES = 20_000
 # A toxic text's best sentence is labelled toxic, and so are a few more with this log-likelihood.
 CONVINCING = 9.0
 SENTENCES_PER_TEXT = 3
-MAX_TOXIC_SENTENCES = 10_000
-N_PASSES = 3
-CLEAN_WORDS_PER_PASS = 1_000
 
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|[\n。！？]")
 _LETTERS = re.compile(r"[^\W_]+")
 _SPACED_OUT = re.compile(r" \w(?: \w\b){2,}")
 
 
+class TrainingBounds(NamedTuple):
+    """How much of the labelled examples reaches the solver, however many there are.
+
+    These are the ``cues`` with the most evidence, a fixed sample of ``toxic_sentences``, and in
+    each of the ``passes`` the ``clean_words`` that are hardest to tell from insults.
+    """
+
+    cues: int = 20_000
+    toxic_sentences: int = 10_000
+    passes: int = 3
+    clean_words: int = 1_000
+
+
 class ToxicityModel(NamedTuple):
     """The machine that gives words their margins, and the log-odds that the largest ones mean."""
 
@@ -92,25 +101,30 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     return docs.select(doc_id(), "text").join(chosen, "doc_id").drop("doc_id")
 
 
-def fit_toxicity(examples: DataFrame, n_landmarks: int = 512) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, n_landmarks: int = 512, bounds: TrainingBounds = TrainingBounds()
+) -> ToxicityModel:
     """Train on rows of ``text`` and 0/1 ``toxic``, which are sentences or whole documents.
 
     Every sentence of a clean text is labelled clean. Of a toxic text, the sentences with the
     strongest cues are labelled toxic and the others are not used. Without any toxic sentence the
     model finds nothing toxic. The result does not depend on the order of the rows.
     """
+    if min(bounds) < 1 or n_landmarks < 2:
+        raise ValueError("training needs positive bounds and at least two landmarks")
     with Scratch(examples.sparkSession) as scratch:
         texts = scratch.store(examples.select(whole_text().alias("text"), "toxic"))
         vocabulary = scratch.store(_word_counts(texts))
-        sentences = _toxic_sentences(texts.where("toxic = 1"), _cues(vocabulary))
+        cues = _cues(vocabulary, bounds.cues)
+        sentences = _toxic_sentences(texts.where("toxic = 1"), cues, bounds.toxic_sentences)
         if not sentences:
             return ToxicityModel(KernelMachine.constant(-1.0), [1.0] * len(WEIGHT_PENALTIES), 0.0)
         clean_words = vocabulary.where("n_clean > 0")
         witnesses, clean = Counter(words[0] for words in sentences), []
         difficulty = F.col("n_clean")
-        for _ in range(N_PASSES):
+        for _ in range(bounds.passes):
             hardest = clean_words.select("word", difficulty.alias("difficulty"))
-            found = hardest.orderBy(F.desc("difficulty"), "word").limit(CLEAN_WORDS_PER_PASS)
+            found = hardest.orderBy(F.desc("difficulty"), "word").limit(bounds.clean_words)
             clean.append([row.word for row in found.collect()])
             machine = _fit_words(witnesses, clean, n_landmarks)
             witnesses = _witnesses(machine, sentences)
@@ -193,7 +207,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(*counts)
 
 
-def _cues(vocabulary: DataFrame) -> dict[str, float]:
+def _cues(vocabulary: DataFrame, max_cues: int) -> dict[str, float]:
     """Character runs, each with the log-likelihood that it is part of an insult and not chance."""
     n_toxic, n_clean = (n or 0 for n in vocabulary.agg(F.sum("n_toxic"), F.sum("n_clean")).first())
     chance = min((n_toxic + 1) / (n_toxic + n_clean + 2), CUE_PRECISION**8)
@@ -206,7 +220,7 @@ def _cues(vocabulary: DataFrame) -> dict[str, float]:
         .agg((pro * F.sum("n_toxic") + contra * F.sum("n_clean")).alias("evidence"))
         .where("evidence > 0")
     )
-    return dict(weighed.orderBy(F.desc("evidence"), "cue").limit(MAX_CUES).collect())
+    return dict(weighed.orderBy(F.desc("evidence"), "cue").limit(max_cues).collect())
 
 
 def _sentences_of(text: str) -> Iterator[list[str]]:
@@ -231,7 +245,9 @@ def _most_suspect(text: str, cues: Mapping[str, float]) -> list[list[str]]:
     ]
 
 
-def _toxic_sentences(toxic_texts: DataFrame, cues: dict[str, float]) -> list[list[str]]:
+def _toxic_sentences(
+    toxic_texts: DataFrame, cues: dict[str, float], max_sentences: int
+) -> list[list[str]]:
     shared = Shared(cues)
 
     @F.arrow_udf("array<array<string>>")
@@ -240,7 +256,7 @@ def _toxic_sentences(toxic_texts: DataFrame, cues: dict[str, float]) -> list[lis
         return pa.array(found, pa.list_(pa.list_(pa.string())))
 
     sentences = toxic_texts.select(F.explode_outer(most_suspect("text")).alias("words")).dropna()
-    chosen = sentences.distinct().orderBy(F.xxhash64("words")).limit(MAX_TOXIC_SENTENCES)
+    chosen = sentences.distinct().orderBy(F.xxhash64("words")).limit(max_sentences)
     return [row.words for row in chosen.collect()]
 
 
