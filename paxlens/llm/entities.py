@@ -25,18 +25,22 @@ GIVEN_NAMES = {
     (FEMALE, "GREEK"): "Άννα Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία",
     (MALE, "GREEK"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
-# Forms of address by gender.
+# Forms of address by gender, if they tell one.
 TITLES = {
     FEMALE: "Frau Madame Miss Mme Mrs Mrs. Ms Ms. Señora Sra. Госпожа Κυρία",
     MALE: "Herr Monsieur Mr Mr. Señor Господин Κύριος",
+    None: "Doctor Dr Dr. Mx Mx. Prof Prof. Professor",
 }
+# The words that end the name of a street.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street"
 # A phone number is identified by this many last digits, with or without its country code.
 PHONE_DIGITS = 10
 
 _NAME_GENDERS = {name: key[0] for key, names in GIVEN_NAMES.items() for name in names.split()}
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 _NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?(?!\w)"
-_CAPITALIZED = regex.compile(rf"(?<!\w){_NAME}")
+_IN_CAPITALS = r"(?:\p{Lu}')?\p{Lu}{3,61}(?:-\p{Lu}{2,31})?(?!\w)"
+_CAPITALIZED = regex.compile(rf"(?<!\w)(?:{_NAME}|{_IN_CAPITALS})")
 _NAME_START = regex.compile(rf"(?<!\w)(\p{{Lu}}\p{{Ll}}{{1,30}}+\.?)(?= ({_NAME})(?: ({_NAME}))?)")
 _FEMININE_ENDING = re.compile("(?<=ов|ев|ин)а$")
 
@@ -89,6 +93,7 @@ def _alone(pattern: str) -> re.Pattern:
 
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
 _DIGIT = re.compile("[0-9]")
+_STREET_TYPE = "|".join(STREET_TYPES.split())
 # Per kind of number, its pattern and a function that gives a match's entity, or None.
 _NUMBERS: dict[str, tuple[re.Pattern, Callable[[str], str | None]]] = {
     "iban": (_alone(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"), _iban),
@@ -103,6 +108,10 @@ _NUMBERS: dict[str, tuple[re.Pattern, Callable[[str], str | None]]] = {
         ),
         _phone,
     ),
+    "street": (
+        _alone(rf"\d{{1,5}}(?: [A-Z][a-z]{{1,30}}){{1,3}}(?= (?:{_STREET_TYPE})\b)"),
+        str,
+    ),
 }
 
 
@@ -126,16 +135,27 @@ def _identifiers(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a person; then every use of the names counts."""
+    """Once a person is introduced, every use of the names counts, in capitals too."""
     introduced: dict[str, tuple[str, str, str | None]] = {}
-    for opener, second, third in _NAME_START.findall(text):
-        gender = _TITLE_GENDERS.get(opener) or _NAME_GENDERS.get(opener)
-        if not gender or second == opener:
-            continue
-        names = [opener] * (opener in _NAME_GENDERS) + [second] + [third] * bool(third)
-        for name in names[:-1]:
-            introduced.setdefault(name, (GIVEN_NAME, name, _NAME_GENDERS.get(name, gender)))
-        introduced.setdefault(names[-1], (FAMILY_NAME, _FEMININE_ENDING.sub("", names[-1]), None))
+    for words in _NAME_START.findall(text):
+        for name, kind, gender in _introduction(*words):
+            value = _FEMININE_ENDING.sub("", name) if kind == FAMILY_NAME else name
+            for spelling in (name, name.upper()):
+                introduced.setdefault(spelling, (kind, value, gender))
     for match in _CAPITALIZED.finditer(text) if introduced else ():
         if match[0] in introduced:
             yield Mention(*match.span(), *introduced[match[0]])
+
+
+def _introduction(opener: str, second: str, third: str) -> Iterator[tuple[str, str, str | None]]:
+    """Each name, with its kind and gender, that a title or a known given name introduces."""
+    is_title = opener in _TITLE_GENDERS
+    if not (is_title or opener in _NAME_GENDERS) or second == opener or second in _TITLE_GENDERS:
+        return
+    gender = _TITLE_GENDERS[opener] if is_title else _NAME_GENDERS[opener]
+    *given, last = filter(None, (second, third) if is_title else (opener, second, third))
+    yield from ((name, GIVEN_NAME, _NAME_GENDERS.get(name, gender)) for name in given)
+    if not given and last in _NAME_GENDERS and gender in (None, _NAME_GENDERS[last]):
+        yield last, GIVEN_NAME, _NAME_GENDERS[last]
+    else:
+        yield last, FAMILY_NAME, None

@@ -35,11 +35,11 @@ _MENTION_SCHEMA = (
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Per row ``doc_id``, the rewritten ``text``, ``n_entities`` and its ``replacements``.
 
-    It replaces e-mail and IP addresses, phone, card, bank-account and social-security numbers, and
-    names that a title or a known given name introduces. A replacement has the ``start`` and ``end``
-    of a mention in the original text, in code points, its ``kind`` and the ``replacement`` itself.
-    The result holds no original value. The same ``key`` gives the same surrogates again, and so it
-    does in another corpus unless they collide there.
+    It replaces e-mail, IP and street addresses, phone, card, bank-account and social-security
+    numbers, and names that a title or a known given name introduces. A replacement has the
+    ``start`` and ``end`` of a mention in the original text, in code points, its ``kind`` and the
+    ``replacement`` itself. The result holds no original value. The same ``key`` gives the same
+    surrogates again, and so it does in another corpus unless they collide there.
 
     Texts without personal data, null and empty ones included, stay as they are. Null ids and
     repeated rows are rewritten like any other. Other columns are ignored, and no rows give no rows.

@@ -81,6 +81,10 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
         case "ipv6":
             rest = re.sub(r"\w", lambda _: dice.choice("123456789abcdef"), value[1:])
             return str(ipaddress.ip_address(value[0] + rest))
+        case "street":
+            number, *words = value.split()
+            house = dice.choice("123456789") + dice.like(number[1:])
+            return " ".join([house, *(_name(key, dice, word, None, attempt) for word in words)])
     return _name(key, dice, value, gender if kind == GIVEN_NAME else None, attempt)
 
 
@@ -108,6 +112,6 @@ def in_format(mention: str, kind: str, value: str, surrogate: str) -> str:
     if kind == "email":
         cases = mention.rjust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(cases, surrogate))
-    if kind == FAMILY_NAME:
-        return surrogate + mention.removeprefix(value)
-    return surrogate.upper() if mention.isupper() else surrogate
+    if mention.isupper():
+        value, surrogate = value.upper(), surrogate.upper()
+    return surrogate + mention.removeprefix(value) if kind == FAMILY_NAME else surrogate
