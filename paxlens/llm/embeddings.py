@@ -5,6 +5,9 @@ nearest cells. Of two cells only the lower searches the higher, so a pair is met
 be counted without listing them. A block of the grid forms a *shard*, to which a searching vector
 travels once; a crowded shard is cut into tiles on both sides, which bounds every task. Tiles are
 worked off in *waves*, which bounds the disk space however many shards a search touches.
+
+A family of near copies that would fill a tile is kept apart as a clique. Its members search and
+are searched like all others, except by one another, so the work is linear in its size.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlens.functions.frames import union_all
 from paxlens.llm import skew
+from paxlens.llm.cliques import NO_CLIQUE, Cliques
 from paxlens.llm.components import merge_block, with_components
 from paxlens.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_vectors
 from paxlens.operators.sampling import sample_exactly
@@ -30,8 +34,9 @@ VECTORS_PER_CELL = 16
 SAMPLE_ROWS_PER_CENTRE = 8
 # A tile holds about this many bytes of members at most, and as many of searchers.
 TILE_BYTES = 8 * 2**20
-# The upper limit bounds the broadcast table of shards; fuller shards just get more tiles.
+# The upper limit keeps the table of shards small; fuller shards just get more tiles.
 MIN_SHARDS_PER_SIDE, MAX_SHARDS_PER_SIDE = 4, 1_024
+MAX_BROADCAST_TILINGS = 1_100_000
 # A wave shuffles about this many times the distinct vectors.
 COPIES_PER_WAVE = 2
 
@@ -48,7 +53,7 @@ def near_duplicate_vectors(
     Per row the result has ``vec_id``, ``n_links``, ``component_id`` (the smallest id reached by
     links), ``kept`` (whether that is its own) and the ``index_recall`` that was measured. The index
     is fitted on at most ``sample_size`` vectors; all vectors are filed and all search. Every link
-    is verified, so the index can miss links but not invent them.
+    is verified, by its cosine or its clique's angle, so links can be missed but not invented.
 
     A vector that is null, empty or zero or has a null or non-finite part links with nothing, and
     neither do vectors of different lengths. A repeated row links with its repeats. A row without
@@ -79,11 +84,18 @@ def near_duplicate_vectors(
     with Scratch(spark) as scratch, prompt_shuffle_cleanup(spark):
         nodes = scratch.advance(distinct.withColumn("node", F.monotonically_increasing_id()))
         n_nodes = nodes.count()
-        index = _fit_index(nodes, n_nodes, threshold, target_recall, sample_size, seed)
-        shared, tile_rows = Shared(index), max(1, TILE_BYTES // (8 * index.width))
-        filed = scratch.advance(_filed(nodes, shared, _shards_per_side(n_nodes, tile_rows)))
+        sample = _unit_sample(nodes, sample_size, seed) if n_nodes else np.eye(1, 2)
+        tile_rows = max(1, TILE_BYTES // sample[0].nbytes)
+        sampled_per_tile = max(SAMPLE_ROWS_PER_CENTRE, tile_rows * len(sample) // max(1, n_nodes))
+        cliques = Cliques.fit(sample, threshold, sampled_per_tile)
+        index = _fit_index(cliques.thinned(sample), n_nodes, threshold, target_recall, seed)
+        shared, per_side = Shared(index), _shards_per_side(n_nodes, tile_rows)
+        filed = scratch.advance(_filed(nodes, shared, Shared(cliques), per_side))
         waves = _waves(filed, scratch.store(_tilings(filed, tile_rows)), n_nodes)
-        found = union_all([scratch.store(_verified(own, shared, threshold)) for own in waves])
+        links = [_verified(own, shared, threshold) for own in waves]
+        if len(cliques.centres):
+            links.append(_within_cliques(filed))
+        found = union_all([scratch.store(own) for own in links])
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         named = filed.select("node", "digest", "first_id", "weight", "lanes")
         labelled = with_components(named, found.where("node != parent"))
@@ -97,15 +109,19 @@ def near_duplicate_vectors(
     return linked.union(alone).withColumns({"kept": kept, "index_recall": F.lit(index.recall)})
 
 
+def _unit_sample(nodes: DataFrame, size: int, seed: int) -> np.ndarray:
+    """At most ``size`` unit vectors, cut or padded to the length that most of them have."""
+    drawn = sample_exactly(nodes.select("digest", "embedding"), size, seed, key="digest")
+    sample = drawn.toArrow()["embedding"]
+    usual_width = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
+    return unit_vectors(sample, max(2, usual_width))
+
+
 def _fit_index(
-    nodes: DataFrame, n_nodes: int, threshold: float, recall: float, sample_size: int, seed: int
+    sample: np.ndarray, n_nodes: int, threshold: float, recall: float, seed: int
 ) -> MultiIndex:
-    drawn = sample_exactly(nodes.select("digest", "embedding"), sample_size, seed, key="digest")
-    sample = drawn.toArrow()["embedding"] if n_nodes else pa.array([[1.0]])
-    usual_width = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
     k = min(math.isqrt(n_nodes // VECTORS_PER_CELL), len(sample) // SAMPLE_ROWS_PER_CENTRE)
-    units = unit_vectors(sample, max(2, usual_width))
-    return MultiIndex.fit(units, max(1, k), threshold, recall, seed)
+    return MultiIndex.fit(sample, max(1, k), threshold, recall, seed)
 
 
 def _shards_per_side(n_nodes: int, tile_rows: int) -> int:
@@ -116,8 +132,13 @@ def _shards_per_side(n_nodes: int, tile_rows: int) -> int:
     return per_side
 
 
-def _filed(nodes: DataFrame, index: Shared[MultiIndex], per_side: int) -> DataFrame:
-    """Add each node's ``cell``, its search's ``reach`` and the ``shards`` from its own upwards."""
+def _filed(
+    nodes: DataFrame, index: Shared[MultiIndex], cliques: Shared[Cliques], per_side: int
+) -> DataFrame:
+    """Add each node's ``clique`` and ``cell``, and its search's ``reach`` and ``shards``.
+
+    The shards are those from the node's own upwards.
+    """
 
     def search(vectors: pa.Array) -> pa.Array:
         units = unit_vectors(vectors, index.value.width)
@@ -127,10 +148,12 @@ def _filed(nodes: DataFrame, index: Shared[MultiIndex], per_side: int) -> DataFr
         is_needed = (ascending >= shards[:, :1]) & (np.diff(ascending, prepend=-1) > 0)
         offsets = np.append(0, is_needed.sum(axis=1).cumsum())
         listed = pa.ListArray.from_arrays(offsets, ascending[is_needed])
-        fields = probes[:, 0], index.value.reach(units, probes[:, -1]), listed
-        return pa.StructArray.from_arrays(fields, ["cell", "reach", "shards"])
+        has_usual_width = pc.list_value_length(vectors).to_numpy() == index.value.width
+        clique = np.where(has_usual_width, cliques.value.numbers(units), NO_CLIQUE)
+        fields = clique, probes[:, 0], index.value.reach(units, probes[:, -1]), listed
+        return pa.StructArray.from_arrays(fields, ["clique", "cell", "reach", "shards"])
 
-    @F.arrow_udf("struct<cell: bigint, reach: double, shards: array<bigint>>")
+    @F.arrow_udf("struct<clique: bigint, cell: bigint, reach: double, shards: array<bigint>>")
     def searched(vectors: pa.Array) -> pa.Array:
         firsts = range(0, len(vectors), ROWS_AT_ONCE)
         return pa.concat_arrays([search(vectors.slice(first, ROWS_AT_ONCE)) for first in firsts])
@@ -145,37 +168,52 @@ def _visits(filed: DataFrame) -> DataFrame:
 
 
 def _tilings(filed: DataFrame, tile_rows: int) -> DataFrame:
-    """Per ``shard`` with members: tiles ``across`` them and ``down`` its searchers, and rows."""
-    members, searchers = F.count_if("is_home"), F.count("*")
-    across, down = F.ceil(members / tile_rows), F.ceil(searchers / tile_rows)
-    n_rows = (members * down + searchers * across).alias("n_rows")
-    shards = _visits(filed).groupBy("shard").agg(across.alias("across"), down.alias("down"), n_rows)
-    return shards.where("across > 0")
+    """Per ``shard`` and ``part``: tiles ``across`` its members and ``down`` its searchers; rows.
+
+    A part holds the shard's members of one clique, or those of none.
+    """
+    parts = _visits(filed).groupBy("shard", F.col("clique").alias("part"))
+    counted = parts.agg(F.count_if("is_home").alias("members"), F.count("*").alias("visitors"))
+    exempt = F.when(F.col("part") != NO_CLIQUE, F.col("visitors")).otherwise(0)
+    searchers = F.sum("visitors").over(Window.partitionBy("shard")) - exempt
+    across, down = F.ceil(F.col("members") / tile_rows), F.ceil(searchers / tile_rows)
+    n_rows = (F.col("members") * down + searchers * across).alias("n_rows")
+    tiled = counted.select("shard", "part", across.alias("across"), down.alias("down"), n_rows)
+    return tiled.where("across > 0 AND down > 0")
 
 
 def _waves(filed: DataFrame, tilings: DataFrame, n_nodes: int) -> list[DataFrame]:
-    """Give each tile of a shard's searchers each tile of its members, and deal the tiles out."""
+    """Give each tile of a part's searchers each tile of its members, and deal the tiles out."""
+    n_tilings, n_rows = tilings.agg(F.count("*"), F.sum("n_rows")).first()
     across, down, lot = F.col("across"), F.col("down"), F.xxhash64("node")
-    row_start = F.pmod(lot, down) * across
-    as_searcher = F.sequence(row_start, row_start + across - 1)
-    as_member = F.when(F.col("is_home"), F.sequence(F.pmod(lot, across), down * across - 1, across))
+    row_start, in_part = F.pmod(lot, down) * across, F.col("clique") == F.col("part")
+    searches, is_filed = ~in_part | (F.col("part") == NO_CLIQUE), in_part & F.col("is_home")
+    as_searcher = F.when(searches, F.sequence(row_start, row_start + across - 1))
+    as_member = F.when(is_filed, F.sequence(F.pmod(lot, across), down * across - 1, across))
     roles = F.posexplode(F.array(as_searcher, as_member)).alias("role", "tiles")
     tiles = (
         _visits(filed)
-        .join(F.broadcast(tilings), "shard")
+        .join(F.broadcast(tilings) if n_tilings <= MAX_BROADCAST_TILINGS else tilings, "shard")
         .select("*", roles)
         .select(
-            *("shard", "node", "weight", "embedding", "cell", "reach", "is_home"),
+            *("shard", "part", "node", "weight", "embedding", "cell", "reach", "is_home"),
             (F.col("role") == 1).alias("is_member"),
             F.explode("tiles").alias("tile"),
         )
     )
-    n_rows = tilings.agg(F.sum("n_rows")).first()[0]
-    n_waves = math.ceil(n_rows / (COPIES_PER_WAVE * n_nodes)) if n_nodes else 1
+    n_waves = math.ceil(n_rows / (COPIES_PER_WAVE * n_nodes)) if n_rows else 1
     wave = (F.col("shard") + F.col("tile")) % n_waves
     return [tiles.where(wave == number) for number in range(n_waves)]
 
 
+def _within_cliques(filed: DataFrame) -> DataFrame:
+    """Per ``node`` of a clique: the clique's smallest node, and its other nodes' rows."""
+    members = filed.where(F.col("clique") != NO_CLIQUE).select("clique", "node", "weight")
+    totals = F.min("node").alias("parent"), F.sum("weight").alias("clique_weight")
+    summed = skew.with_group_values(members, "clique", *totals, spread_by="node")
+    return summed.selectExpr("node", "parent", "clique_weight - weight AS n_links")
+
+
 def _verified(tiles: DataFrame, index: Shared[MultiIndex], threshold: float) -> DataFrame:
     """Per tile and linked ``node``: the rows it links with, and the smallest node it reaches."""
 
@@ -191,7 +229,7 @@ def _verified(tiles: DataFrame, index: Shared[MultiIndex], threshold: float) ->
         return links.filter(n_links > 0)
 
     schema = "node bigint, parent bigint, n_links bigint"
-    return tiles.groupBy("shard", "tile").applyInArrow(verify, schema)
+    return tiles.groupBy("shard", "part", "tile").applyInArrow(verify, schema)
 
 
 def _links(tile: pa.Table, index: MultiIndex, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from paxlens.llm import embeddings
+from paxlens.llm.cliques import NO_CLIQUE, Cliques
 from paxlens.llm.components import merge_block, merge_roots
 from paxlens.llm.multi_index import MultiIndex
 from tests.llm.corpus import components, with_clashing_columns
@@ -77,6 +78,36 @@ def test_a_full_search_over_many_tiles_finds_every_link_once(spark, monkeypatch)
     assert_same_rows(result.drop("index_recall"), expected)
 
 
+def test_all_members_of_a_clique_link():
+    draw = np.random.default_rng(5)
+    families = np.eye(4)[draw.integers(2, size=900)] + 0.12 * draw.normal(size=(900, 4))
+    vectors = _unit(draw.permutation(np.vstack([families, draw.normal(size=(600, 4))])))
+    numbers = Cliques.fit(vectors[:500], threshold=0.9, min_members=60).numbers(vectors)
+    assert set(numbers) == {NO_CLIQUE, 0, 1}
+    for members in (vectors[numbers == 0], vectors[numbers == 1]):
+        assert len(members) > 250 and 0.9 <= (members @ members.T).min() < 0.92
+    assert not len(Cliques.fit(vectors[[0] * 9], threshold=1, min_members=2).centres)
+
+
+@pytest.mark.parametrize("others", [[], [[1.0] * 9, [1.0] * 8 + [0.0], [-1.0] * 8]])
+def test_a_large_family_of_near_copies_is_counted_in_linear_work(spark, monkeypatch, others):
+    monkeypatch.setattr(embeddings, "TILE_BYTES", 50 * 8 * 8)
+    verified, n_compared = embeddings._verified, []
+
+    def counting(tiles, *rest):
+        n_compared.append(tiles.count())
+        return verified(tiles, *rest)
+
+    monkeypatch.setattr(embeddings, "_verified", counting)
+    family = (1 + 0.05 * np.random.default_rng(6).normal(size=(3000, 8))).tolist()
+    rows = list(enumerate(family + family[:10] + others))
+    result = embeddings.near_duplicate_vectors(_frame(spark, rows), sample_size=600)
+    apart = [(3010, 1, 3010, True), (3011, 1, 3010, False), (3012, 0, 3012, True)]
+    expected = [(id, 3009, 0, id == 0) for id in range(3010)] + apart[: len(others)]
+    assert_same_rows(result.drop("index_recall"), expected)
+    assert sum(n_compared) < 3 * len(rows)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299])]
