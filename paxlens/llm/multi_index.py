@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 K_MEANS_STEPS = 12
 N_CALIBRATION_QUERIES = 2_000
+# With a partner for each query, this leaves at least half of a small sample to the codebooks.
+SAMPLE_ROWS_PER_QUERY = 4
 ROWS_AT_ONCE = 256
 # Far more than two computations of one distance can differ by.
 ROUNDING = 1e-12
@@ -49,20 +51,30 @@ class MultiIndex:
         Recall is measured on two kinds of pair and must hold for both: sample vectors with their
         weakest link in the sample, found by brute force, and with a made neighbour at exactly
         ``threshold``, which is as hard as a link can be and needs no duplicates in the sample.
+
+        Both ends of every pair are held out of the codebooks. Centres lie unusually close to the
+        vectors that they were fitted on, which therefore need fewer probes than all others.
         """
         random = np.random.default_rng(seed)
-        halves = np.array_split(sample, 2, axis=1)
-        codebooks = (_k_means(half, min(k, len(sample)), random) for half in halves)
-        index = cls(tuple(map(_similar_together, codebooks)))
-        queries = sample[:N_CALIBRATION_QUERIES]
+        n_queries = min(N_CALIBRATION_QUERIES, len(sample) // SAMPLE_ROWS_PER_QUERY)
+        asking = random.choice(len(sample), n_queries, replace=False)
+        queries = sample[asking]
         weakest = _weakest_links(queries, sample, threshold)
-        is_linked = weakest != np.arange(len(queries))
-        partners = _neighbours_at(queries, threshold, random), sample[weakest]
-        wanted = np.array([next(index.traverse(own)) for own in partners])
-        found = np.zeros(wanted.shape, bool)
+        training = np.delete(sample, np.union1d(asking, weakest), axis=0)
+        halves = np.array_split(training, 2, axis=1)
+        codebooks = (_k_means(half, min(k, len(training)), random) for half in halves)
+        index = cls(tuple(map(_similar_together, codebooks)))
+        if not n_queries:
+            return replace(index, n_probes=index.n_cells, recall=1.0)
+
+        # Few queries get several made neighbours each, which keeps the measurement steady.
+        n_made = N_CALIBRATION_QUERIES // n_queries
+        made = (_neighbours_at(queries, threshold, random) for _ in range(n_made))
+        wanted = np.array([next(index.traverse(own)) for own in (sample[weakest], *made)])
+        found, is_linked = np.zeros(wanted.shape, bool), weakest != asking
         for n_probes, cells in enumerate(index.traverse(queries), 1):
             found |= wanted == cells
-            recall = min(found[0].mean(), found[1, is_linked].mean() if is_linked.any() else 1)
+            recall = min(found[1:].mean(), found[0, is_linked].mean() if is_linked.any() else 1)
             if recall >= target_recall:
                 break
         return replace(index, n_probes=n_probes, recall=float(recall))

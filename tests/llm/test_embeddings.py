@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from paxlens.llm import embeddings
+from paxlens.llm import embeddings, multi_index
 from paxlens.llm.cliques import NO_CLIQUE, Cliques
 from paxlens.llm.components import merge_block, merge_roots
 from paxlens.llm.multi_index import MultiIndex
@@ -44,6 +44,41 @@ def test_a_reach_stands_for_exactly_the_visited_cells():
         np.testing.assert_array_equal(own, np.flatnonzero((probes == cell).any(axis=1)))
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_the_reported_recall_holds_for_fresh_vectors_with_few_sample_rows_per_centre(seed):
+    draw = np.random.default_rng(100 + seed)
+    sample, fresh, noise = (_unit(draw.normal(size=(2400, 64))) for _ in range(3))
+    index = MultiIndex.fit(sample, len(sample) // 8, threshold=0.9, target_recall=0.97, seed=seed)
+    sideways = _unit(noise - (noise * fresh).sum(axis=1, keepdims=True) * fresh)
+    own, other = index.probes(fresh), index.probes(0.9 * fresh + math.sqrt(0.19) * sideways)
+    lower, higher = np.where(own[:, :1] <= other[:, :1], [own, other], [other, own])
+    recall = (lower == higher[:, :1]).any(axis=1).mean()
+    assert index.recall >= 0.97 and recall == pytest.approx(index.recall, abs=0.015)
+
+
+def test_the_codebooks_see_neither_end_of_a_measured_pair(monkeypatch):
+    k_means, neighbours_at, fitted, asked = multi_index._k_means, multi_index._neighbours_at, [], []
+
+    def recording(function, seen):
+        def recorded(vectors, *rest):
+            seen.append(vectors)
+            return function(vectors, *rest)
+
+        return recorded
+
+    monkeypatch.setattr(multi_index, "_k_means", recording(k_means, fitted))
+    monkeypatch.setattr(multi_index, "_neighbours_at", recording(neighbours_at, asked))
+    draw = np.random.default_rng(7)
+    twins = np.repeat(draw.normal(size=(200, 64)), 2, axis=0) + 0.1 * draw.normal(size=(400, 64))
+    MultiIndex.fit(_unit(twins), k=10, threshold=0.9, target_recall=0.97)
+    assert len(fitted[0]) >= 200 and (asked[0] @ np.hstack(fitted).T).max() < 0.9
+
+
+def test_a_sample_too_small_to_hold_any_out_searches_every_cell():
+    index = MultiIndex.fit(np.eye(3, 4), k=3, threshold=0.9, target_recall=0.97)
+    assert (index.n_probes, index.recall) == (index.n_cells, 1)
+
+
 @pytest.mark.parametrize("density", [0, 0.03, 0.08, 0.9])
 def test_a_block_of_links_connects_what_its_pairs_connect(density):
     draw = np.random.default_rng(4)
