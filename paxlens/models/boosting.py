@@ -2,8 +2,7 @@
 
 Cells stay on the executors. In each pass every task sums gradients by node and slot over its own
 blocks, and Spark adds these histograms up. All folds and parameter sets of a search ride on the
-same passes. Only if the rows have collapsed into a table small enough to broadcast are the models
-dealt out to the tasks instead, which saves the passes and gives the same trees bit for bit.
+same passes.
 
 MLlib's ``GBTClassifier`` would take its passes model by model. It also has no leaf budget and no
 branch for missing values.
@@ -23,13 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlens.models.cells import Block, Cells, CellTable, TrainingSet
-from paxlens.models.ensemble import NODE, Tree
+from paxlens.models.ensemble import Tree
 from paxlens.models.growth import BoostingParams, GrowingModel
 from paxlens.session import Shared
 from paxlens.sources.scratch import Scratch
 
-# Cells are broadcast up to this size.
-MAX_BROADCAST_BYTES = 32 * 2**20
 # Passes between two saves of the margins. In between, tasks re-apply the newest trees.
 CHECKPOINT_INTERVAL = 20
 # How many partial histograms of a model are added up in any one place.
@@ -62,17 +59,14 @@ def fit_boosted_trees(
     Training draws no random numbers, so equal rows give equal trees however they are ordered or
     partitioned.
     """
-    sizes = cells.frame.groupBy("group").agg(F.count("*"), F.sum("n"), F.sum("positives")).collect()
+    sizes = cells.frame.groupBy("group").agg(F.sum("n"), F.sum("positives")).collect()
 
     def start(own: TrainingSet, params: BoostingParams) -> GrowingModel:
-        counts = (sum(size[i] for size in sizes if size.group in own.groups) for i in (2, 3))
+        counts = (sum(size[i] for size in sizes if size.group in own.groups) for i in (1, 2))
         return GrowingModel(own.layout, params, *counts)
 
     models = list(itertools.starmap(start, itertools.product(sets, settings)))
-    if sum(size[1] for size in sizes) * _cell_bytes(cells, 0) <= MAX_BROADCAST_BYTES:
-        trees = _grow_apart(cells, sets, models)
-    else:
-        trees = _grow_in_passes(cells, sets, models)
+    trees = _grow_in_passes(cells, sets, models)
     return [trees[first : first + len(settings)] for first in range(0, len(trees), len(settings))]
 
 
@@ -105,7 +99,10 @@ def _grow_in_passes(
                 blocks, unsaved = updated.persist(), [[] for _ in models]
             shared.release()
             for number, probe in unfinished.items():
-                tree = models[number].advance(histograms[number].reshape(3, len(probe.wanted), -1))
+                shape = 3, len(probe.wanted), models[number].layout.size
+                # Without any cells, no task reports a histogram.
+                histogram = histograms[number].reshape(shape) if histograms else np.zeros(shape)
+                tree = models[number].advance(histogram)
                 if tree is not models[number].tree:
                     unsaved[number].append(tree.nodes)
         blocks.unpersist()
@@ -218,32 +215,3 @@ def _sum_histograms(batches: Iterable[pa.RecordBatch]) -> Mapping[int, np.ndarra
 def _write_histograms(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for model, histogram in totals.items():
         yield pa.record_batch({"model": [model], "histogram": [histogram.tobytes()]})
-
-
-def _grow_apart(
-    cells: CellTable, sets: Sequence[TrainingSet], models: Sequence[GrowingModel]
-) -> list[list[Tree]]:
-    """Broadcast the few cells and give every model a task of its own."""
-    shared = Shared((Block.of(cells.frame.toArrow(), cells.width, cells.kind), sets, models))
-
-    def grow(number: int) -> list[bytes]:
-        block, own_sets, all_models = shared.value
-        model = all_models[number]
-        own = own_sets[number * len(own_sets) // len(all_models)].view(block)[1].merged()
-        margins = np.full(len(own.n), model.prior)
-        while tree := model.tree:
-            gradients, at = own.gradients(margins, model.grain), np.zeros(len(own.n), np.intp)
-            while tree is model.tree:
-                model.advance(own.histogram(gradients, at, tree.wanted, model.layout.size))
-                at = own.descend(tree.nodes, at)
-            margins += tree.nodes["value"].take(at)
-        return [tree.nodes.tobytes() for tree in model.trees]
-
-    @F.arrow_udf("array<binary>")
-    def grown_trees(numbers: pa.Array) -> pa.Array:
-        return pa.array(map(grow, numbers.to_pylist()), pa.list_(pa.binary()))
-
-    tasks = cells.frame.sparkSession.range(len(models), numPartitions=len(models))
-    grown = sorted(tasks.select("id", grown_trees("id")).collect())
-    shared.release()
-    return [[Tree(n, np.frombuffer(t, NODE)) for n, t in enumerate(trees, 1)] for _, trees in grown]

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from paxlens.models import binning, boosting
+from paxlens.models.cells import Block
 from paxlens.models.classifier import Classifier, Trainer, fit_classifier, fit_classifiers
 from paxlens.models.growth import MIN_HESSIAN, BoostingParams
 from paxlens.schema import SPLITS
@@ -132,6 +133,34 @@ def test_few_values_all_stay_apart_and_a_heavy_one_has_its_own_bin(spark):
     assert {6.5, 7.5} <= set(d) and max(np.diff(d)) <= 20
 
 
+def test_even_a_small_table_sends_only_summed_histograms_back(frame, monkeypatch):
+    trainer, to_arrow, fetched = Trainer(frame, FEATURES, PARAMS), type(frame).toArrow, []
+
+    def recording(own):
+        fetched.append(to_arrow(own))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(frame), "toArrow", recording)
+    trainer.fit([BoostingParams(2, max_depth=2)])
+    assert [(own.column_names, len(own)) for own in fetched] == [(["model", "histogram"], 1)] * 4
+
+
+def _grow_in_memory(cells, sets, models):
+    """Boost one model after the other in a plain loop over all of its cells."""
+    (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
+    block = Block.of(batch, cells.width, cells.kind)
+    for number, model in enumerate(models):
+        _, own = sets[number * len(sets) // len(models)].view(block)
+        margins = np.full(len(own.n), model.prior)
+        while tree := model.tree:
+            gradients, at = own.gradients(margins, model.grain), np.zeros(len(own.n), np.intp)
+            while tree is model.tree:
+                model.advance(own.histogram(gradients, at, tree.wanted, model.layout.size))
+                at = own.descend(tree.nodes, at)
+            margins += tree.nodes["value"].take(at)
+    return [model.trees for model in models]
+
+
 def test_passes_over_spread_cells_give_the_same_trees_even_after_losing_cached_blocks(
     spark, frame, monkeypatch
 ):
@@ -140,15 +169,16 @@ def test_passes_over_spread_cells_give_the_same_trees_even_after_losing_cached_b
         settings = [BoostingParams(2, 4, num_leaves=6), BoostingParams(3, 2)]
         return [[_trees(own) for own in fits] for fits in trainer.fit(settings)]
 
-    expected, add_up = trees(frame), boosting._add_up
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_grow_in_passes", _grow_in_memory)
+        expected, add_up = trees(frame), boosting._add_up
 
     def add_up_after_a_loss(*arguments):
         spark.catalog.clearCache()
         return add_up(*arguments)
 
     monkeypatch.setattr(boosting, "_add_up", add_up_after_a_loss)
-    limits = {"MAX_BROADCAST_BYTES": 0, "CHECKPOINT_INTERVAL": 3, "STORED_BLOCK_BYTES": 300}
-    for name, limit in {**limits, "FAN_IN": 5}.items():
+    for name, limit in {"CHECKPOINT_INTERVAL": 3, "STORED_BLOCK_BYTES": 300, "FAN_IN": 5}.items():
         monkeypatch.setattr(boosting, name, limit)
     assert trees(frame.repartition(5)) == expected
 
