@@ -1,6 +1,7 @@
 """Improvement effects and paired AUC comparisons, against brute force."""
 
 import itertools
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from paxlens.plans import decisions
 from paxlens.sources.tables import read_cleaned, read_saved_model
 from paxlens.versions import V3_0, VERSIONS
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def _margins(cleaned, data_dir, version):
@@ -56,3 +57,9 @@ def test_auc_changes_come_from_every_pair_of_respondents(spark, awkward_dir):
         error = np.sqrt(sum(own.var(ddof=1) / len(own) for own in standings))
         expected.append((a, b, change.mean(), error, abs(change.mean()) > 1.96 * error))
     assert_same_rows(decisions.version_auc_significance(spark, awkward_dir), expected)
+
+
+def test_auc_changes_broadcast_neither_respondents_nor_margins(spark, awkward_dir):
+    plan = plan_of(decisions.version_auc_significance(spark, awkward_dir))
+    assert re.findall(r"(\w+Join) \[model", plan) == ["SortMergeJoin"]
+    assert re.findall(r"Join \[.*_part.*(Build\w+)", plan) == ["BuildRight"]
