@@ -11,14 +11,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from paxlens.models import binning, boosting
-from paxlens.models.cells import Block
+from paxlens.models.cells import Block, TrainingSet
 from paxlens.models.classifier import Classifier, Trainer, fit_classifier, fit_classifiers
 from paxlens.models.growth import MIN_HESSIAN, BoostingParams
+from paxlens.models.leaves import SlotLayout
 from paxlens.schema import SPLITS
 from paxlens.sources.tables import read_features
 from paxlens.versions import V2_1, V3_0, FeatureSet
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 FEATURES = FeatureSet(("rating", "distance", "never"), ("class",), ("flag",))
 PARAMS = BoostingParams(7, max_depth=5, learning_rate=0.3, num_leaves=11, min_child_samples=15)
@@ -145,6 +146,56 @@ def test_even_a_small_table_sends_only_summed_histograms_back(frame, monkeypatch
     assert [(own.column_names, len(own)) for own in fetched] == [(["model", "histogram"], 1)] * 4
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(2**24, False), (100, True)])
+def test_a_pass_shuffles_only_large_histograms(frame, monkeypatch, limit, is_shuffled):
+    trainer, to_arrow, passes = Trainer(frame, FEATURES, PARAMS), type(frame).toArrow, []
+
+    def recording(own):
+        passes.append((plan_of(own), to_arrow(own)))
+        return passes[-1][1]
+
+    monkeypatch.setattr(type(frame), "toArrow", recording)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda *_: 3)
+    monkeypatch.setattr(boosting, "MAX_FETCHED_BYTES", limit)
+    trainer.fit([BoostingParams(1, max_depth=1)])
+    ((plan, fetched),) = passes
+    assert ("Exchange" in plan) == (len(fetched) == 1) == is_shuffled
+
+
+def test_columns_summed_together_give_the_histogram_of_each_input():
+    draw, sizes = np.random.default_rng(3), [4, 700, 6, 5]
+    bins = np.array([draw.integers(0, size, 500) for size in sizes], np.uint16)
+    layout = SlotLayout([range(2), range(349), range(4), [0.5], [0.5]])
+    columns, code = [0, 1, 2, 3, 3], np.arange(5)
+    steps = np.arange(4), np.arange(700) // 2, np.arange(6), code == 1, code == 3
+    lookups = [first + own for first, own in zip(layout.first_slot, steps)]
+    seen_by = TrainingSet([0, 2], layout, columns, lookups)
+    own, cells = seen_by.view(Block(bins, 1.0 * draw.integers(0, 3, (3, 500))))
+    gradients, at = draw.integers(-9, 9, (2, len(own))) / 8, draw.integers(3, 7, len(own))
+    expected = np.zeros((3, 7, layout.size))
+    for sums, weights in zip(expected, (*gradients, cells.n)):
+        for column, slots in zip(columns, lookups):
+            np.add.at(sums, (at, slots[bins[column, own]]), weights)
+    found = cells.histogram(gradients, at, np.array([5, 3]), layout.size)
+    np.testing.assert_array_equal(found, expected[:, [5, 3]])
+    assert [list(bundle) for bundle in seen_by.bundles] == [[0, 3, 2], [1]]
+
+
+def test_a_model_keeps_its_margins_when_those_of_a_finished_one_are_dropped(frame, monkeypatch):
+    trainer, measure, n_lines = Trainer(frame, FEATURES, PARAMS), boosting._partial_histograms, []
+    short, long = BoostingParams(1, max_depth=1), BoostingParams(4, max_depth=1)
+    ((alone,),) = trainer.fit([long])
+
+    def recording(blocks, *shared):
+        n_lines.append(blocks.selectExpr("3 * length(margins) / length(counts)").first()[0])
+        return measure(blocks, *shared)
+
+    monkeypatch.setattr(boosting, "_partial_histograms", recording)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+    ((_, together),) = trainer.fit([short, long])
+    assert n_lines == [2, 2, 1, 1] and _trees(together) == _trees(alone)
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
