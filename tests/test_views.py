@@ -120,3 +120,20 @@ def test_versions_are_found_by_any_spelling_and_listed_otherwise():
 def test_empty_or_overlapping_feature_sets_are_refused(groups):
     with pytest.raises(ValueError):
         FeatureSet(*groups)
+
+
+def test_routed_rows_stream_into_an_open_file_per_table(spark, tmp_path, monkeypatch):
+    rows = spark.range(6).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS kind")
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, limits = type(rows.write).parquet, []
+
+    def recording(writer, path):
+        limits.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(type(rows.write), "parquet", recording)
+    columns = {"even": ["id"], "odd": ["id"]}
+    stored = snapshots.publish_routed(rows, rows.kind, columns, str(tmp_path))
+    # Spark sorts the rest of a task's rows as soon as the limit is reached.
+    assert min(limits) > len(columns) and spark.conf.get(setting) == "0"
+    assert sorted(rows_of(stored["odd"])) == [(1,), (3,), (5,)]
