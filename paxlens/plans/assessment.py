@@ -135,10 +135,10 @@ def approx_roc_curve(
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved versions on both splits: what fewer features cost, and the train-test gap."""
-    rows = spread(for_both_splits(lambda split: read_cleaned(spark, data_dir, split)))
+    rows = for_both_splits(lambda split: read_cleaned(spark, data_dir, split))
     margins = margins_of_cleaned(spark, data_dir, list(VERSIONS.values()))
-    outcomes = rows.select(elements(margins, "model", "margin"), "split", *label_counts())
-    scores = evaluation.score_report(outcomes, ["model", "split"])
+    outcomes = spread(rows).select(elements(margins, "model", "margin"), "split", *label_counts())
+    scores = evaluation.score_report(outcomes, ["model", "split"], rows.count() * len(VERSIONS))
     zero = [name for name in scores.columns if name.startswith(("weighted", "support"))]
     report = _padded(scores, "model", len(VERSIONS)).fillna(0, subset=zero)
     return report.select(name_at(list(VERSIONS), "model").alias("model_version"), "*").drop("model")

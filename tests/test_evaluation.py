@@ -1,10 +1,12 @@
 """Tree scoring and the quality measures, against brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from paxlens.functions import frames
 from paxlens.models import ensemble
 from paxlens.models.ensemble import TreeEnsemble
 from paxlens.operators import evaluation
@@ -13,7 +15,7 @@ from paxlens.sources import snapshots
 from paxlens.sources.tables import read_features, read_saved_model
 from paxlens.versions import V1_0, V2_1, V3_0, VERSIONS, ModelInput, ModelVersion
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of
 
 OUTCOMES = "margin double, positives long, negatives long"
 
@@ -123,3 +125,22 @@ def test_sketched_roc_stays_within_its_error(spark, request, folder):
 def test_sketched_roc_of_one_class_is_null(spark):
     scored = spark.range(10).selectExpr("1L AS satisfied", "double(id) AS margin")
     assert_same_rows(evaluation.sketched_roc(scored), [(k, None, None, 10) for k in range(101)])
+
+
+def test_partial_sums_hold_one_portion_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_PORTION", 200)
+    rows = spark.range(0, 500, 1, 1).selectExpr("nullif(id % 2, 0) AS key", "1 AS n", "0.5D AS x")
+    expected = [(key, n, n / 2) for key in (None, 1) for n in (100, 100, 50)]
+    assert_same_rows(frames.partial_sums(rows, ["key"], ["n", "x"]), expected)
+
+
+def test_a_comparison_gives_each_task_a_bounded_share_of_margins(spark, awkward_dir, monkeypatch):
+    n_rows = sum(read_features(spark, awkward_dir, split, 1).count() for split in ("train", "test"))
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(evaluation, "OUTCOMES_PER_TASK", n_rows * len(VERSIONS) / (n_tasks - 0.5))
+    report = assessment.compare_saved_models(spark, awkward_dir)
+    plan = plan_of(report)
+    assert re.findall(r"Exchange \w+\(.*margin.*, (\d+)\)", plan) == [str(n_tasks)] * 2
+    scoring_stage = plan.partition("ArrowEvalPython")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in scoring_stage
+    assert_matches_statement(report, "compare_saved_models", awkward_dir)
