@@ -9,13 +9,13 @@ import pytest
 
 from paxlens.models import games
 from paxlens.models.ensemble import TreeEnsemble
-from paxlens.operators import sampling, shapley
+from paxlens.operators import permutation, sampling, scoring, shapley
 from paxlens.plans import explanation
 from paxlens.schema import MEASUREMENTS
 from paxlens.sources.tables import read_features, read_saved_model
-from paxlens.versions import V1_0, V3_0, VERSIONS, ModelInput
+from paxlens.versions import V1_0, V1_1, V2_1, V3_0, VERSIONS, ModelInput
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 FOLDERS = ["sample_dir", "awkward_dir"]
 
@@ -222,3 +222,24 @@ def test_permutation_importance(spark, request, folder):
         on_average = sum(share * accuracy(**{name: value}) for value, share in shares.items())
         assert (baseline, importance) == pytest.approx((accuracy(), accuracy() - drawn), abs=1e-12)
         assert abs(drawn - on_average) < len(inputs) ** -0.5
+
+
+@pytest.mark.parametrize("version", [V1_1, V2_1], ids=["v1.1", "v2.1"])
+def test_a_wide_model_swaps_features_inside_the_task(spark, awkward_dir, monkeypatch, version):
+    rows = read_features(spark, awkward_dir, "test", version.view)
+    model = read_saved_model(spark, awkward_dir, version)
+    monkeypatch.setattr(scoring, "MAX_CELLS_TO_GROUP", model.n_cells)
+    expected = rows_of(permutation.permutation_importance(rows, model, 3, 99))
+    monkeypatch.setattr(scoring, "MAX_CELLS_TO_GROUP", 0)
+    found = permutation.permutation_importance(rows, model, 3, 99)
+    assert "swapped_tree_margins" in plan_of(found)
+    assert_same_rows(found, expected)
+
+
+def test_repeated_rows_are_merged_however_wide_the_model(spark, sample_dir):
+    model = read_saved_model(spark, sample_dir, V1_1)
+    rows = read_features(spark, sample_dir, "test", V1_1.view)
+    cells = scoring.weighted_cells(rows.union(rows).union(rows), model)
+    expected = rows.groupBy(*model.columns).count().selectExpr(*model.columns, "3 * count")
+    assert not scoring.is_compact(model)
+    assert_same_rows(cells, rows_of(expected))
