@@ -16,6 +16,7 @@ from paxlens.models.classifier import Classifier, Trainer, fit_classifier, fit_c
 from paxlens.models.growth import MIN_HESSIAN, BoostingParams
 from paxlens.models.leaves import SlotLayout
 from paxlens.schema import SPLITS
+from paxlens.session import default_settings
 from paxlens.sources.tables import read_features
 from paxlens.versions import V2_1, V3_0, FeatureSet
 from tests import brute_force
@@ -196,6 +197,22 @@ def test_a_model_keeps_its_margins_when_those_of_a_finished_one_are_dropped(fram
     assert n_lines == [2, 2, 1, 1] and _trees(together) == _trees(alone)
 
 
+def test_a_pass_has_one_task_per_share_and_takes_small_batches(spark, frame, monkeypatch):
+    trainer, add_up, seen = Trainer(frame, FEATURES, PARAMS), boosting._add_up, []
+    batch, split = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.files.maxPartitionBytes"
+
+    def recording(partials, *sizes):
+        seen.append((partials.rdd.getNumPartitions(), spark.conf.get(batch, None)))
+        return add_up(partials, *sizes)
+
+    monkeypatch.setattr(boosting, "_add_up", recording)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda *_: 2)
+    with default_settings(spark, {split: "2k"}):
+        trainer.fit([BoostingParams(1, max_depth=1)])
+        assert (spark.conf.get(split, None), spark.conf.get(batch, None)) == ("2k", None)
+    assert seen == [(2, "1m")]
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
