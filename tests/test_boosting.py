@@ -1,11 +1,13 @@
 """The trees that distributed boosting grows."""
 
+import gc
 import json
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -213,6 +215,25 @@ def test_a_pass_has_one_task_per_share_and_takes_small_batches(spark, frame, mon
     assert seen == [(2, "1m")]
 
 
+def test_a_pass_sends_little_code_and_leaves_few_objects_to_scan(frame, monkeypatch):
+    trainer, map_in_arrow, sizes = Trainer(frame, FEATURES, PARAMS), type(frame).mapInArrow, []
+
+    def recording(own, work, schema):
+        def checked(batches):
+            yield from work(batches)
+            if len(gc.get_objects()) > 30_000:
+                raise RuntimeError("the worker's modules are scanned after every task")
+
+        if schema != boosting.HISTOGRAM_SCHEMA:
+            return map_in_arrow(own, work, schema)
+        sizes.append(len(cloudpickle.dumps(work)))
+        return map_in_arrow(own, checked, schema)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", recording)
+    trainer.fit([BoostingParams(1, max_depth=2)])
+    assert len(sizes) == 2 and max(sizes) < 8000
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
