@@ -234,6 +234,28 @@ def test_a_pass_sends_little_code_and_leaves_few_objects_to_scan(frame, monkeypa
     assert len(sizes) == 2 and max(sizes) < 8000
 
 
+def test_most_margin_updates_are_only_cached_and_can_be_redone(spark, frame, monkeypatch):
+    trainer, params = Trainer(frame, FEATURES, PARAMS), BoostingParams(6, max_depth=1)
+    ((expected,),), events = trainer.fit([params]), []
+    advance, add_up = boosting.Scratch.advance, boosting._add_up
+
+    def saving(*arguments):
+        events.append("save")
+        return advance(*arguments)
+
+    def passing(*arguments):
+        events.append("pass")
+        if events.count("pass") == 4:
+            spark.catalog.clearCache()
+        return add_up(*arguments)
+
+    monkeypatch.setattr(boosting.Scratch, "advance", saving)
+    monkeypatch.setattr(boosting, "_add_up", passing)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 1)
+    assert _trees(trainer.fit([params])[0][0]) == _trees(expected)
+    assert events == ["save", *["pass"] * 5, "save", "pass"]
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
