@@ -256,6 +256,30 @@ def test_most_margin_updates_are_only_cached_and_can_be_redone(spark, frame, mon
     assert events == ["save", *["pass"] * 5, "save", "pass"]
 
 
+def test_trees_that_make_the_same_split_test_its_column_once():
+    bins = np.random.default_rng(5).integers(0, 9, (2, 101), np.uint8)
+    block = Block(bins, np.zeros((3, 101)))
+    seen_by = TrainingSet([0], SlotLayout([[]]), [0], [np.arange(2)])
+    splits, start = [(0, 1, 0, 3, 4), (2, 299, 1, 5, 4)], {0: seen_by.holds(block)}
+    expected = np.where((bins[0] >= 3) & (bins[0] < 7), 299 + (bins[1] >= 5), 1)
+    np.testing.assert_array_equal(block.nodes_of(block.route(splits, start)), expected)
+    block.bins = None
+    np.testing.assert_array_equal(block.nodes_of(block.route(splits, start)), expected)
+
+
+def test_the_models_of_a_pass_share_the_joint_bins_of_a_block():
+    layout, draw = SlotLayout([range(29), range(29)]), np.random.default_rng(6)
+    seen_by = TrainingSet([1], layout, [0, 1], np.arange(62).reshape(2, 31))
+    bins, at = draw.integers(0, 31, (2, 400), np.uint8), draw.integers(0, 90, 400, np.uint8)
+    block, expected = Block(bins, np.ones((3, 400))), np.zeros((90, layout.size))
+    np.add.at(expected, (at, bins + layout.first_slot[:, None]), 1)
+    for gradient in (-0.5, 0.25):
+        gradients = np.repeat([[gradient], [0.125]], 400, axis=1)
+        found = seen_by.view(block)[1].histogram(gradients, at, np.arange(90), layout.size)
+        np.testing.assert_array_equal(found, [gradient * expected, expected / 8, expected])
+        block.bins = None
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
