@@ -280,6 +280,16 @@ def test_the_models_of_a_pass_share_the_joint_bins_of_a_block():
         block.bins = None
 
 
+@pytest.mark.parametrize(("tops", "size"), [((8, 256, 255), 4), ((8, 2), 2), ((300, 900), 4)])
+def test_only_columns_with_many_bins_are_stored_in_two_bytes(tops, size):
+    bins = np.linspace(0, tops, 50).T.astype(np.uint16)
+    stored = boosting._stored(Block(bins, np.ones((3, 50))), np.arange(50.0))
+    ((block, margins),) = boosting._read_blocks([stored] * 2, bins.dtype, 32)
+    np.testing.assert_array_equal(block.bins, np.tile(bins, 2))
+    assert margins.tolist() == [[*range(50)] * 2]
+    assert sum(map(len, stored.to_pylist()[0].values())) // 50 == size + 4 * 8
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
