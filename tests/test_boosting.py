@@ -290,6 +290,20 @@ def test_only_columns_with_many_bins_are_stored_in_two_bytes(tops, size):
     assert sum(map(len, stored.to_pylist()[0].values())) // 50 == size + 4 * 8
 
 
+def test_a_fit_with_one_feature_less_grows_only_the_trees_that_change(frame, monkeypatch):
+    params, add_up, passes = BoostingParams(8, 1, learning_rate=0.5), boosting._add_up, []
+    rows = frame.withColumns({f"constant_{n}": 0 * frame.flag for n in range(3)})
+    features = replace(FEATURES, passthrough=("constant_0", "constant_1", "constant_2", "flag"))
+    trainer, fewer = Trainer(rows, features, params), features.without("never", "flag")
+    ((fresh,),), ((wide,),) = trainer.fit([params], fewer), trainer.fit([params])
+    n_kept = [wide.ensemble.names[own["input"][0]] for _, own in wide.ensemble.trees].index("flag")
+
+    monkeypatch.setattr(boosting, "_add_up", lambda *own: passes.append(1) or add_up(*own))
+    assert _trees(trainer.fit([params], features.without("never"))[0][0]) == _trees(wide)
+    assert _trees(trainer.fit([params], fewer)[0][0]) == _trees(fresh)
+    assert n_kept > 0 and len(passes) == params.n_estimators - n_kept
+
+
 def _grow_in_memory(cells, sets, models):
     """Boost one model after the other in a plain loop over all of its cells."""
     (batch,) = cells.frame.toArrow().combine_chunks().to_batches()
