@@ -342,6 +342,47 @@ def test_passes_over_spread_cells_give_the_same_trees_even_after_losing_cached_b
     assert trees(frame.repartition(5)) == expected
 
 
+def _fold_trees(rows, features, settings):
+    trainer = Trainer(rows, features, PARAMS, (rows.id % 3).cast("int"), [(0, 1), (1, 2), (0, 2)])
+    return [[_trees(own) for own in fits] for fits in trainer.fit(settings)]
+
+
+def test_cells_that_recur_in_folds_are_summed_once_by_few_tasks(table, frame, monkeypatch):
+    features, measure, seen = FEATURES.without("distance"), boosting._partial_histograms, []
+
+    def recording(blocks, *shared):
+        sizes = blocks.selectExpr("sum(length(counts)) / 24", "sum(length(margins)) / 8").first()
+        reports = measure(blocks, *shared).groupBy("model").count()
+        seen.append((*sizes, {n for _, n in rows_of(reports)}))
+        return measure(blocks, *shared)
+
+    monkeypatch.setattr(boosting, "_partial_histograms", recording)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda *_: 6)
+    _fold_trees(frame, features, [BoostingParams(1, max_depth=1)] * 2)
+    sets = (table[table.id % 3 != fold] for fold in range(3))
+    n_cells = sum(len(own.drop_duplicates(list(features.columns))) for own in sets)
+    assert seen == [(n_cells, 2 * n_cells, {2})]
+
+
+@pytest.mark.parametrize("is_copied", [False, True])
+def test_shared_and_copied_cells_give_the_same_trees(frame, monkeypatch, is_copied):
+    settings = [BoostingParams(1, max_depth=2), BoostingParams(3, max_depth=2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_grow_in_passes", _grow_in_memory)
+        expected = _fold_trees(frame, FEATURES, settings)
+    monkeypatch.setattr(boosting, "_copies_pay", lambda *_: is_copied)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda *_: 4)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
+    assert _fold_trees(frame, FEATURES, settings) == expected
+
+
+def test_a_set_without_rows_gets_a_constant_model_beside_the_others(frame):
+    params = BoostingParams(2, max_depth=2)
+    empty, full = fit_classifiers([frame.where("false"), frame], FEATURES, params)
+    assert [len(nodes) for nodes in _trees(empty)] == [1, 1]
+    assert _trees(full) == _trees(fit_classifier(frame, FEATURES, params))
+
+
 def test_models_fitted_together_learn_nothing_from_each_other(frame, fitted):
     other = frame.where("class != 'Eco'").withColumns(
         {"rating": 0.7 * frame.rating, "satisfied": 1 - frame.satisfied}
