@@ -383,6 +383,36 @@ def test_a_set_without_rows_gets_a_constant_model_beside_the_others(frame):
     assert _trees(full) == _trees(fit_classifier(frame, FEATURES, params))
 
 
+def test_a_long_fit_on_few_bins_settles_two_levels_per_pass(frame, monkeypatch):
+    trainer, params = Trainer(frame, FEATURES.without("distance"), PARAMS), BoostingParams(24, 2)
+    add_up, passes = boosting._add_up, []
+    monkeypatch.setattr(boosting, "_add_up", lambda *own: passes.append(1) or add_up(*own))
+    ((found,),) = trainer.fit([params])
+    monkeypatch.setattr(boosting, "_grow_in_passes", _grow_in_memory)
+    assert _trees(found) == _trees(trainer.fit([params])[0][0])
+    assert len(passes) == 16 // 2 + 32
+
+
+@pytest.mark.parametrize(
+    ("features", "limits"),
+    [
+        (FEATURES, {}),
+        (FEATURES, {"MAX_FETCHED_BYTES": 600_000, "FAN_IN": 2}),
+        (FeatureSet(("rating",)), {}),
+    ],
+)
+def test_sums_by_pair_give_the_same_trees(frame, monkeypatch, features, limits):
+    rows = frame.withColumn("distance", (frame.distance / 200).cast("int"))
+    settings = [BoostingParams(2, 6, num_leaves=14), BoostingParams(3, 3), BoostingParams(1, 2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_grow_in_passes", _grow_in_memory)
+        expected = _fold_trees(rows, features, settings)
+    monkeypatch.setattr(boosting, "_n_tasks", lambda *_: 5)
+    for name, limit in {"MIN_PAIRED_LEVELS": 0, "CHECKPOINT_INTERVAL": 4, **limits}.items():
+        monkeypatch.setattr(boosting, name, limit)
+    assert _fold_trees(rows, features, settings) == expected
+
+
 def test_models_fitted_together_learn_nothing_from_each_other(frame, fitted):
     other = frame.where("class != 'Eco'").withColumns(
         {"rating": 0.7 * frame.rating, "satisfied": 1 - frame.satisfied}
